@@ -21,8 +21,13 @@ REPORT_KINDS = ("sales", "users", "products")
 # Timestamps round-trip through text at full microsecond precision, in UTC.
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
-                "timestampFormat": TS_FORMAT, "multiLine": "true", "encoding": "UTF-8"}
+_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "timestampFormat": TS_FORMAT,
+                "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Writing: empty strings are quoted ("") so they read back as empty, not null.
+_CSV_WRITE = {**_CSV_OPTIONS, "emptyValue": '""'}
+# Reading: quoted fields may span lines; an unquoted empty field is null and a quoted one ("") the
+# empty string (the null token is moved to a control character that text fields never hold).
+_CSV_READ = {**_CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000"}
 
 
 def check_report_kind(kind: str) -> str:
@@ -33,11 +38,11 @@ def check_report_kind(kind: str) -> str:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV folder with one header line per file; quotes double, nulls are empty fields."""
-    df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**_CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**_CSV_READ).csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
