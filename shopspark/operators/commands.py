@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopspark.session import ensure_checkpoint_dir
 from shopspark.sources import requests as R
 
 
@@ -60,3 +61,13 @@ def with_new_ids(rows: DataFrame, table: DataFrame, seq_col: str = "seq", id_col
     """Give ``rows`` ids ``max(table.id) + seq`` (one-row base, broadcast)."""
     return (rows.crossJoin(F.broadcast(next_ids(table)))
             .withColumn(id_col, (F.col("_base") + F.col(seq_col)).cast("bigint")).drop("_base"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    A job publishes several tables derived from the same decisions; without
+    this each written table would re-read and re-parse the request log.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
