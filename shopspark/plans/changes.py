@@ -80,7 +80,7 @@ def open_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def confirm_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_shop(spark, data_dir)
     return run_and_publish(spark, "confirm_payments",
-                           P.confirm_payments(t.api_requests, t.payments, t.purchases, t.gateway_events))
+                           P.confirm_payments(t.api_requests, t.payments, t.purchases, t.gateway_events, t.accounts))
 
 
 def refund_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def timeout_payments(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 def settle_gateway_events(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_shop(spark, data_dir)
     return run_and_publish(spark, "settle_gateway_events",
-                           P.settle_gateway_events(t.gateway_events, t.payments, t.purchases))
+                           P.settle_gateway_events(t.gateway_events, t.payments, t.purchases, t.accounts))
 
 
 def user_signups(spark: SparkSession, data_dir: str) -> DataFrame:
