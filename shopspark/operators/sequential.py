@@ -63,6 +63,22 @@ def running_sum(df: DataFrame, keys: list[str], order: str, value: Column, out:
     return running_sums(df, keys, order, {out: value}, inclusive, bucket)
 
 
+def column_names(schema: str) -> list[str]:
+    """Field names of a DDL schema string such as ``'a long, b decimal(10,2)'``."""
+    names, depth, field = [], 0, ""
+    for ch in schema + ",":
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        if ch == "," and depth == 0:
+            names.append(field.strip().split(" ")[0])
+            field = ""
+        else:
+            field += ch
+    return names
+
+
 def ordered_fold(df: DataFrame, keys: list[str], order: list[str], schema: str,
                  step: Callable[[dict, object], tuple[object, dict]],
                  init: Callable[[dict], object]) -> DataFrame:
@@ -72,7 +88,7 @@ def ordered_fold(df: DataFrame, keys: list[str], order: list[str], schema: str,
     ``schema``. Keys are independent, so partitions run in parallel.
     """
     parts = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    out_cols = [f.strip().split(" ")[0] for f in schema.split(",")]
+    out_cols = column_names(schema)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state = None, None
@@ -87,3 +103,34 @@ def ordered_fold(df: DataFrame, keys: list[str], order: list[str], schema: str,
             yield pd.DataFrame(rows, columns=out_cols)
 
     return parts.mapInPandas(run, schema)
+
+
+def keyed_fold(df: DataFrame, keys: list[str], order: list[str], schema: str,
+               step: Callable[[dict, object], tuple[object, list[dict]]],
+               init: Callable[[dict], object],
+               finish: Callable[[tuple, object], list[dict]]) -> DataFrame:
+    """Like :func:`ordered_fold`, but ``step`` may emit any number of rows and
+    ``finish(key, state)`` emits closing rows (such as the key's final state)
+    once a key's last row has been folded.
+    """
+    parts = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    out_cols = column_names(schema)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = None, None
+        for pdf in batches:
+            rows: list[dict] = []
+            for rec in pdf.to_dict("records"):
+                key = tuple(rec[k] for k in keys)
+                if key != current:
+                    if current is not None:
+                        rows.extend(finish(current, state))
+                    current, state = key, init(rec)
+                state, out = step(rec, state)
+                rows.extend(out)
+            if rows:
+                yield pd.DataFrame(rows, columns=out_cols)
+        if current is not None:
+            yield pd.DataFrame(finish(current, state), columns=out_cols)
+
+    return parts.mapInPandas(run, schema)

@@ -120,3 +120,10 @@ def order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_shop(spark, data_dir)
     return run_and_publish(spark, "order_intake",
                            Or.order_intake(t.api_requests, t.products, t.purchases, t.purchase_lines, t.accounts))
+
+
+def cart_session_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    from shopspark.operators.sessions import cart_session_replay as replay
+    t = load_shop(spark, data_dir)
+    return run_and_publish(spark, "cart_session_replay",
+                           replay(t.api_requests, t.carts, t.cart_lines, t.wishlists, t.products))

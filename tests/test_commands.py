@@ -420,3 +420,30 @@ def test_product_changes_and_status_updates(spark):
     assert [got[s].reason for s in range(1, 6)] == [None, "invalid_status", "status_required", "forbidden", "not_found"]
     assert [r.status for r in updates.tables["purchases"].collect()] == ["shipped"]
     assert sorted(r.kind for r in updates.outbox.collect()) == ["shipping", "status_update"]
+
+
+def test_session_replay_couples_routes(spark):
+    from shopspark.operators.sessions import cart_session_replay
+    products = table(spark, "products", [{"id": 1, "stock": 5, "is_active": True, "price": Decimal("2.00")},
+                                         {"id": 2, "stock": 1, "is_active": True, "price": Decimal("3.00")}])
+    carts = table(spark, "carts", [{"id": 1, "user_id": 9}])
+    lines = table(spark, "cart_lines", [{"id": 50, "cart_id": 1, "product_id": 2, "quantity": 1,
+                                         "price": Decimal("3.00")}])
+    wishes = table(spark, "wishlists", [])
+    rows = [req(1, 4, "PUT", "/api/cart/items/50", {"quantity": 1}),
+            req(2, 4, "POST", "/api/cart/add", {"productId": 1, "quantity": 2}),
+            req(3, 4, "DELETE", "/api/cart/clear"),
+            req(4, 9, "POST", "/api/cart/move-to-wishlist/50"),
+            req(5, 9, "POST", "/api/wishlist/add", {"productId": 2}),
+            req(6, 9, "POST", "/api/wishlist/move-to-cart/2"),
+            req(7, 9, "POST", "/api/cart/add", {"productId": 2}),
+            req(8, None, "POST", "/api/cart/add", {"productId": 2})]
+    result = cart_session_replay(table(spark, "api_requests", rows), carts, lines, wishes, products)
+    got = by_seq(result.results)
+    assert [got[s].reason for s in range(1, 9)] == ["cart_not_found", None, None, None, "duplicate", None,
+                                                    "insufficient_stock", "unauthenticated"]
+    assert got[3].quantity == 1 and got[6].quantity == 1
+    final = {(r.cart_id, r.product_id): r.quantity for r in result.tables["cart_lines"].collect()}
+    assert final == {(1, 2): 1}
+    assert result.tables["wishlists"].count() == 0
+    assert {r.user_id for r in result.tables["carts"].collect()} == {9, 4}
