@@ -30,6 +30,22 @@ def global_rank(df: DataFrame, order_cols: list[Column], rank_col: str = "rank")
             .drop("_pid", "_lrn", "_off"))
 
 
+def rank_within(df: DataFrame, keys: list[str], order_cols: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Add ``rank_col`` = 1..n inside each group of ``keys``, in ``order_cols`` order.
+
+    Unlike a window partitioned by the keys, a group holding a large share of
+    the rows is not sent to one task: the whole table is ranked by (keys,
+    order) with :func:`global_rank`, and each group's first global rank is
+    subtracted. ``order_cols`` must end with a unique key.
+    """
+    ranked = global_rank(df, [F.col(k).asc_nulls_first() for k in keys] + order_cols, "_g")
+    starts = ranked.groupBy(*keys).agg(F.min("_g").alias("_g0"))
+    joined = ranked.join(starts.select(*[starts[k].alias(f"_s_{k}") for k in keys], "_g0"),
+                         [ranked[k].eqNullSafe(F.col(f"_s_{k}")) for k in keys])
+    return (joined.withColumn(rank_col, (F.col("_g") - F.col("_g0") + 1))
+            .drop("_g", "_g0", *[f"_s_{k}" for k in keys]))
+
+
 def positive_int(value, default: int) -> int:
     """Parse a page or limit parameter; anything but a positive integer gives ``default``."""
     try:

@@ -8,11 +8,11 @@ own rows. Sorted nesting uses a leading sort key inside the struct and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopspark.operators.listing import filter_by_spec, sort_columns
-from shopspark.operators.ordering import paginate
+from shopspark.operators.ordering import paginate, rank_within
 from shopspark.sources import requests as R
 
 
@@ -102,12 +102,11 @@ def wishlist_view(wishlists: DataFrame, products: DataFrame, categories: DataFra
     prods = products.filter(F.col("is_active")).select(
         F.col("id").alias("_pid"), F.col("name").alias("product_name"), "price", "category_id")
     cats = categories.select(F.col("id").alias("_cid"), F.col("name").alias("category_name"))
-    w = Window.partitionBy("user_id").orderBy(F.col("added_at").desc_nulls_last(), F.col("id").desc())
-    return (wishlists.join(prods, wishlists["product_id"] == prods["_pid"], "left")
+    ranked = rank_within(wishlists, ["user_id"], [F.col("added_at").desc_nulls_last(), F.col("id").desc()], "_r")
+    return (ranked.join(prods, ranked["product_id"] == prods["_pid"], "left")
             .join(cats, F.col("category_id") == F.col("_cid"), "left")
-            .select(F.col("id").alias("wishlist_id"), "user_id", "product_id",
-                    F.row_number().over(w).cast("int").alias("rank"), "product_name", "price", "category_name",
-                    "added_at"))
+            .select(F.col("id").alias("wishlist_id"), "user_id", "product_id", F.col("_r").cast("int").alias("rank"),
+                    "product_name", "price", "category_name", "added_at"))
 
 
 def _order_items(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -125,10 +124,10 @@ def order_history(orders: DataFrame, lines: DataFrame, products: DataFrame,
     o = orders if user_ids is None else orders.join(
         user_ids.select(F.col("user_id")).distinct(), "user_id", "left_semi")
     ln = lines if user_ids is None else lines.join(o.select(F.col("id").alias("order_id")), "order_id", "left_semi")
-    w = Window.partitionBy("user_id").orderBy(F.col("created_at").desc(), F.col("id").desc())
+    ranked = rank_within(o, ["user_id"], [F.col("created_at").desc(), F.col("id").desc()], "_r")
     items = _order_items(ln, products)
-    return (o.join(items, o["id"] == items["order_id"], "left")
-            .select(F.col("id").alias("order_id"), "user_id", F.row_number().over(w).cast("int").alias("rank"),
+    return (ranked.join(items, ranked["id"] == items["order_id"], "left")
+            .select(F.col("id").alias("order_id"), "user_id", F.col("_r").cast("int").alias("rank"),
                     "status", "total_amount", "created_at",
                     F.coalesce(F.col("items"), F.array().cast(items.schema["items"].dataType)).alias("items")))
 

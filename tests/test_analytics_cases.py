@@ -110,3 +110,21 @@ def test_weekly_report_top_products_in_order(spark):
     assert row.total_orders == 1 and row.new_users == 1 and row.total_revenue == Decimal("9.00")
     assert [(p.product_id, p.units, p.revenue) for p in row.top_products] == [
         (2, 5, Decimal("5.00")), (3, 5, Decimal("10.00")), (1, 1, Decimal("3.00"))]
+
+
+def test_order_history_ranks_per_user(spark):
+    from shopspark.operators.views import order_history
+    orders = table(spark, "purchases", [
+        {"id": i, "user_id": u, "status": "pending", "total_amount": Decimal("1.00"), "created_at": at}
+        for i, u, at in ((1, 1, ts("2026-01-01 00:00:00")), (2, 1, ts("2026-02-01 00:00:00")),
+                         (3, 1, ts("2026-02-01 00:00:00")), (4, 2, ts("2026-01-05 00:00:00")),
+                         (5, None, ts("2026-01-05 00:00:00")))])
+    lines = table(spark, "purchase_lines", [{"id": 9, "order_id": 3, "product_id": 7, "quantity": 1,
+                                             "price": Decimal("1.00")},
+                                            {"id": 8, "order_id": 3, "product_id": 1, "quantity": 2,
+                                             "price": Decimal("1.00")}])
+    products = table(spark, "products", [{"id": 1, "name": "One", "images": ["a.png"]}])
+    rows = {r.order_id: r for r in order_history(orders, lines, products).collect()}
+    assert {k: r.rank for k, r in rows.items()} == {3: 1, 2: 2, 1: 3, 4: 1, 5: 1}
+    assert [(i.line_id, i.product_name, i.images) for i in rows[3].items] == [(8, "One", ["a.png"]), (9, None, None)]
+    assert rows[1].items == []
