@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shopspark.functions.rules import BOOKED, OPEN, REALIZED, LOW_STOCK_THRESHOLD
 from shopspark.functions.times import period_start, to_utc, ts_lit, utc_date
-from shopspark.operators.ordering import global_rank, paginate, top_k
+from shopspark.operators.ordering import global_rank, paginate, rank_small, top_k
 
 DEC20 = "decimal(20,2)"
 DEC38 = "decimal(38,2)"
@@ -128,17 +128,16 @@ def category_performance(orders: DataFrame, lines: DataFrame, products: DataFram
                          period: str = "1y", as_of=None, since=None) -> DataFrame:
     """Per category: distinct realised orders, units and line revenue, ranked by revenue."""
     rl = realized_lines(lines, orders, period_start(period, as_of, since))
-    # Collapse lines to (product, order) first: a repeated product in one order counts once per order.
-    per_po = rl.groupBy("product_id", "order_id").agg(
-        F.sum("quantity").alias("q"), F.sum(line_amount()).alias("r"))
     prods = products.select(F.col("id").alias("product_id"), "category_id")
     cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category"))
-    agg = (per_po.join(prods, "product_id").join(cats, "category_id")
+    # The distinct order count is planned as a partial aggregate on (category, order),
+    # so a product repeated in one order still counts the order once.
+    agg = (rl.join(prods, "product_id").join(cats, "category_id")
            .groupBy("category_id", "category")
            .agg(F.count_distinct("order_id").alias("order_count"),
-                F.sum("q").cast("bigint").alias("items_sold"),
-                F.sum("r").cast(DEC20).alias("revenue")))
-    ranked = global_rank(agg, [F.col("revenue").desc(), F.col("category").asc(), F.col("category_id").asc()])
+                F.sum("quantity").cast("bigint").alias("items_sold"),
+                F.sum(line_amount()).cast(DEC20).alias("revenue")))
+    ranked = rank_small(agg, [F.col("revenue").desc(), F.col("category").asc(), F.col("category_id").asc()])
     return ranked.select("category", F.col("rank").cast("int").alias("rank"), "order_count", "items_sold",
                          "revenue")
 
@@ -148,7 +147,7 @@ def payment_method_stats(orders: DataFrame, period: str = "30d", as_of=None, sin
     o = realized(orders).filter(F.col("created_at") >= ts_lit(period_start(period, as_of, since)))
     agg = o.groupBy("payment_method").agg(F.count(F.lit(1)).alias("usage_count"),
                                           F.sum("total_amount").cast(DEC20).alias("total_amount"))
-    ranked = global_rank(agg, [F.col("usage_count").desc(), F.col("payment_method").asc_nulls_first()])
+    ranked = rank_small(agg, [F.col("usage_count").desc(), F.col("payment_method").asc_nulls_first()])
     return ranked.select("payment_method", F.col("rank").cast("int").alias("rank"), "usage_count", "total_amount")
 
 

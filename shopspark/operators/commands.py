@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopspark.session import ensure_checkpoint_dir
+from shopspark.session import checkpoint_shared
 from shopspark.sources import requests as R
 
 
@@ -69,5 +69,4 @@ def materialize(df: DataFrame) -> DataFrame:
     A job publishes several tables derived from the same decisions; without
     this each written table would re-read and re-parse the request log.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpoint_shared(df)

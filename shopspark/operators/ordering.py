@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopspark.session import checkpoint_shared
+
 
 def global_rank(df: DataFrame, order_cols: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1..n over the whole DataFrame in ``order_cols`` order.
@@ -18,8 +20,10 @@ def global_rank(df: DataFrame, order_cols: list[Column], rank_col: str = "rank")
     ``order_cols`` must give a total order (end with a unique key).
     """
     ranged = df.repartitionByRange(*order_cols).withColumn("_pid", F.spark_partition_id())
-    numbered = ranged.withColumn(
-        "_lrn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
+    # Numbered once into the shared folder: the partition sizes and the final
+    # join then read the same rows instead of recomputing ``df`` twice.
+    numbered = checkpoint_shared(ranged.withColumn(
+        "_lrn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols))))
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
@@ -30,6 +34,12 @@ def global_rank(df: DataFrame, order_cols: list[Column], rank_col: str = "rank")
             .drop("_pid", "_lrn", "_off"))
 
 
+def rank_small(df: DataFrame, order_cols: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Rank a result whose size is bounded by a small dimension (one row per category or
+    per payment method) with a single ordered window; use :func:`global_rank` otherwise."""
+    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_cols)))
+
+
 def rank_within(df: DataFrame, keys: list[str], order_cols: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1..n inside each group of ``keys``, in ``order_cols`` order.
 

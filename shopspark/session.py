@@ -46,6 +46,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def checkpoint_shared(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage (eager)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
