@@ -196,7 +196,7 @@ def user_analytics(accounts: DataFrame, orders: DataFrame, sort_by: str = "total
                     "total_spent",
                     mean(F.col("total_spent"), F.col("total_orders")).alias("avg_order_value"),
                     "last_order_date"))
-    page_rows = paginate(rows, _sort_keys(sort_by, order, USER_ANALYTICS_SORTS), page, limit, 20)
+    page_rows = paginate(rows, _sort_keys(sort_by, order, USER_ANALYTICS_SORTS), page, limit, 20, count_of=users)
     return page_rows.select("rank", "id", "name", "email", "total_orders", "total_spent", "avg_order_value",
                             "last_order_date", "total_items")
 
@@ -255,7 +255,8 @@ def product_analytics(products: DataFrame, categories: DataFrame, lines: DataFra
     """
     rows = product_figures(products, categories, lines, None if as_written else orders, reviews,
                            None if as_written else REALIZED, as_written)
-    page_rows = paginate(rows, _sort_keys(sort_by, order, PRODUCT_ANALYTICS_SORTS), page, limit, 20)
+    page_rows = paginate(rows, _sort_keys(sort_by, order, PRODUCT_ANALYTICS_SORTS), page, limit, 20,
+                         count_of=products.filter(F.col("is_active")).select("id"))
     return page_rows.select("rank", "id", "name", "price", "stock", "category_name", "total_sold",
                             "total_revenue", "avg_rating", "review_count", "total_items")
 

@@ -83,16 +83,18 @@ def top_k(df: DataFrame, order_cols: list[Column], k: int, offset: int = 0,
 
 
 def paginate(df: DataFrame, order_cols: list[Column], page=1, limit=10,
-             default_limit: int = 10) -> DataFrame:
+             default_limit: int = 10, count_of: DataFrame | None = None) -> DataFrame:
     """One page of ``df`` with rank, page, page_size, total_items and total_pages.
 
     ``total_items`` comes from a one-row count that is cross-joined onto the
-    page (both sides are bounded: one row and ``limit`` rows).
+    page (both sides are bounded: one row and ``limit`` rows). ``count_of``
+    names a cheaper frame with the same row count (such as the base table of
+    a left join), so the count does not repeat the joins.
     """
     p = positive_int(page, 1)
     size = positive_int(limit, default_limit)
     rows = top_k(df, order_cols, size, (p - 1) * size, rank_type="bigint")
-    total = df.agg(F.count(F.lit(1)).alias("total_items"))
+    total = (df if count_of is None else count_of).agg(F.count(F.lit(1)).alias("total_items"))
     return (rows.crossJoin(F.broadcast(total))
             .withColumn("page", F.lit(p))
             .withColumn("page_size", F.lit(size))
