@@ -64,9 +64,13 @@ def _lookup_accounts(keys: DataFrame, accounts: DataFrame, key: str = "user_id")
     return accounts.join(F.broadcast(wanted), "id", "left_semi")
 
 
-def recent_orders(orders: DataFrame, accounts: DataFrame, as_of=None, days: int = 7, k: int = 10) -> DataFrame:
-    """The k newest orders since ``as_of - days``, any status, with the buyer's name and email."""
-    recent = orders.filter(F.col("created_at") >= ts_lit(to_utc(as_of) - timedelta(days=days)))
+def recent_orders(orders: DataFrame, accounts: DataFrame, as_of=None, days: int | None = 7, k: int = 10) -> DataFrame:
+    """The k newest orders since ``as_of - days``, any status, with the buyer's name and email.
+
+    ``days=None`` drops the date bound (the live dashboard's variant).
+    """
+    recent = orders if days is None else orders.filter(
+        F.col("created_at") >= ts_lit(to_utc(as_of) - timedelta(days=days)))
     top = top_k(recent, [F.col("created_at").desc(), F.col("id").desc()], k)
     buyers = _lookup_accounts(top, accounts).select(
         F.col("id").alias("_uid"), F.col("name").alias("user_name"), "email")
