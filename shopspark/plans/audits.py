@@ -8,7 +8,6 @@ snapshots) publish it under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopspark.operators import analytics as A
 from shopspark.operators import outbox as O
@@ -17,7 +16,7 @@ from shopspark.operators import traffic as Tr
 from shopspark.operators import views as V
 from shopspark.session import new_run_dir
 from shopspark.sources.sinks import publish_snapshot, read_snapshot
-from shopspark.sources.tables import SCHEMAS, load_shop, read_table
+from shopspark.sources.tables import load_shop, read_table
 
 SHOP_TABLES = ("categories", "accounts", "products", "purchases", "purchase_lines", "payments", "reviews", "carts",
                "cart_lines", "wishlists")
@@ -151,9 +150,3 @@ def product_popularity(spark: SparkSession, data_dir: str, as_of=None, as_writte
 def product_popularity_as_written(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return product_popularity(spark, data_dir, as_of, as_written=True)
 
-
-def shop_schema_names() -> list[str]:
-    return sorted(SCHEMAS)
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]
