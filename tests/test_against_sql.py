@@ -7,7 +7,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from shopspark.operators.sql import available, reference_sql
+from shopspark.operators.sql import available, statement_sql
 from shopspark.plans import audits, catalog, changes, exports, live, reports
 
 MODULES = (reports, catalog, audits, changes, exports, live)
@@ -47,6 +47,6 @@ def duck(sf_dir):
 @pytest.mark.parametrize("name", available())
 def test_matches_sql(spark, sf_dir, duck, name):
     got = sorted(repr(norm(tuple(r))) for r in job(name)(spark, sf_dir).collect())
-    want = sorted(repr(norm(tuple(r))) for r in duck.execute(reference_sql(name)).fetchall())
+    want = sorted(repr(norm(tuple(r))) for r in duck.execute(statement_sql(name)).fetchall())
     assert len(got) == len(want)
     assert got == want
