@@ -17,11 +17,17 @@ from shopspark.sources.tables import load_shop
 from shopspark.streaming import live as L
 
 
+def _settle(query, trigger: str | None) -> None:
+    """With a live trigger the feed keeps running; wait until what has arrived so far is processed."""
+    if trigger is not None:
+        query.processAllAvailable()
+
+
 def inventory_alerts(spark: SparkSession, data_dir: str, threshold: int = 10, workdir: str | None = None,
                      trigger: str | None = None) -> DataFrame:
     wd = workdir or new_run_dir(spark, "inventory_alerts")
-    L.run_append(L.inventory_alerts(L.stream_table(spark, data_dir, "products"), threshold), wd, trigger,
-                 wait=trigger is None)
+    _settle(L.run_append(L.inventory_alerts(L.stream_table(spark, data_dir, "products"), threshold), wd, trigger,
+                         wait=trigger is None), trigger)
     return spark.read.parquet(f"{wd}/sink")
 
 
@@ -29,7 +35,7 @@ def change_feed(spark: SparkSession, data_dir: str, workdir: str | None = None,
                 trigger: str | None = None) -> DataFrame:
     wd = workdir or new_run_dir(spark, "change_feed")
     events = L.change_feed(L.stream_table(spark, data_dir, "purchases"), L.stream_table(spark, data_dir, "products"))
-    L.run_append(events, wd, trigger, wait=trigger is None)
+    _settle(L.run_append(events, wd, trigger, wait=trigger is None), trigger)
     return spark.read.parquet(f"{wd}/sink")
 
 
@@ -37,7 +43,7 @@ def live_popular_searches(spark: SparkSession, data_dir: str, k: int = 10, workd
                           trigger: str | None = None) -> DataFrame:
     wd = workdir or new_run_dir(spark, "live_popular_searches")
     requests = L.stream_table(spark, data_dir, "api_requests").dropDuplicates(["seq"])
-    L.run_search_counts(requests, wd, trigger, wait=trigger is None)
+    _settle(L.run_search_counts(requests, wd, trigger, wait=trigger is None), trigger)
     return Se.popular_searches(L.latest_batch(spark, f"{wd}/counts"), k)
 
 
@@ -45,8 +51,8 @@ def live_dashboard(spark: SparkSession, data_dir: str, workdir: str | None = Non
                    trigger: str | None = None) -> DataFrame:
     wd = workdir or new_run_dir(spark, "live_dashboard")
     t = load_shop(spark, data_dir)
-    L.run_dashboard(L.stream_table(spark, data_dir, "purchases"), t.purchase_lines, t.products, t.accounts, wd,
-                    trigger, wait=trigger is None)
+    _settle(L.run_dashboard(L.stream_table(spark, data_dir, "purchases"), t.purchase_lines, t.products, t.accounts,
+                            wd, trigger, wait=trigger is None), trigger)
     return L.latest_batch(spark, f"{wd}/dashboard")
 
 
@@ -54,8 +60,8 @@ def live_product_analytics(spark: SparkSession, data_dir: str, as_of=None, ids:
                            workdir: str | None = None, trigger: str | None = None) -> DataFrame:
     wd = workdir or new_run_dir(spark, "live_product_analytics")
     t = load_shop(spark, data_dir)
-    L.run_product_analytics(L.stream_table(spark, data_dir, "purchase_lines"), t.purchases, wd, as_of, ids, trigger,
-                            wait=trigger is None)
+    _settle(L.run_product_analytics(L.stream_table(spark, data_dir, "purchase_lines"), t.purchases, wd, as_of, ids,
+                                    trigger, wait=trigger is None), trigger)
     return L.product_analytics_view(spark, wd, t.products, t.reviews)
 
 
@@ -63,6 +69,6 @@ def payment_event_stream(spark: SparkSession, data_dir: str, workdir: str | None
                          trigger: str | None = None) -> DataFrame:
     wd = workdir or new_run_dir(spark, "payment_event_stream")
     t = load_shop(spark, data_dir)
-    L.run_payment_settlement(L.stream_table(spark, data_dir, "gateway_events"), t.payments, t.purchases, wd, trigger,
-                             wait=trigger is None)
+    _settle(L.run_payment_settlement(L.stream_table(spark, data_dir, "gateway_events"), t.payments, t.purchases, wd,
+                                     trigger, wait=trigger is None), trigger)
     return L.settlement_view(spark, wd)
