@@ -108,3 +108,10 @@ def prune_search_history(spark: SparkSession, data_dir: str, keep: int = 100) ->
 
 def popular_searches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return Se.popular_searches(track_searches(spark, data_dir), k)
+
+
+def listing_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged product-listing request answered with its page (see ``operators.replay``)."""
+    from shopspark.operators.replay import listing_request_replay as replay
+    t = load_shop(spark, data_dir)
+    return replay(t.api_requests, t.products, t.categories)

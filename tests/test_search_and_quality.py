@@ -178,3 +178,28 @@ def test_constraint_counts(spark):
     assert got[("products", "reference", "category_id->categories.id")] == 1
     assert got[("products", "not_null", "name")] == 0
 
+
+
+def test_listing_replay_equals_one_listing_per_request(spark, data_root):
+    from urllib.parse import parse_qsl
+
+    from shopspark.operators.replay import listing_request_replay
+    from shopspark.sources import requests as R
+    from shopspark.sources.tables import load_shop
+    t = load_shop(spark, f"{data_root}/sf0.001")
+    rows = listing_request_replay(t.api_requests, t.products, t.categories).collect()
+    pages: dict[int, list] = {}
+    for r in rows:
+        pages.setdefault(r.seq, []).append(r)
+    paths = R.route_requests(t.api_requests, "GET", "/api/products").select("seq", "path").collect()
+    assert set(pages) == {p.seq for p in paths}
+    seen = set()
+    for p in paths:
+        qs = p.path.split("?", 1)[1] if "?" in p.path else ""
+        if qs in seen:
+            continue
+        seen.add(qs)
+        want = [(r.rank, r.id, r.total_items) for r in
+                Li.list_products(t.products, t.categories, dict(parse_qsl(qs, keep_blank_values=True))).collect()]
+        got = [(r.rank, r.id, r.total_items) for r in pages[p.seq] if r.rank is not None]
+        assert sorted(got) == sorted(want), qs
