@@ -115,3 +115,10 @@ def listing_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     from shopspark.operators.replay import listing_request_replay as replay
     t = load_shop(spark, data_dir)
     return replay(t.api_requests, t.products, t.categories)
+
+
+def search_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged search request answered with its page, total and facets (see ``operators.search_replay``)."""
+    from shopspark.operators.search_replay import search_request_replay as replay
+    t = load_shop(spark, data_dir)
+    return replay(t.api_requests, t.products, t.categories, t.reviews, t.purchase_lines, t.purchases)

@@ -203,3 +203,42 @@ def test_listing_replay_equals_one_listing_per_request(spark, data_root):
                 Li.list_products(t.products, t.categories, dict(parse_qsl(qs, keep_blank_values=True))).collect()]
         got = [(r.rank, r.id, r.total_items) for r in pages[p.seq] if r.rank is not None]
         assert sorted(got) == sorted(want), qs
+
+
+def test_search_replay_equals_one_search_per_request(spark, data_root):
+    from urllib.parse import parse_qsl
+
+    from shopspark.operators.search_replay import search_request_replay
+    from shopspark.sources import requests as R
+    from shopspark.sources.tables import load_shop
+    t = load_shop(spark, f"{data_root}/sf0.001")
+    got = {r.seq: r for r in search_request_replay(t.api_requests, t.products, t.categories, t.reviews,
+                                                   t.purchase_lines, t.purchases).collect()}
+    paths = R.route_requests(t.api_requests, "GET", "/api/search").select("seq", "path").collect()
+    assert set(got) == {p.seq for p in paths}
+    seen = set()
+    for p in paths:
+        qs = p.path.split("?", 1)[1] if "?" in p.path else ""
+        if qs in seen or len(seen) >= 25:
+            continue
+        seen.add(qs)
+        spec = dict(parse_qsl(qs, keep_blank_values=True))
+        q = spec.get("q", "")
+        f = Se.SearchFilters(category=spec.get("category") or None, min_price=spec.get("minPrice"),
+                             max_price=spec.get("maxPrice"), brand=spec.get("brand") or None,
+                             in_stock=spec.get("inStock", "").lower() == "true")
+        rating = float(spec["minRating"]) if spec.get("minRating") else None
+        page = Se.search_products(t.products, t.categories, t.reviews, t.purchase_lines, t.purchases, q, f, rating,
+                                  spec.get("sortBy", "relevance"), spec.get("page", 1), spec.get("limit", 20)).collect()
+        row = got[p.seq]
+        assert [(x.rank, x.product_id) for x in row.products] == sorted((r.rank, r.product_id) for r in page), qs
+        if page:
+            assert row.total_items == page[0].total_items
+        cats = Se.facet_categories(t.products, t.categories, q, f).collect()
+        assert sorted((c.category_id, c.product_count) for c in row.category_facet) == sorted(
+            (c.category_id, c.product_count) for c in cats)
+        brands = Se.facet_brands(t.products, t.categories, q, f).collect()
+        assert sorted((b.brand, b.product_count) for b in row.brand_facet) == sorted(
+            (b.brand, b.product_count) for b in brands)
+        prices = Se.facet_price_range(t.products, t.categories, q, f).collect()[0]
+        assert (row.min_price, row.max_price) == (prices.min_price, prices.max_price)
