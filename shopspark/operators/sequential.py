@@ -26,33 +26,37 @@ SEQ_BUCKET = 1 << 16
 
 
 def running_sums(df: DataFrame, keys: list[str], order: str, values: dict[str, Column],
-                 inclusive: bool = False, bucket: int = SEQ_BUCKET) -> DataFrame:
+                 inclusive: bool = False, bucket: int = SEQ_BUCKET, agg: str = "sum", neutral=0) -> DataFrame:
     """Add one column per entry of ``values``: the sum of that value over earlier rows of the key.
 
     ``order`` must be unique within a key. With ``inclusive`` the row's own
     value is included. Computed as bucket-local running sums plus the totals
     of earlier buckets, so one hot key is split across ``order`` buckets.
+    ``agg='max'`` gives running maxima instead; ``neutral`` stands for "no
+    earlier value" (0 for sums, a value below every input for maxima).
     """
+    fn = {"sum": F.sum, "max": F.max}[agg]
+    combine = (lambda a, b: a + b) if agg == "sum" else F.greatest
     names = list(values)
     with_b = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket)))
     for i, n in enumerate(names):
-        with_b = with_b.withColumn(f"_v{i}", F.coalesce(values[n], F.lit(0)))
+        with_b = with_b.withColumn(f"_v{i}", F.coalesce(values[n], F.lit(neutral)))
     frame_end = Window.currentRow if inclusive else -1
     local = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
     with_local = with_b
     for i in range(len(names)):
-        with_local = with_local.withColumn(f"_l{i}", F.coalesce(F.sum(f"_v{i}").over(local), F.lit(0)))
-    totals = with_b.groupBy(*keys, "_bucket").agg(*[F.sum(f"_v{i}").alias(f"_t{i}") for i in range(len(names))])
+        with_local = with_local.withColumn(f"_l{i}", F.coalesce(fn(f"_v{i}").over(local), F.lit(neutral)))
+    totals = with_b.groupBy(*keys, "_bucket").agg(*[fn(f"_v{i}").alias(f"_t{i}") for i in range(len(names))])
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*[F.col(k).alias(f"_k{j}") for j, k in enumerate(keys)], F.col("_bucket").alias("_kb"), *[
-        F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)).alias(f"_o{i}") for i in range(len(names))])
+        F.coalesce(fn(f"_t{i}").over(before), F.lit(neutral)).alias(f"_o{i}") for i in range(len(names))])
     # Null-safe: rows whose key is null form one group of their own.
     cond = F.col("_bucket") == F.col("_kb")
     for j, k in enumerate(keys):
         cond = cond & F.col(k).eqNullSafe(F.col(f"_k{j}"))
     out = with_local.join(offsets, cond).drop("_kb", *[f"_k{j}" for j in range(len(keys))])
     for i, n in enumerate(names):
-        out = out.withColumn(n, F.col(f"_o{i}") + F.col(f"_l{i}"))
+        out = out.withColumn(n, combine(F.col(f"_o{i}"), F.col(f"_l{i}")))
     drop = ["_bucket"] + [f"_{p}{i}" for i in range(len(names)) for p in ("v", "l", "o")]
     return out.drop(*drop)
 
