@@ -11,7 +11,6 @@ from decimal import Decimal
 import pytest
 from conftest import table, ts
 
-from shopspark.operators import analytics as A
 from shopspark.operators.catalog import append_missing_categories
 from shopspark.plans import reports
 from shopspark.sources.sinks import export_report, publish_snapshot, read_snapshot
@@ -90,4 +89,3 @@ def test_global_rank_is_dense_over_partitions(spark):
     df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 5000).repartition(7)
     ranks = [r["rank"] for r in global_rank(df, [F.col("k").asc()]).orderBy("k").collect()]
     assert ranks == list(range(1, 5001))
-    assert A.mean is not None
