@@ -178,6 +178,8 @@ def listing_request_replay(api_requests: DataFrame, products: DataFrame, categor
              .select("spec_id", "category", "sort", "page", "limit", "lo", "hi").distinct()
              .join(names, fold("category") == F.col("_named"), "left")
              .withColumn("scope", F.coalesce(F.col("_named"), F.lit(_ALL))).drop("_named"))
+    # Sort texts name product columns and directions, a vocabulary bounded by the schema, not by the data;
+    # each distinct one is ranked once.
     sorts = [r[0] for r in specs.select("sort").distinct().collect()]
     ranked, bad_sorts = _ranked(view, sorts)
     specs = checkpoint_shared(specs.withColumn(
