@@ -1,16 +1,18 @@
 """Request-log audits: rate limits, slow-down delays and suspicious content.
 
-Windows are clock-aligned 15-minute UTC intervals. Request numbers come from
-``row_number`` over (client, [class,] window), so even the busiest client is
-split into one small partition per window.
+Windows are clock-aligned 15-minute UTC intervals. Request numbers inside a
+(client, [class,] window) group come from a distributed whole-table rank minus
+the group's first rank (``ordering.rank_within``), so no group, however busy,
+is funnelled through one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopspark.functions.times import floor_minutes
+from shopspark.operators.ordering import rank_within
 
 # Requests allowed per client and 15-minute window, by route class.
 RATE_LIMITS = {"auth": 5, "api": 100, "payment": 10}
@@ -47,11 +49,12 @@ def rate_limit_audit(api_requests: DataFrame, limits: dict[str, int] | None = No
     reqs = requests_once(api_requests).select(
         "seq", "ts", "client_id", route_class().alias("route_class"),
         floor_minutes("ts", WINDOW_MINUTES).alias("window_start"))
-    w = Window.partitionBy("client_id", "route_class", "window_start").orderBy("ts", "seq")
     limit_col = F.when(F.col("route_class") == "auth", lim["auth"]).when(
         F.col("route_class") == "payment", lim["payment"]).otherwise(lim["api"])
-    return (reqs.withColumn("n", F.row_number().over(w).cast("bigint"))
-            .select("seq", "client_id", "route_class", "window_start", "n", (F.col("n") > limit_col).alias("limited")))
+    numbered = rank_within(reqs, ["client_id", "route_class", "window_start"], [F.col("ts").asc(), F.col("seq").asc()],
+                           "n")
+    return numbered.select("seq", "client_id", "route_class", "window_start", F.col("n").cast("bigint").alias("n"),
+                           (F.col("n") > limit_col).alias("limited"))
 
 
 def throttle_delay_audit(api_requests: DataFrame, after: int = 50, step_ms: int = 500,
@@ -59,9 +62,8 @@ def throttle_delay_audit(api_requests: DataFrame, after: int = 50, step_ms: int
     """Delay the slow-down rule adds: ``min(max(n - after, 0) x step, max)`` ms, n per client and window."""
     reqs = requests_once(api_requests).select(
         "seq", "ts", "client_id", floor_minutes("ts", WINDOW_MINUTES).alias("window_start"))
-    w = Window.partitionBy("client_id", "window_start").orderBy("ts", "seq")
-    n = F.row_number().over(w).cast("bigint")
-    return (reqs.withColumn("n", n)
+    numbered = rank_within(reqs, ["client_id", "window_start"], [F.col("ts").asc(), F.col("seq").asc()], "n")
+    return (numbered.withColumn("n", F.col("n").cast("bigint"))
             .select("seq", "client_id", "window_start", "n",
                     F.least(F.greatest(F.col("n") - after, F.lit(0)) * step_ms, F.lit(max_ms))
                     .cast("bigint").alias("delay_ms")))
