@@ -157,17 +157,26 @@ def dashboard(order_state: DataFrame, lines: DataFrame, products: DataFrame, acc
 
 def run_dashboard(order_changes: DataFrame, lines: DataFrame, products: DataFrame, accounts: DataFrame,
                   workdir: str, trigger: str | None = None, wait: bool = True):
-    """Refresh the dashboard from order changes; each batch writes order states and one dashboard row."""
+    """Refresh the dashboard from order changes; each batch writes the current order states and one dashboard row.
+
+    The streaming aggregation keeps the latest row per order and emits, per
+    batch, the orders it changed. The batch replaces those orders in the state
+    table of the previous batch id and writes the result under its own id, so
+    a batch reads one compacted table, never the whole change history, and a
+    replayed batch id rewrites the same folders from the same input.
+    """
     spark = order_changes.sparkSession
     states = latest_orders(order_changes)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{workdir}/orders/batch={batch_id}")
-        history = spark.read.parquet(f"{workdir}/orders").filter(F.col("batch") <= batch_id)
-        # Latest row per order; on equal updated_at the later batch (later arrival) wins.
-        cols = [c for c in history.columns if c != "batch"]
-        current = (history.groupBy("id")
-                   .agg(F.max_by(F.struct(*cols), F.struct("updated_at", "batch")).alias("_row")).select("_row.*"))
+        changed = batch.select(*order_changes.columns)
+        if batch_id > 0:
+            previous = spark.read.parquet(f"{workdir}/state/batch={batch_id - 1}")
+            current = previous.join(changed.select("id"), "id", "left_anti").unionByName(changed)
+        else:
+            current = changed
+        current.write.mode("overwrite").parquet(f"{workdir}/state/batch={batch_id}")
+        current = spark.read.parquet(f"{workdir}/state/batch={batch_id}")
         dashboard(current, lines, products, accounts).write.mode("overwrite").parquet(
             f"{workdir}/dashboard/batch={batch_id}")
 
