@@ -71,4 +71,4 @@ def payment_event_stream(spark: SparkSession, data_dir: str, workdir: str | None
     t = load_shop(spark, data_dir)
     _settle(L.run_payment_settlement(L.stream_table(spark, data_dir, "gateway_events"), t.payments, t.purchases, wd,
                                      trigger, wait=trigger is None), trigger)
-    return L.settlement_view(spark, wd)
+    return L.settlement_view(spark, wd, t.payments, t.purchases)

@@ -230,51 +230,59 @@ def run_payment_settlement(events: DataFrame, payments: DataFrame, orders: DataF
                            trigger: str | None = None, wait: bool = True):
     """Settle webhook deliveries batch by batch, carrying payment state between batches.
 
-    Each batch reads the state left by the previous batch id, applies its new
-    events (redeliveries of an event id already seen are skipped), and writes
-    the next state, the events it saw and the transitions it applied under
-    its own batch id. A replayed batch id rewrites the same folders from the
-    same previous state, so restarts neither lose nor double-apply events.
+    The state between batches is small and compacted: the current status of
+    every payment touched so far (``pstate``) and the ids of orders paid by an
+    applied success (``paid``). Each batch overlays them on the stored tables,
+    applies its new events (redeliveries of an event id already seen are
+    skipped), and writes the next state, the events it saw and the transitions
+    it applied under its own batch id. A replayed batch id rewrites the same
+    folders from the same previous state, so restarts neither lose nor
+    double-apply events.
     """
     spark = events.sparkSession
+    pstate_schema = "payment_id long, payment_status string, failure_reason string, processed_at timestamp"
 
     def state_before(batch_id: int):
         if batch_id == 0:
-            return payments, orders, None
+            return (spark.createDataFrame([], pstate_schema), spark.createDataFrame([], "order_id long"), None)
         prev = batch_id - 1
-        pay = spark.read.parquet(f"{workdir}/state/batch={prev}/payments")
-        ords = spark.read.parquet(f"{workdir}/state/batch={prev}/purchases")
+        pstate = spark.read.parquet(f"{workdir}/pstate/batch={prev}")
+        paid = spark.read.parquet(f"{workdir}/paid/batch={prev}")
         seen = spark.read.parquet(f"{workdir}/seen").filter(F.col("batch") <= prev).select("event_id")
-        return pay, ords, seen
+        return pstate, paid, seen
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        pay, ords, seen = state_before(batch_id)
+        pstate, paid, seen = state_before(batch_id)
         fresh = batch.dropDuplicates(["seq"])
         if seen is not None:
             fresh = fresh.join(seen, "event_id", "left_anti")
         # The batch's new events are written first and read back: later steps and replays use the same rows.
         fresh.write.mode("overwrite").parquet(f"{workdir}/events/batch={batch_id}")
         fresh = spark.read.parquet(f"{workdir}/events/batch={batch_id}")
-        result = P.settle_gateway_events(fresh, pay, ords)
+        result = P.settle_gateway_events(fresh, P.apply_payment_state(payments, pstate),
+                                         P.apply_order_state(orders, paid))
         fresh.select("event_id").distinct().write.mode("overwrite").parquet(f"{workdir}/seen/batch={batch_id}")
-        result.tables["payments"].write.mode("overwrite").parquet(f"{workdir}/state/batch={batch_id}/payments")
-        result.tables["purchases"].write.mode("overwrite").parquet(f"{workdir}/state/batch={batch_id}/purchases")
+        changed = result.results.select("payment_id", "payment_status", "failure_reason", "processed_at")
+        (pstate.join(changed.select("payment_id"), "payment_id", "left_anti").unionByName(changed)
+         .write.mode("overwrite").parquet(f"{workdir}/pstate/batch={batch_id}"))
+        applied = result.reports["applied_successes"]
+        (paid.unionByName(applied.select("order_id")).distinct()
+         .write.mode("overwrite").parquet(f"{workdir}/paid/batch={batch_id}"))
         result.results.write.mode("overwrite").parquet(f"{workdir}/touched/batch={batch_id}")
-        result.reports["applied_successes"].write.mode("overwrite").parquet(f"{workdir}/transitions/batch={batch_id}")
+        applied.write.mode("overwrite").parquet(f"{workdir}/transitions/batch={batch_id}")
 
     writer = events.writeStream.foreachBatch(write).option("checkpointLocation", f"{workdir}/checkpoint")
     return _run(writer, trigger, wait)
 
 
-def settlement_view(spark: SparkSession, workdir: str) -> DataFrame:
+def settlement_view(spark: SparkSession, workdir: str, payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Final state of every payment touched so far, with its order's state."""
-    touched = spark.read.parquet(f"{workdir}/touched").select("payment_id").distinct()
-    newest = spark.read.parquet(f"{workdir}/touched").agg(F.max("batch")).first()[0]
-    pay = spark.read.parquet(f"{workdir}/state/batch={newest}/payments")
-    ords = spark.read.parquet(f"{workdir}/state/batch={newest}/purchases")
-    p = pay.join(touched, pay["id"] == touched["payment_id"], "left_semi")
-    o = ords.select(F.col("id").alias("_oid"), F.col("status").alias("order_status"),
-                    F.col("payment_status").alias("order_payment_status"))
-    return p.join(o, p["order_id"] == o["_oid"], "left").select(
-        F.col("id").alias("payment_id"), "order_id", F.col("status").alias("payment_status"), "failure_reason",
-        "processed_at", "order_status", "order_payment_status")
+    newest = spark.read.parquet(f"{workdir}/pstate").agg(F.max("batch")).first()[0]
+    pstate = spark.read.parquet(f"{workdir}/pstate/batch={newest}")
+    paid = spark.read.parquet(f"{workdir}/paid/batch={newest}")
+    owners = payments.select(F.col("id").alias("payment_id"), "order_id")
+    o = P.apply_order_state(orders, paid).select(F.col("id").alias("order_id"), F.col("status").alias("order_status"),
+                                                 F.col("payment_status").alias("order_payment_status"))
+    return pstate.join(owners, "payment_id").join(o, "order_id", "left").select(
+        "payment_id", "order_id", "payment_status", "failure_reason", "processed_at", "order_status",
+        "order_payment_status")

@@ -41,7 +41,7 @@ def test_payment_stream_equals_batch_settlement(spark, sf_dir, dirs):
     split_into(f"{sf_dir}/gateway_events.parquet", source, "seq", 4, 2, 4)
     L.run_payment_settlement(L.stream_folder(spark, source, "gateway_events"), t.payments, t.purchases, work)
     batch = P.settle_gateway_events(t.gateway_events, t.payments, t.purchases).results
-    assert _rows(L.settlement_view(spark, work)) == _rows(batch)
+    assert _rows(L.settlement_view(spark, work, t.payments, t.purchases)) == _rows(batch)
     applied = spark.read.parquet(f"{work}/transitions")
     assert applied.count() == applied.select("payment_id", "received_at").distinct().count()
 
