@@ -89,3 +89,16 @@ def test_global_rank_is_dense_over_partitions(spark):
     df = spark.range(0, 5000).withColumn("k", (F.col("id") * 7919) % 5000).repartition(7)
     ranks = [r["rank"] for r in global_rank(df, [F.col("k").asc()]).orderBy("k").collect()]
     assert ranks == list(range(1, 5001))
+
+
+@pytest.mark.parametrize("kind,fmt", [("sales", "csv"), ("users", "json"), ("products", "csv")])
+def test_report_exports_read_back_whole(spark, sf_dir, kind, fmt):
+    from shopspark.plans import exports
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + f"/{kind}"
+    writer = exports.export_report_csv if fmt == "csv" else exports.export_report_json
+    back = writer(spark, sf_dir, kind, path)
+    original = exports.report(spark, sf_dir, kind)
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in original.schema]
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, original.collect()))
+    with pytest.raises(ValueError):
+        writer(spark, sf_dir, "invoices", path + "-other")
