@@ -90,3 +90,26 @@ def test_dashboard_and_product_feed_equal_batch(spark, sf_dir, dirs):
         A.product_review_stats(t.products, t.reviews).select("product_id", "total_reviews", "avg_rating"),
         "product_id", "left")
     assert _rows(view) == _rows(daily.select(*view.columns))
+
+
+def test_change_feed_payloads(spark, sf_dir, dirs):
+    import json
+
+    source, work = dirs
+    t = load_shop(spark, sf_dir)
+    split_into(f"{sf_dir}/products.parquet", source, "id", 2, 0, 2)
+    products = L.stream_folder(spark, source, "products")
+    orders_src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    split_into(f"{sf_dir}/purchases.parquet", orders_src, "id", 2, 0, 2)
+    L.run_append(L.change_feed(L.stream_folder(spark, orders_src, "purchases"), products), work)
+    L.run_append(L.change_feed(L.stream_folder(spark, orders_src, "purchases"), products), work)
+    events = spark.read.parquet(f"{work}/sink")
+    assert events.filter("entity = 'product'").count() == t.products.count()
+    assert events.filter("entity = 'order'").count() == t.purchases.count()
+    sample = events.filter("entity = 'order'").orderBy("entity_id").first()
+    order = t.purchases.filter(f"id = {sample.entity_id}").first()
+    from decimal import Decimal
+    body = json.loads(sample.payload, parse_float=Decimal)
+    assert set(body) == set(t.purchases.columns)
+    assert body["total_amount"] == order.total_amount
+    assert body["created_at"].endswith("Z") and body["created_at"][:19] == order.created_at.isoformat()[:19]
