@@ -14,9 +14,11 @@ Two tools:
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,6 +69,16 @@ def running_sum(df: DataFrame, keys: list[str], order: str, value: Column, out:
     return running_sums(df, keys, order, {out: value}, inclusive, bucket)
 
 
+def _ship_by_value(*functions: Callable) -> None:
+    """Let tasks carry the fold code itself.
+
+    Executors need not have this package installed: the modules holding the
+    fold's Python functions are pickled by value into each task.
+    """
+    for fn in (_ship_by_value, *functions):
+        cloudpickle.register_pickle_by_value(sys.modules[fn.__module__])
+
+
 def column_names(schema: str) -> list[str]:
     """Field names of a DDL schema string such as ``'a long, b decimal(10,2)'``."""
     names, depth, field = [], 0, ""
@@ -91,6 +103,7 @@ def ordered_fold(df: DataFrame, keys: list[str], order: list[str], schema: str,
     ``init(first_row)`` gives a key's starting state. Output rows must match
     ``schema``. Keys are independent, so partitions run in parallel.
     """
+    _ship_by_value(step, init)
     parts = df.repartition(*keys).sortWithinPartitions(*keys, *order)
     out_cols = column_names(schema)
 
@@ -117,6 +130,7 @@ def keyed_fold(df: DataFrame, keys: list[str], order: list[str], schema: str,
     ``finish(key, state)`` emits closing rows (such as the key's final state)
     once a key's last row has been folded.
     """
+    _ship_by_value(step, init, finish)
     parts = df.repartition(*keys).sortWithinPartitions(*keys, *order)
     out_cols = column_names(schema)
 
