@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm import exact, mixing, secrets, simhash, toxicity
+from shopspark.llm import exact, mixing, pieces, secrets, simhash, toxicity
 from shopspark.sources.tables import table_path
 
 
@@ -44,3 +44,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     doc_id = F.col("row.doc_id")
     return found.select(doc_id, toxicity.held_out(doc_id).alias("held_out"), "score",
                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piece ids of every document, and whether they decode to exactly its text."""
+    model = pieces.read_model()
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    back = pieces.decode(pieces.encode(docs, model).select("row.*", "ids"), model)
+    same = F.xxhash64("text") == F.coalesce("row.text_hash", F.xxhash64(F.lit("")))
+    return back.select("row.doc_id", F.size("row.ids").alias("n_tokens"), "row.ids", same.alias("round_trip"))
