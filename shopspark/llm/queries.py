@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm import exact, mixing, pieces, secrets, simhash, toxicity
+from shopspark.llm import exact, mixing, neighbours, pieces, secrets, simhash, toxicity, warc
+from shopspark.llm.storage import Scratch
 from shopspark.sources.tables import table_path
 
 
@@ -49,7 +50,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to exactly its text."""
     model = pieces.read_model()
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text",
+                                                    F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
     back = pieces.decode(pieces.encode(docs, model).select("row.*", "ids"), model)
-    same = F.xxhash64("text") == F.coalesce("row.text_hash", F.xxhash64(F.lit("")))
-    return back.select("row.doc_id", F.size("row.ids").alias("n_tokens"), "row.ids", same.alias("round_trip"))
+    return back.select("row.doc_id", F.size("row.ids").alias("n_tokens"), "row.ids",
+                       (F.xxhash64("text") == F.col("row.text_hash")).alias("round_trip"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC files and read back, in the order of sites and captures.
+
+    The table has no capture times; pages count as captured one second apart in the order of their ids.
+    """
+    pages = _table(spark, data_dir, "pages").select(
+        F.col("page_id").alias("id"), "url", F.timestamp_seconds(F.lit(1_735_689_600) + F.col("page_id")).alias("captured_at"),
+        F.col("html").alias("payload"))
+    archive = warc.write_archive(pages, Scratch(spark, "warc").path())
+    found = warc.capture_histories(warc.read_archive(spark, archive))
+    return found.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
+                        "url_key", "captured_at")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    return neighbours.neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
