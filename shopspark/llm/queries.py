@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm import exact, mixing, neighbours, pieces, secrets, simhash, toxicity, warc
+from shopspark.llm import exact, main_text, mixing, neighbours, pieces, secrets, simhash, toxicity, warc
 from shopspark.llm.storage import Scratch
 from shopspark.sources.tables import table_path
 
@@ -74,3 +74,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one."""
     return neighbours.neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = main_text.main_text(pages, main_text.train(pages))
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
