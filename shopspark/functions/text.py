@@ -1,7 +1,7 @@
 """Text expressions: Unicode trimming and case- and accent-insensitive folding.
 
-Everything here compiles to built-in Spark expressions (``lower``,
-``translate``, ``regexp_replace``), so it stays inside whole-stage codegen.
+Everything here compiles to built-in Spark expressions (``translate``,
+``regexp_replace``), so it stays inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -17,25 +17,29 @@ from pyspark.sql import functions as F
 _OUTER_WS = r"^[\p{IsWhite_Space}]+|[\p{IsWhite_Space}]+\z"
 _COMBINING = r"\p{M}+"
 
-# Blocks whose precomposed letters are folded to their base letter.
-_FOLD_BLOCKS = ((0x00C0, 0x024F), (0x0370, 0x03FF), (0x0400, 0x04FF), (0x1E00, 0x1EFF))
+# Letters that case folding turns into two; they fold the same way in columns and in search texts.
+_SHARP_S = "ß"
 
 
 @lru_cache(maxsize=1)
-def _accent_table() -> tuple[str, str]:
-    """Map each precomposed letter to its base letter, by canonical decomposition.
+def _fold_table() -> tuple[str, str]:
+    """Map each letter to its base letter in folded case, by canonical decomposition.
 
-    The table is derived by rule: a code point is mapped when its NFD form is
-    one base character followed only by combining marks.
+    The table is derived by rule over all of Unicode: a code point is mapped
+    when its decomposition, without combining marks and in folded case, is one
+    other character.
     """
     src, dst = [], []
-    for lo, hi in _FOLD_BLOCKS:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
-            if len(base) == 1 and base != ch:
-                src.append(ch)
-                dst.append(base)
+    for cp in range(0x41, 0x20000):
+        if 0xD800 <= cp < 0xE000:
+            continue
+        ch = chr(cp)
+        base = "".join(c for c in unicodedata.normalize("NFD", ch) if unicodedata.category(c)[0] != "M").casefold()
+        if len(base) == 1 and base != ch:
+            src.append(ch)
+            dst.append(base)
+    src.append("ẞ")
+    dst.append(_SHARP_S)
     return "".join(src), "".join(dst)
 
 
@@ -45,18 +49,18 @@ def trim_ws(col: Column | str) -> Column:
 
 
 def fold(col: Column | str) -> Column:
-    """Case- and accent-insensitive key: lower-case, strip accents, drop combining marks.
+    """Case- and accent-insensitive key: letters to their base letter in folded case, combining marks dropped.
 
-    NFC and NFD spellings of the same text fold to the same string.
+    Composed and decomposed spellings of the same letters fold to the same string.
     """
-    src, dst = _accent_table()
-    return F.regexp_replace(F.translate(F.lower(_c(col)), src, dst), _COMBINING, "")
+    src, dst = _fold_table()
+    return F.replace(F.translate(F.regexp_replace(_c(col), _COMBINING, ""), src, dst), F.lit(_SHARP_S), F.lit("ss"))
 
 
 def fold_literal(text: str) -> str:
     """The same folding applied to a Python string, for parameters."""
-    nfd = unicodedata.normalize("NFD", text.lower())
-    return unicodedata.normalize("NFC", "".join(c for c in nfd if not unicodedata.combining(c)))
+    bare = "".join(c for c in text if unicodedata.category(c)[0] != "M")
+    return bare.translate(str.maketrans(*_fold_table())).replace(_SHARP_S, "ss")
 
 
 def contains_folded(col: Column | str, needle: str) -> Column:

@@ -77,7 +77,7 @@ def _like_to_regex(pattern: str) -> str:
     out = []
     for ch in pattern:
         out.append(".*" if ch == "%" else "." if ch == "_" else re.escape(ch))
-    return "^" + "".join(out) + r"\z"
+    return "(?s)^" + "".join(out) + r"\z"
 
 
 def term_predicate(df: DataFrame, field: str, op: str, value: str) -> Column:

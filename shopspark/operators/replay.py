@@ -39,8 +39,6 @@ _NUM = r"^\s*-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 _ALL = "*"
 # Price bounds in cents are clamped into this range so sort keys stay in a long.
 _MAX_CENTS = 10 ** 12
-# Above this many page rows the answers are joined to the requests without a broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _param(pairs: Column, key: str) -> Column:
@@ -50,10 +48,18 @@ def _param(pairs: Column, key: str) -> Column:
 
 
 def _count(text: Column, default: int) -> Column:
-    n = F.when(F.trim(text).rlike(r"^\+?[0-9]{1,9}\z"), F.trim(text).cast("int"))
+    """A positive integer of any length, else the default; numbers beyond 18 digits count as the largest such."""
+    digits = F.trim(text)
+    n = F.least(F.coalesce(digits.try_cast("decimal(38,0)"), F.lit(10 ** 18)), F.lit(10 ** 18)).cast("bigint")
+    n = F.when(digits.rlike(r"^\+?[0-9]+\z"), n)
     return F.when(n > 0, n).otherwise(F.lit(default))
 
 
+def _before_page() -> Column:
+    """How many rows come before the page; exact for any page and limit."""
+    return (F.col("page") - 1).cast("decimal(19,0)") * F.col("limit").cast("decimal(19,0)")
+
+
 def listing_requests(api_requests: DataFrame) -> DataFrame:
     """Listing requests with their decoded specification and ``spec_id``; ``error`` names a bad request."""
     reqs = R.route_requests(api_requests, "GET", "/api/products")
@@ -81,7 +87,8 @@ def listing_requests(api_requests: DataFrame) -> DataFrame:
         F.least(F.greatest(hi, F.lit(-_MAX_CENTS)), F.lit(_MAX_CENTS)).cast("bigint").alias("hi"),
         F.when(F.size(unknown) > 0, F.lit("unsupported_filter")).when(bad_value, F.lit("invalid_value"))
         .alias("error"))
-    key = F.xxhash64("category", "sort", "page", "limit", "lo", "hi", "error")
+    # The specification itself, as text that names each value given, so that no two can share an id.
+    key = F.to_json(F.struct("category", "sort", "page", "limit", "lo", "hi", "error"))
     return spec.withColumn("spec_id", key)
 
 
@@ -123,7 +130,7 @@ def _totals(specs: DataFrame, view: DataFrame) -> DataFrame:
     prods = view.select(F.col("_scope").alias("scope"), "cents").filter(F.col("scope").isNotNull()).unionByName(
         view.select(F.lit(_ALL).alias("scope"), "cents"))
     rows = prods.select("scope", (F.col("cents") * 4 + 1).alias("order"), F.lit(1).alias("w"),
-                        F.lit(None).cast("bigint").alias("spec_id"), F.lit(None).cast("string").alias("side"))
+                        F.lit(None).cast("string").alias("spec_id"), F.lit(None).cast("string").alias("side"))
     bounds = (specs.select("scope", (F.col("lo") * 4).alias("order"), F.lit(0).alias("w"), "spec_id",
                            F.lit("lo").alias("side"))
               .unionByName(specs.select("scope", (F.col("hi") * 4 + 2).alias("order"), F.lit(0).alias("w"),
@@ -139,7 +146,7 @@ def _pages(specs: DataFrame, ranked: DataFrame) -> DataFrame:
     sizes = ranked.groupBy("sort", "scope").agg(F.max("pos").alias("_size"))
     todo = (specs.join(sizes, ["sort", "scope"], "left")
             .withColumn("_size", F.coalesce("_size", F.lit(0)))
-            .withColumn("_want", (F.col("page") * F.col("limit")).cast("bigint"))
+            .withColumn("_want", F.least(_before_page() + F.col("limit"), F.col("total_items")).cast("bigint"))
             .withColumn("_m", F.greatest(F.col("_want") * 2, F.lit(64))))
     done = []
     while True:
@@ -163,7 +170,7 @@ def _pages(specs: DataFrame, ranked: DataFrame) -> DataFrame:
     hits = (probe.join(ranked, ["sort", "scope", "pos"])
             .filter((F.col("cents") >= F.col("lo")) & (F.col("cents") <= F.col("hi"))))
     numbered = rank_within(hits, ["spec_id"], [F.col("pos").asc()], "rank")
-    first = (F.col("page") - 1) * F.col("limit")
+    first = _before_page()
     return numbered.filter((F.col("rank") > first) & (F.col("rank") <= first + F.col("limit"))).select(
         "spec_id", "rank", "id", "name", "price", "category_id", "category_name")
 
@@ -187,17 +194,17 @@ def listing_request_replay(api_requests: DataFrame, products: DataFrame, categor
         .cast("string")))
     good = specs.filter(F.col("error").isNull())
     totals = _totals(good, view)
-    pages = _pages(good, ranked) if ranked is not None else None
+    # Pages beyond the last match are empty; only the others look products up.
+    filled = good.join(totals, "spec_id").filter(_before_page() < F.col("total_items"))
+    pages = _pages(filled, ranked) if ranked is not None else None
     answers = good.join(totals, "spec_id", "left").select(
         "spec_id", F.coalesce("total_items", F.lit(0)).alias("total_items"),
         F.ceil(F.coalesce("total_items", F.lit(0)) / F.col("limit")).cast("bigint").alias("total_pages"))
     if pages is not None:
         answers = answers.join(pages, "spec_id", "left")
     answers = checkpoint_shared(answers)
-    if answers.count() <= MAX_BROADCAST_ROWS:
-        answers = F.broadcast(answers)
     spec_errors = specs.filter(F.col("error").isNotNull()).select("spec_id", F.col("error").alias("_serr"))
-    out = (reqs.join(F.broadcast(spec_errors), "spec_id", "left")
+    out = (reqs.join(spec_errors, "spec_id", "left")
            .join(answers, "spec_id", "left"))
     return out.select("seq", "category", "sort", "page", "limit",
                       F.coalesce("error", "_serr").alias("error"), "rank", "id", "name", "price", "category_id",

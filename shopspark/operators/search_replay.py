@@ -7,8 +7,7 @@ Distinct specifications are answered once and joined back to the requests.
 Text matching never pairs a search text with every product. The folded
 search texts are cut into n-grams (n = 3, or the whole text when shorter),
 active products' folded name, description and brand into n-grams of the same
-sizes, and the two meet in an equi-join on the gram (the grams of the search
-texts are broadcast after counting them). A product is a candidate for a text
+sizes, and the two meet in an equi-join on the gram. A product is a candidate for a text
 when one of its fields holds all of the text's grams, and a containment test
 confirms it. An empty text matches every active product; those specifications
 meet products through an equi-join on the category ids they allow, so the work
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 from shopspark.functions.text import fold, trim_ws
 from shopspark.operators.analytics import realized_lines, review_stats_by_product, units_by_product
 from shopspark.operators.ordering import rank_within
+from shopspark.operators.replay import _before_page, _count
 from shopspark.operators.search import _MIN_TOKEN, _TOKEN
 from shopspark.session import checkpoint_shared
 from shopspark.sources import requests as R
@@ -36,25 +36,15 @@ from shopspark.sources import requests as R
 _NUM = r"^\s*-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 _GRAM = 3
 _NO_CATEGORY = -(2 ** 62)
-# Above this many rows a helper table is joined without a broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
 BRAND_FACET_SIZE = 20
 
 
-def _maybe_broadcast(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
-
-
 def search_requests(api_requests: DataFrame) -> DataFrame:
     """Search requests with decoded parameters, ``match_id`` (what matches) and ``spec_id`` (the answer)."""
     reqs = R.route_requests(api_requests, "GET", "/api/search")
     p = {name: R.query_param(name) for name in ("q", "category", "minPrice", "maxPrice", "brand", "inStock",
                                                "minRating", "sortBy", "page", "limit")}
 
-    def count(text, default):
-        n = F.when(F.trim(text).rlike(r"^\+?[0-9]{1,9}\z"), F.trim(text).cast("int"))
-        return F.when(n > 0, n).otherwise(F.lit(default))
-
     def number(text):
         return F.when(text.rlike(_NUM), F.trim(text).cast("decimal(38,10)"))
 
@@ -66,10 +56,12 @@ def search_requests(api_requests: DataFrame) -> DataFrame:
         (F.lower(F.coalesce(p["inStock"], F.lit(""))) == "true").alias("f_in_stock"),
         number(p["minRating"]).cast("double").alias("min_rating"),
         F.coalesce(p["sortBy"], F.lit("relevance")).alias("sort_by"),
-        count(p["page"], 1).alias("page"), count(p["limit"], 20).alias("limit"))
+        _count(p["page"], 1).alias("page"), _count(p["limit"], 20).alias("limit"))
     spec = spec.withColumn("fq", fold("q"))
-    spec = spec.withColumn("match_id", F.xxhash64("fq", "f_category", "f_min", "f_max", "f_brand", "f_in_stock"))
-    return spec.withColumn("spec_id", F.xxhash64("match_id", "q", "min_rating", "sort_by", "page", "limit"))
+    # Ids are the values themselves, as text that names each one given, so that no two specifications can share one.
+    spec = spec.withColumn("match_id", F.to_json(F.struct("fq", "f_category", "f_min", "f_max", "f_brand",
+                                                                 "f_in_stock")))
+    return spec.withColumn("spec_id", F.to_json(F.struct("match_id", "q", "min_rating", "sort_by", "page", "limit")))
 
 
 def _grams(text: Column, n: Column) -> Column:
@@ -85,7 +77,7 @@ def text_matches(texts: DataFrame, products: DataFrame) -> DataFrame:
         "n", F.least(F.length("fq"), F.lit(_GRAM)))
     q_grams = q.select("fq", "n", F.explode(_grams(F.col("fq"), F.col("n"))).alias("gram"))
     need = q_grams.groupBy("fq").agg(F.count(F.lit(1)).alias("_need"))
-    wanted = _maybe_broadcast(q_grams.select("n", "gram").distinct())
+    wanted = q_grams.select("n", "gram").distinct()
     sizes = sorted(r[0] for r in q.select("n").distinct().collect())
     active = products.filter(F.col("is_active"))
     docs = None
@@ -117,7 +109,7 @@ def relevance_scores(texts: DataFrame, products: DataFrame) -> DataFrame:
     doc_tokens = products.select("id", "is_active", F.explode(F.filter(
         F.regexp_extract_all(F.lower(doc_text), F.lit(f"({_TOKEN})"), 1),
         lambda t: F.length(t) >= _MIN_TOKEN)).alias("token"))
-    tf = (doc_tokens.join(_maybe_broadcast(q_tokens.select("token").distinct()), "token", "left_semi")
+    tf = (doc_tokens.join(q_tokens.select("token").distinct(), "token", "left_semi")
           .groupBy("id", "is_active", "token").agg(F.count(F.lit(1)).alias("tf")))
     n_docs = products.agg(F.count(F.lit(1)).alias("_n"))
     dfreq = tf.groupBy("token").agg(F.count(F.lit(1)).alias("_df")).crossJoin(F.broadcast(n_docs))
@@ -133,7 +125,7 @@ def _allowed_categories(keys: DataFrame, categories: DataFrame, product_keys: Da
     with no category row).
     """
     cats = F.broadcast(categories.select(F.col("id").alias("cid"), fold("name").alias("_fname")))
-    every = _maybe_broadcast(product_keys.select(F.col("cat_key").alias("cid")).distinct())
+    every = product_keys.select(F.col("cat_key").alias("cid")).distinct()
     k = keys.select("match_id", "f_category").withColumn(
         "_int", F.when(F.trim("f_category").rlike(r"^-?[0-9]+\z"), F.trim("f_category").cast("bigint")))
     named = (k.filter(F.col("f_category").isNotNull() & F.col("_int").isNull())
@@ -224,7 +216,7 @@ def search_request_replay(api_requests: DataFrame, products: DataFrame, categori
     ranked = rank_within(rows.withColumn("_v", value).withColumn("_null", F.col("_v").isNull()), ["spec_id"],
                          [F.col("_null").asc(), F.col("_v").asc(), F.col("id").asc()], "rank")
     totals = rows.groupBy("spec_id").agg(F.count(F.lit(1)).alias("total_items"))
-    first = (F.col("page") - 1) * F.col("limit")
+    first = _before_page()
     page = (ranked.filter((F.col("rank") > first) & (F.col("rank") <= first + F.col("limit")))
             .groupBy("spec_id").agg(F.sort_array(F.collect_list(F.struct(
                 "rank", F.col("id").alias("product_id"), "name", "price", "category_name", "avg_rating",
@@ -234,7 +226,7 @@ def search_request_replay(api_requests: DataFrame, products: DataFrame, categori
         specs.select("spec_id", "match_id").join(totals, "spec_id", "left").join(page, "spec_id", "left")
         .join(facets, "match_id", "left").drop("match_id"))
     zero = F.lit(0).cast("decimal(10,2)")
-    out = reqs.join(_maybe_broadcast(answers), "spec_id", "left")
+    out = reqs.join(answers, "spec_id", "left")
     return out.select(
         "seq", "q", "sort_by", "page", "limit", F.coalesce("total_items", F.lit(0)).alias("total_items"),
         F.coalesce("products", F.array()).alias("products"),

@@ -75,13 +75,16 @@ def refresh_carts(carts: DataFrame, cart_lines: DataFrame, only: DataFrame | Non
     """The carts table with recomputed ``total_amount`` and ``item_count``.
 
     With ``only`` (a frame of cart ids), only those carts are recomputed; the
-    others keep their stored values.
+    others keep their stored values. Where ``only`` has ``ts``, the time of
+    the change, it also becomes the cart's ``updated_at`` if it is later.
     """
     totals = line_totals(cart_lines)
     if only is not None:
-        totals = totals.join(only.select(F.col("cart_id")).distinct(), "cart_id", "right")
+        at = F.max("ts") if "ts" in only.columns else F.lit(None).cast("timestamp")
+        totals = totals.join(only.groupBy("cart_id").agg(at.alias("_changed_at")), "cart_id", "right")
         changed = F.col("cart_id").isNotNull()
     else:
+        totals = totals.withColumn("_changed_at", F.lit(None).cast("timestamp"))
         changed = F.lit(True)
     joined = carts.join(totals, carts["id"] == totals["cart_id"], "left")
     new_total = F.coalesce(F.col("_total"), F.lit(0)).cast("decimal(10,2)")
@@ -92,6 +95,8 @@ def refresh_carts(carts: DataFrame, cart_lines: DataFrame, only: DataFrame | Non
             cols.append(F.when(changed, new_total).otherwise(F.col("total_amount")).alias(name))
         elif name == "item_count":
             cols.append(F.when(changed, new_count).otherwise(F.col("item_count")).alias(name))
+        elif name == "updated_at":
+            cols.append(F.greatest(carts[name], F.col("_changed_at")).alias(name))
         else:
             cols.append(carts[name])
     return joined.select(*cols)

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopspark.operators import analytics as A
+from shopspark.operators import orders as Or
 from shopspark.operators import outbox as O
 from shopspark.operators import quality as Q
 from shopspark.operators import traffic as Tr
 from shopspark.operators import views as V
+from shopspark.operators.commands import materialize
 from shopspark.session import new_run_dir
 from shopspark.sources.sinks import publish_snapshot, read_snapshot
 from shopspark.sources.tables import load_shop, read_table
@@ -48,9 +50,16 @@ def audit_contact_fields(spark: SparkSession, data_dir: str, strict: bool = Fals
     return Q.audit_contact_fields(load_shop(spark, data_dir).api_requests, strict)
 
 
+def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rules that each order request breaks; requests with errors are also written to a quarantine table."""
+    found = materialize(Or.order_errors(load_shop(spark, data_dir).api_requests))
+    return publish(spark, "validate_orders", {"results": found, "quarantine": found.filter("size(errors) > 0")},
+                   "results")
+
+
 def audit_card_fields(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    entries = Q.card_entries(load_shop(spark, data_dir).payments)
-    return Q.audit_card_fields(entries, as_of).select("payment_id", "number_ok", "month_ok", "year_ok", "cvv_ok")
+    entries = load_shop(spark, data_dir).card_entries
+    return Q.audit_card_fields(entries, as_of).select("id", "number_ok", "month_ok", "year_ok", "cvv_ok")
 
 
 def sanitize_table(spark: SparkSession, data_dir: str) -> DataFrame:

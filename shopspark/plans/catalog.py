@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopspark.operators import listing as Li
 from shopspark.operators import search as Se
+from shopspark.operators.commands import CommandResult, materialize
+from shopspark.plans.changes import run_and_publish
 from shopspark.sources.tables import load_shop, scan_table as _scan
 
 DEFAULT_FILTER_SPEC = {"price[gte]": "100", "price[lte]": "500", "brand": "norvik", "page": "2"}
@@ -98,16 +100,26 @@ def search_suggestions(spark: SparkSession, data_dir: str, q: str = "no") -> Dat
     return Se.search_suggestions(t.products, t.categories, q)
 
 
-def track_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Se.track_searches(Se.search_terms(load_shop(spark, data_dir).api_requests))
 
 
+def track_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the search history of the request log as a snapshot and return it."""
+    return run_and_publish(spark, "track_searches", CommandResult(_history(spark, data_dir)))
+
+
 def prune_search_history(spark: SparkSession, data_dir: str, keep: int = 100) -> DataFrame:
-    return Se.prune_search_history(track_searches(spark, data_dir), keep)
+    """Write the pruned history and the evicted terms beside the ranking of all terms, which is returned."""
+    history = materialize(_history(spark, data_dir))
+    ranked = materialize(Se.prune_search_history(history, keep))
+    kept = history.join(ranked.filter("kept").select("query"), "query", "left_semi")
+    return run_and_publish(spark, "prune_search_history", CommandResult(
+        ranked, {"search_history": kept}, reports={"evicted": ranked.filter("NOT kept").drop("kept")}))
 
 
 def popular_searches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return Se.popular_searches(track_searches(spark, data_dir), k)
+    return Se.popular_searches(_history(spark, data_dir), k)
 
 
 def listing_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "wishlists": _schema(("id", L), ("user_id", L), ("product_id", L), ("added_at", TS), *_AUDIT),
     "api_requests": _schema(("seq", L), ("ts", TS), ("client_id", S), ("user_id", L), ("method", S), ("path", S),
                             ("status_code", I), ("user_agent", S), ("body", S)),
+    "card_entries": _schema(("id", L), ("user_id", L), ("card_number", S), ("expiry_month", S), ("expiry_year", S),
+                            ("cvv", S), ("created_at", TS)),
     "gateway_events": _schema(("seq", L), ("received_at", TS), ("event_id", S), ("payload", S)),
 }
 

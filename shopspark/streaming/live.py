@@ -21,7 +21,7 @@ from shopspark.functions.times import to_utc, ts_lit, utc_date
 from shopspark.operators import analytics as A
 from shopspark.operators import payments as P
 from shopspark.operators import search as Se
-from shopspark.sources.tables import SCHEMAS
+from shopspark.sources.tables import SCHEMAS, table_path
 
 DASHBOARD_REFRESH = "30 seconds"
 PRODUCT_REFRESH = "10 seconds"
@@ -29,7 +29,11 @@ ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream the file ``<data_dir>/<name>.parquet`` with the table's declared schema."""
+    """Stream the table ``<data_dir>/<name>.parquet``, one file or a folder of files, with its declared schema."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return stream_folder(spark, table_path(data_dir, name), name, max_files)
     return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
             .option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
 
@@ -261,7 +265,8 @@ def run_payment_settlement(events: DataFrame, payments: DataFrame, orders: DataF
         fresh = spark.read.parquet(f"{workdir}/events/batch={batch_id}")
         result = P.settle_gateway_events(fresh, P.apply_payment_state(payments, pstate),
                                          P.apply_order_state(orders, paid))
-        fresh.select("event_id").distinct().write.mode("overwrite").parquet(f"{workdir}/seen/batch={batch_id}")
+        # An event counts as seen once a whole delivery of it was read.
+        P.gateway_events(fresh).filter("parsed").select("event_id").distinct().write.mode("overwrite").parquet(f"{workdir}/seen/batch={batch_id}")
         changed = result.results.select("payment_id", "payment_status", "failure_reason", "processed_at")
         (pstate.join(changed.select("payment_id"), "payment_id", "left_anti").unionByName(changed)
          .write.mode("overwrite").parquet(f"{workdir}/pstate/batch={batch_id}"))
