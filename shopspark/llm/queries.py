@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm import exact, main_text, mixing, neighbours, pieces, secrets, simhash, toxicity, warc
+from shopspark.llm import exact, main_text, mixing, neighbours, pieces, repeats, secrets, simhash, toxicity, warc
 from shopspark.llm.storage import Scratch
 from shopspark.sources.tables import table_path
 
@@ -81,3 +81,8 @@ def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
     found = main_text.main_text(pages, main_text.train(pages))
     return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats documents with smaller ids, and a digest of the rest."""
+    return repeats.without_repeats(_table(spark, data_dir, "documents")).drop("kept")
