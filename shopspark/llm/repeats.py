@@ -14,8 +14,8 @@ from shopspark.llm.storage import Scratch
 from shopspark.llm.suffixes import permuted_common_prefixes, suffix_array
 
 WINDOW = 50
-#: Length of the anchors that bring equal windows together; a power of two.
-ANCHOR = 16
+#: Length of the anchors that bring equal windows together. Shorter ones are fewer, but more of them are shared by chance.
+ANCHOR = 24
 #: Documents that exchange anchors as one part, and bytes that one shard holds.
 PART_DOCS = 512
 ANCHOR_SHARD, TEXT_SHARD = 32 << 20, 1 << 20
@@ -33,12 +33,13 @@ def anchors(text: bytes, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(1, np.int64)
     hashes = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)[np.frombuffer(text, np.uint8)]
     width = 1
-    while width < ANCHOR:
-        hashes = hashes[:-width] * np.uint64(0x9E3779B97F4A7C15) + hashes[width:]
+    while width < ANCHOR:  # hashes of ``width`` bytes each, joined with those that start ``step`` further on
+        step = min(width, ANCHOR - width)
+        hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:]
         hashes ^= hashes >> np.uint64(32)
         hashes *= np.uint64(0xD6E8FEB86659FD93)
         hashes ^= hashes >> np.uint64(29)
-        width *= 2
+        width += step
     views = np.lib.stride_tricks.sliding_window_view(hashes, window - ANCHOR + 1)
     at = np.concatenate([views[k:k + 65536].argmin(1) for k in range(0, len(views), 65536)]) + np.arange(len(views))
     first = np.concatenate(([0], np.nonzero(np.diff(at))[0] + 1))
@@ -83,11 +84,12 @@ def _shared_anchors(texts: DataFrame, shards: int, window: int) -> DataFrame:
 def _pieces(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
     """The stretches of text around shared anchors: anchor, piece, and where it stands (row_no, rank, start)."""
     def cut(docs: pa.Table, lists: pa.Table) -> pa.Table:
-        wanted = np.unique(np.frombuffer(b"".join(lists["hashes"].to_pylist()), np.int64))
+        # Sorted, and never empty, so that a binary search always lands on an entry.
+        wanted = np.unique(np.append(np.frombuffer(b"".join(lists["hashes"].to_pylist()), np.int64), LAST))
         out = {"anchor": [], "piece": [], "row_no": [], "rank": [], "start": []}
         for row_no, rank, text in zip(*(docs[c].to_pylist() for c in ("row_no", "rank", "text"))):
             hashes, first = anchors(text, window)
-            for k in np.nonzero(np.isin(hashes, wanted))[0].tolist():
+            for k in np.nonzero(wanted[np.searchsorted(wanted, hashes)] == hashes)[0].tolist():
                 out["anchor"].append(int(hashes[k]))
                 out["piece"].append(text[first[k]:first[k + 1] + window - 1])
                 out["row_no"].append(row_no)

@@ -16,6 +16,8 @@ SAMPLE = 10_000
 #: Words that the model may weigh, and the fewest toxic documents of the sample that must hold one.
 WORDS = 256
 LEAST_SHARE = 0.02
+#: How many standard errors a word's share must be higher in toxic documents; less is chance, and would only add noise.
+LEAST_GAP = 4
 STEPS = 400
 
 
@@ -64,7 +66,7 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     Takes up to ``sample`` documents labelled 1 and as many of any label, in
     the order of a hash of their ids. The share of label 1 among labelled rows
     is the class prior. Words are counted by Spark; the driver receives the
-    ``WORDS`` that tell toxic documents apart best, and which sampled document
+    ``WORDS`` that mark toxic documents most clearly, and which sampled document
     holds which of them. Without toxic examples every score is 0.
     """
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).alias("toxic")).where(~held_out(F.col("id")))
@@ -87,8 +89,10 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
               .agg(F.sum("part").alias("p"), F.sum(1 - F.col("part")).alias("u"))
               .where(F.col("p") >= max(2, LEAST_SHARE * n_toxic)))
     gap = F.col("p") / max(n_toxic, 1) - F.col("u") / max(n_unlabelled, 1)
-    spread = F.sqrt((F.col("p") + F.col("u")) / (n_toxic + n_unlabelled))
-    best = [r.word for r in counts.orderBy((gap / spread).desc(), "word").limit(WORDS).collect()]
+    share = (F.col("p") + F.col("u")) / max(n_toxic + n_unlabelled, 1)
+    error = F.greatest(F.sqrt(share * (1 - share) * (1 / max(n_toxic, 1) + 1 / max(n_unlabelled, 1))), F.lit(1e-9))
+    counts = counts.withColumn("gap", gap / error).where(F.col("gap") >= LEAST_GAP)
+    best = [r.word for r in counts.orderBy(F.desc("gap"), "word").limit(WORDS).collect()]
     if not best or not n_unlabelled:
         rows.unpersist()
         return {}, -30.0
