@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,40 +17,70 @@ from shopspark.llm.suffixes import permuted_common_prefixes, suffix_array
 WINDOW = 50
 #: Length of the anchors that bring equal windows together. Shorter ones are fewer, but more of them are shared by chance.
 ANCHOR = 24
-#: Documents that exchange anchors as one part, and bytes that one shard holds.
+#: Documents that exchange keys as one part, and bytes that one shard holds.
 PART_DOCS = 512
-ANCHOR_SHARD, TEXT_SHARD = 32 << 20, 1 << 20
+KEY_SHARD, TEXT_SHARD = 32 << 20, 1 << 17
 LAST = 2**63 - 1
+BYTE_HASHES = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)
 
 
-def anchors(text: bytes, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Each stretch of windows with a common anchor: the anchor's hash and the stretch's first window, then the end.
+def anchors(text: bytes, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each stretch of windows with a common anchor: the anchor's hash, two keys, first windows and the end, middles.
 
     A window's anchor is the one of its ``ANCHOR``-byte strings with the
     smallest hash, the first of equals. It depends on nothing but the window,
-    so equal windows in any documents have equal anchors.
+    so equal windows in any documents have equal anchors. At least half of a
+    window's other bytes stand on one side of its anchor. The keys are hashes
+    of the anchor with that many bytes before and after it: stretches with an
+    equal window have the first in common if the window starts before the
+    stretch's middle, the second if later, and both if right there.
     """
     if len(text) < window:
-        return np.zeros(0, np.int64), np.zeros(1, np.int64)
-    hashes = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)[np.frombuffer(text, np.uint8)]
+        return np.zeros(0, np.int64), np.zeros((2, 0), np.uint64), np.zeros(1, np.int64), np.zeros(0, np.int64)
+
+    def joined(hashes: np.ndarray, step: int) -> np.ndarray:
+        """Hashes of longer strings, each from those that start at its place and ``step`` further on."""
+        return hashes[:-step] * np.uint64(pow(0x9E3779B97F4A7C15, step, 2**64)) + hashes[step:]
+
+    def stirred(hashes: np.ndarray) -> np.ndarray:
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return hashes ^ (hashes >> np.uint64(29))
+
+    hashes = BYTE_HASHES[np.frombuffer(text, np.uint8)]
     width = 1
-    while width < ANCHOR:  # hashes of ``width`` bytes each, joined with those that start ``step`` further on
+    while width < ANCHOR:
         step = min(width, ANCHOR - width)
-        hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:]
-        hashes ^= hashes >> np.uint64(32)
-        hashes *= np.uint64(0xD6E8FEB86659FD93)
-        hashes ^= hashes >> np.uint64(29)
+        hashes = joined(hashes, step)
         width += step
-    views = np.lib.stride_tricks.sliding_window_view(hashes, window - ANCHOR + 1)
-    at = np.concatenate([views[k:k + 65536].argmin(1) for k in range(0, len(views), 65536)]) + np.arange(len(views))
+    hashes = stirred(hashes)
+    low, at, width = hashes, np.arange(len(hashes)), 1
+    while width < window - ANCHOR + 1:  # the smallest of ``width`` hashes from each place on, and where it is
+        step = min(width, window - ANCHOR + 1 - width)
+        later = low[step:] < low[:-step]
+        low, at = (np.where(later, x[step:], x[:-step]) for x in (low, at))
+        width += step
+    windows = len(at)
     first = np.concatenate(([0], np.nonzero(np.diff(at))[0] + 1))
-    return hashes[at[first]].view(np.int64), np.append(first, len(views))
+    at = at[first]
+    side = (window - ANCHOR) // 2
+    longer = joined(hashes, side)
+    # Near an end of the text no window reaches that far to this side, so any key will do.
+    keys = stirred(longer[np.stack([np.maximum(at - side, 0), np.minimum(at, len(longer) - 1)])])
+    return hashes[at].view(np.int64), keys, np.append(first, windows), at - side
+
+
+def _place(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Where keys meet: the shard in the upper half, and 32 bits that tell keys of one shard apart.
+
+    Keys that agree by chance only bring more text to compare.
+    """
+    return (keys % np.uint64(shards) << np.uint64(32)) | (keys >> np.uint64(32))
 
 
-def _shared_anchors(texts: DataFrame, shards: int, window: int) -> DataFrame:
-    """``part`` and ``hashes`` (packed longs): anchors of each part's documents that other documents have too.
+def _shared_keys(texts: DataFrame, shards: int, window: int) -> DataFrame:
+    """``part``, ``shard`` and ``keys`` (packed 32-bit numbers): keys of each part that several documents have.
 
-    Parts send every distinct hash once to the shard that owns it, with a mark
+    Parts send every distinct key once to the shard that owns it, with a mark
     if several of their documents have it, so a passage that is everywhere
     weighs no more than one entry per part.
     """
@@ -57,48 +88,69 @@ def _shared_anchors(texts: DataFrame, shards: int, window: int) -> DataFrame:
         for batch in batches:
             parts = batch.column(0).to_numpy()
             for part in np.unique(parts):
-                own = [np.unique(anchors(batch.column(1)[int(k)].as_py(), window)[0]) for k in np.nonzero(parts == part)[0]]
-                hashes, times = np.unique(np.concatenate(own), return_counts=True)
-                shard = hashes.view(np.uint64) % np.uint64(shards)
-                order = np.argsort(shard, kind="stable")
-                cuts = np.nonzero(np.diff(shard[order]))[0] + 1
-                groups = [g for g in np.split(order, cuts) if len(g)]
+                own = [np.unique(_place(anchors(batch.column(1)[int(k)].as_py(), window)[1], shards))
+                       for k in np.nonzero(parts == part)[0]]
+                places, times = np.unique(np.concatenate(own), return_counts=True)
+                if not len(places):
+                    continue
+                shard, keys = places >> np.uint64(32), places.astype(np.uint32)
+                cuts = [0, *(np.nonzero(np.diff(shard))[0] + 1), len(places)]
+                runs = list(zip(cuts, cuts[1:]))
                 yield pa.RecordBatch.from_pydict({
-                    "shard": [int(shard[g[0]]) for g in groups], "part": [int(part)] * len(groups),
-                    "hashes": [hashes[g].tobytes() for g in groups],
-                    "several": [np.packbits(times[g] > 1).tobytes() for g in groups]}, schema=sent)
+                    "shard": [int(shard[a]) for a, _ in runs], "part": [int(part)] * len(runs),
+                    "keys": [keys[a:b].tobytes() for a, b in runs],
+                    "several": [np.packbits(times[a:b] > 1).tobytes() for a, b in runs]}, schema=sent)
 
     def meet(table: pa.Table) -> pa.Table:
-        lists = [np.frombuffer(h, np.int64) for h in table["hashes"].to_pylist()]
-        marks = [np.unpackbits(np.frombuffer(m, np.uint8), count=len(h)) for m, h in zip(table["several"].to_pylist(), lists)]
+        lists = [np.frombuffer(k, np.uint32) for k in table["keys"].to_pylist()]
+        marks = [np.unpackbits(np.frombuffer(m, np.uint8), count=len(k)) for m, k in zip(table["several"].to_pylist(), lists)]
         values, place = np.unique(np.concatenate(lists), return_inverse=True)
         shared = np.bincount(place, np.concatenate(marks) + 1.0) > 1
-        return pa.table({"part": table["part"], "hashes": [h[shared[np.searchsorted(values, h)]].tobytes() for h in lists]},
-                        schema=pa.schema([("part", pa.int64()), ("hashes", pa.binary())]))
+        cuts = np.cumsum([len(k) for k in lists])[:-1]
+        return pa.table({"part": table["part"], "shard": table["shard"],
+                         "keys": [k[s].tobytes() for k, s in zip(lists, np.split(shared[place], cuts))]},
+                        schema=pa.schema([("part", pa.int64()), ("shard", pa.int64()), ("keys", pa.binary())]))
+
+    sent = pa.schema([("shard", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("several", pa.binary())])
+    return (texts.select("part", "text").mapInArrow(send, "shard long, part long, keys binary, several binary")
+            .groupBy("shard").applyInArrow(meet, "part long, shard long, keys binary"))
+
+
+def _packed(texts: DataFrame) -> DataFrame:
+    """``texts`` with each text compressed, as it goes through a shuffle."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            small = pa.array([zlib.compress(t.as_py(), 1) for t in batch.column("text")], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", small)
 
-    sent = pa.schema([("shard", pa.int64()), ("part", pa.int64()), ("hashes", pa.binary()), ("several", pa.binary())])
-    return (texts.select("part", "text").mapInArrow(send, "shard long, part long, hashes binary, several binary")
-            .groupBy("shard").applyInArrow(meet, "part long, hashes binary"))
+    return texts.mapInArrow(pack, texts.schema)
 
 
-def _pieces(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
-    """The stretches of text around shared anchors: anchor, piece, and where it stands (row_no, rank, start)."""
+def _pieces(texts: DataFrame, shared: DataFrame, shards: int, window: int) -> DataFrame:
+    """The stretches of text with shared keys: anchor, piece, and where it stands (row_no, rank, start)."""
     def cut(docs: pa.Table, lists: pa.Table) -> pa.Table:
+        wanted = [np.frombuffer(k, np.uint32).astype(np.uint64) | np.uint64(shard << 32)
+                  for shard, k in zip(lists["shard"].to_pylist(), lists["keys"].to_pylist())]
         # Sorted, and never empty, so that a binary search always lands on an entry.
-        wanted = np.unique(np.append(np.frombuffer(b"".join(lists["hashes"].to_pylist()), np.int64), LAST))
+        wanted = np.unique(np.concatenate([*wanted, np.array([2**64 - 1], np.uint64)]))
         out = {"anchor": [], "piece": [], "row_no": [], "rank": [], "start": []}
         for row_no, rank, text in zip(*(docs[c].to_pylist() for c in ("row_no", "rank", "text"))):
-            hashes, first = anchors(text, window)
-            for k in np.nonzero(wanted[np.searchsorted(wanted, hashes)] == hashes)[0].tolist():
+            text = zlib.decompress(text)
+            hashes, keys, first, middle = anchors(text, window)
+            places = _place(keys, shards)
+            before, after = wanted[np.searchsorted(wanted, places)] == places
+            begin = np.where(before, first[:-1], np.maximum(first[:-1], middle))
+            end = np.where(after, first[1:], np.minimum(first[1:], middle))
+            for k in np.nonzero((before | after) & (begin < end))[0].tolist():
                 out["anchor"].append(int(hashes[k]))
-                out["piece"].append(text[first[k]:first[k + 1] + window - 1])
+                out["piece"].append(text[begin[k]:end[k] + window - 1])
                 out["row_no"].append(row_no)
                 out["rank"].append(rank)
-                out["start"].append(int(first[k]))
+                out["start"].append(int(begin[k]))
         return pa.table(out, schema=pa.schema([("anchor", pa.int64()), ("piece", pa.binary()), ("row_no", pa.int64()),
                                                ("rank", pa.int64()), ("start", pa.int64())]))
 
-    return (texts.groupBy("part").cogroup(shared.groupBy("part"))
+    return (_packed(texts).groupBy("part").cogroup(shared.groupBy("part"))
             .applyInArrow(cut, "anchor long, piece binary, row_no long, rank long, start long"))
 
 
@@ -159,8 +211,9 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = texts.withColumn("part", F.floor(F.col("row_no") / PART_DOCS)).withColumn(
         "rank", F.coalesce("doc_id", F.lit(LAST)))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shared = scratch.keep(_shared_anchors(texts, total * 8 // ANCHOR // ANCHOR_SHARD + 32, window))
-    pieces = scratch.keep(_pieces(texts, shared, window).withColumn("key", F.xxhash64("piece")))
+    shards = total * 8 // ANCHOR // KEY_SHARD + 32
+    shared = scratch.keep(_shared_keys(texts, shards, window))
+    pieces = scratch.keep(_pieces(texts, shared, shards, window).withColumn("key", F.xxhash64("piece")))
     distinct = scratch.keep(pieces.groupBy("anchor", "key", "piece").agg(F.min("rank").alias("rank")))
     size = distinct.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
     judged = scratch.keep(_judged(distinct, size // TEXT_SHARD + 1, window))
@@ -174,7 +227,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         for batch in batches:
             out = {name: [] for name in ("n_bytes", "n_removed", "n_spans", "kept", "kept_sha256")}
             for body, found in zip(batch.column(1), batch.column(2)):
-                body = np.frombuffer(body.as_py(), np.uint8)
+                body = np.frombuffer(zlib.decompress(body.as_py()), np.uint8)
                 change = np.zeros(len(body) + 1, np.int64)
                 if found.is_valid:
                     np.add.at(change, found.values.field(0).to_numpy(), 1)
@@ -187,5 +240,5 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(v, t) for v, t in zip(
                 out.values(), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())))], ["doc_id", *out])
 
-    return (texts.select("doc_id", "row_no", "text").join(spans, "row_no", "left").select("doc_id", "text", "spans")
+    return (_packed(texts.select("doc_id", "row_no", "text")).join(spans, "row_no", "left").select("doc_id", "text", "spans")
             .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"))

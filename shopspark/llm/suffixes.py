@@ -12,72 +12,58 @@ def suffix_array(text: Sequence[int], letters: int) -> list[int]:
 
     A suffix is small if it sorts before its right neighbour, else large. The
     small ones whose left neighbour is large are sorted by the stretch up to
-    the next of their kind: by induction, then by recursion on a text of their
-    ranks where stretches repeat. They induce the order of all others in two
-    linear passes.
+    the next of their kind and, where stretches repeat, by recursion on the
+    text of their ranks. They induce the order of all others in two linear
+    passes.
     """
     n = len(text)
-    small = bytearray(n)
-    small[-1] = 1
-    for i in range(n - 2, -1, -1):
-        small[i] = text[i] < text[i + 1] or (text[i] == text[i + 1] and small[i + 1])
-    leftmost = [i for i in range(1, n) if small[i] and not small[i - 1]]
-    ends = np.bincount(np.asarray(text), minlength=letters).cumsum().tolist()
-
-    def induce(order: list[int]) -> list[int]:
-        found = [0] * n
-        tail = ends[:]
-        for i in reversed(order):
-            tail[text[i]] -= 1
-            found[tail[text[i]]] = i
-        head = [0, *ends[:-1]]
-        for at in range(n):
-            i = found[at] - 1
-            if i >= 0 and not small[i]:
-                found[head[text[i]]] = i
-                head[text[i]] += 1
-        tail = ends[:]
-        tail[0] = 1
-        for at in range(n - 1, -1, -1):
-            i = found[at] - 1
-            if i >= 0 and small[i]:
-                tail[text[i]] -= 1
-                found[tail[text[i]]] = i
-        return found
-
     if n == 1:
         return [0]
-    stretch_end = dict(zip(leftmost, [*leftmost[1:], n - 1]))
-    names, name, before = {}, -1, None
-    for i in induce(leftmost):
-        if i in stretch_end:
-            stretch = text[i:stretch_end[i] + 1]
-            name += stretch != before
-            before = stretch
-            names[i] = name
-    if name + 1 < len(leftmost):
-        order = suffix_array([names[i] for i in leftmost], name + 1)
-        leftmost = [leftmost[k] for k in order]
-    else:
-        leftmost = sorted(leftmost, key=names.__getitem__)
-    return induce(leftmost)
+    steps = np.diff(np.asarray(text))
+    change = np.nonzero(steps)[0]
+    small = np.append(steps[change[np.searchsorted(change, np.arange(n - 1))]] > 0, True)
+    leftmost = (np.nonzero(small[1:] & ~small[:-1])[0] + 1).tolist()
+    # Strings compare fastest. A stretch that another one continues sorts after it, hence the high last letter.
+    whole, high = ("".join(map(chr, text)), chr(letters)) if letters < 0x110000 else (tuple(text), (letters,))
+    stretches = [whole[a:b + 1] + high for a, b in zip(leftmost, [*leftmost[1:], n - 1])]
+    names = {stretch: name for name, stretch in enumerate(sorted(set(stretches)))}
+    ranks = [names[stretch] for stretch in stretches]
+    order = suffix_array(ranks, len(names)) if len(names) < len(ranks) else np.argsort(ranks).tolist()
+
+    found = [0] * n
+    ends = np.bincount(np.asarray(text), minlength=letters).cumsum().tolist()
+    left = [0, *text[:-1]]
+    after_small = np.append(False, small[:-1]).tobytes()
+    after_large = np.append(False, ~small[:-1]).tobytes()
+    tail = ends[:]
+    for k in reversed(order):
+        i = leftmost[k]
+        tail[text[i]] -= 1
+        found[tail[text[i]]] = i
+    head = [0, *ends[:-1]]
+    for i in found:  # also meets what this loop puts further on
+        if after_large[i]:
+            letter = left[i]
+            found[head[letter]] = i - 1
+            head[letter] += 1
+    for i in reversed(found):
+        if after_small[i]:
+            letter = left[i]
+            ends[letter] -= 1
+            found[ends[letter]] = i - 1
+    return found
 
 
 def permuted_common_prefixes(text: Sequence[int], suffixes: list[int], most: int) -> np.ndarray:
     """For each suffix, in text order, how much of it the suffix sorted before it shares, up to ``most``."""
     n = len(text)
-    before = [0] * n
-    for a, b in zip(suffixes, suffixes[1:]):
-        before[b] = a
-    shared, length = np.zeros(n, np.int32), 0
-    first = suffixes[0]
-    for i in range(n):
-        if i == first:
-            length = 0
-            continue
-        j = before[i]
-        while length < most and text[i + length] == text[j + length]:
-            length += 1
-        shared[i] = length
-        length -= length > 0
+    order = np.asarray(suffixes)
+    before = np.empty(n, np.int64)
+    before[order[1:]] = order[:-1]
+    before[order[0]] = n  # a stretch of -1 that shares nothing
+    letters = np.concatenate((np.asarray(text, np.int32), np.full(most + 1, -1, np.int32)))
+    shared, going = np.zeros(n, np.int32), np.arange(n)
+    for length in range(most):
+        going = going[letters[going + length] == letters[before[going] + length]]
+        shared[going] = length + 1
     return shared

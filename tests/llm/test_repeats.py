@@ -43,6 +43,9 @@ def test_removal_equals_brute_force(spark):
     passage = "".join(rng.choice("abcdé ") for _ in range(130))
     rows = [(5, "start " + passage + " end"), (2, passage[:70]), (9, passage[40:] + "x" * 120), (11, "x" * 60 + passage),
             (None, passage), (2, passage), (3, None), (4, ""), (12, passage[:49]), (13, "y" + passage[:50])]
+    # Phrases shorter and longer than the window in any order: repeats begin and end next to each other.
+    phrases = ["".join(rng.choice("abcdefgh é") for _ in range(rng.randint(20, 80))) for _ in range(12)]
+    rows += [(20 + k // 2, "".join(rng.choices(phrases, k=rng.randint(1, 6)))) for k in range(80)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     found = [tuple(r) for r in without_repeats(docs).drop("kept").collect()]
     assert sorted(found, key=str) == removed(rows)
