@@ -133,7 +133,7 @@ def _pieces(texts: DataFrame, shared: DataFrame, shards: int, window: int) -> Da
                   for shard, k in zip(lists["shard"].to_pylist(), lists["keys"].to_pylist())]
         # Sorted, and never empty, so that a binary search always lands on an entry.
         wanted = np.unique(np.concatenate([*wanted, np.array([2**64 - 1], np.uint64)]))
-        out = {"anchor": [], "piece": [], "row_no": [], "rank": [], "start": []}
+        pieces, places_of = [], [np.zeros((4, 0), np.int64)]
         for row_no, rank, text in zip(*(docs[c].to_pylist() for c in ("row_no", "rank", "text"))):
             text = zlib.decompress(text)
             hashes, keys, first, middle = anchors(text, window)
@@ -141,53 +141,53 @@ def _pieces(texts: DataFrame, shared: DataFrame, shards: int, window: int) -> Da
             before, after = wanted[np.searchsorted(wanted, places)] == places
             begin = np.where(before, first[:-1], np.maximum(first[:-1], middle))
             end = np.where(after, first[1:], np.minimum(first[1:], middle))
-            for k in np.nonzero((before | after) & (begin < end))[0].tolist():
-                out["anchor"].append(int(hashes[k]))
-                out["piece"].append(text[begin[k]:end[k] + window - 1])
-                out["row_no"].append(row_no)
-                out["rank"].append(rank)
-                out["start"].append(int(begin[k]))
-        return pa.table(out, schema=pa.schema([("anchor", pa.int64()), ("piece", pa.binary()), ("row_no", pa.int64()),
-                                               ("rank", pa.int64()), ("start", pa.int64())]))
+            kept = np.nonzero((before | after) & (begin < end))[0]
+            pieces += [text[a:b] for a, b in zip(begin[kept].tolist(), (end[kept] + window - 1).tolist())]
+            places_of.append(np.stack([hashes[kept], np.full(len(kept), row_no), np.full(len(kept), rank), begin[kept]]))
+        anchor, row_no, rank, start = np.concatenate(places_of, axis=1)
+        return pa.table({"anchor": anchor, "piece": pa.array(pieces, pa.binary()), "row_no": row_no, "rank": rank,
+                         "start": start})
 
     return (_packed(texts).groupBy("part").cogroup(shared.groupBy("part"))
             .applyInArrow(cut, "anchor long, piece binary, row_no long, rank long, start long"))
 
 
-def lowest_ranks(pieces: list[bytes], ranks: np.ndarray, window: int = WINDOW) -> list[np.ndarray]:
-    """For each window of each piece, the lowest rank of a piece that holds it.
+def lowest_ranks(pieces: list[bytes], ranks: np.ndarray,
+                 window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each window of the pieces: its piece's number, its place there, and the lowest rank of a piece that holds it.
 
     One suffix array over all pieces puts equal windows side by side; the
     common prefixes of neighbours show where one group ends.
     """
-    text = [*(b + 1 for b in b"".join(pieces)), 0]
+    text = [*(np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64) + 1).tolist(), 0]
     order = suffix_array(text, 257)
     new_group = permuted_common_prefixes(text, order, window)[order] < window
     group = np.empty(len(text), np.int64)
     group[order] = np.cumsum(new_group) - 1
-    starts = np.concatenate(([0], np.cumsum([len(p) for p in pieces])))
-    windows = [np.arange(a, b - window + 1) for a, b in zip(starts, starts[1:])]
-    lowest = np.full(group.max() + 1, LAST)
-    np.minimum.at(lowest, group[np.concatenate(windows)], np.repeat(ranks, [len(w) for w in windows]))
-    return [lowest[group[w]] for w in windows]
+    lengths = np.array([len(p) for p in pieces], np.int64)
+    windows = lengths - window + 1
+    piece = np.repeat(np.arange(len(pieces)), windows)
+    at = np.arange(len(piece)) - (np.cumsum(windows) - windows)[piece]
+    group = group[(np.cumsum(lengths) - lengths)[piece] + at]
+    lowest = np.full(len(text), LAST)
+    np.minimum.at(lowest, group, ranks[piece])
+    return piece, at, lowest[group]
 
 
 def _judged(distinct: DataFrame, shards: int, window: int) -> DataFrame:
     """Runs of windows (``at``, ``n``) of each distinct piece with the lowest ``low`` rank that has them."""
     def judge(table: pa.Table) -> pa.Table:
-        anchor, ranks = table["anchor"].to_numpy(), table["rank"].to_numpy()
+        anchor, key, ranks = (table[c].to_numpy() for c in ("anchor", "key", "rank"))
         pieces = table["piece"].to_pylist()
         _, place, count = np.unique(anchor, return_inverse=True, return_counts=True)
-        lows = [np.full(len(p) - window + 1, r) for p, r in zip(pieces, ranks)]
-        several = np.nonzero(count[place] > 1)[0]  # an anchor with one piece has nothing to compare
-        if len(several):
-            for k, low in zip(several, lowest_ranks([pieces[k] for k in several], ranks[several], window)):
-                lows[k] = low
-        cuts = [np.concatenate(([0], np.nonzero(np.diff(low))[0] + 1, [len(low)])) for low in lows]
-        times = [len(c) - 1 for c in cuts]
-        return pa.table({"anchor": np.repeat(anchor, times), "key": np.repeat(table["key"].to_numpy(), times),
-                         "at": np.concatenate([c[:-1] for c in cuts]), "n": np.concatenate([np.diff(c) for c in cuts]),
-                         "low": np.concatenate([low[c[:-1]] for low, c in zip(lows, cuts)])})
+        alone = np.nonzero(count[place] == 1)[0]  # an anchor with one piece has nothing to compare
+        several = np.nonzero(count[place] > 1)[0]
+        piece, at, low = lowest_ranks([pieces[k] for k in several], ranks[several], window)
+        first = np.nonzero(np.diff(piece, prepend=-1) | np.diff(low, prepend=-1))[0]
+        row = np.concatenate((alone, several[piece[first]]))
+        return pa.table({"anchor": anchor[row], "key": key[row], "at": np.concatenate((alone * 0, at[first])),
+                         "n": np.concatenate(([len(pieces[k]) - window + 1 for k in alone], np.diff(first, append=len(piece))))
+                         .astype(np.int64), "low": np.concatenate((ranks[alone], low[first]))})
 
     return (distinct.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
             .applyInArrow(judge, "anchor long, key long, at long, n long, low long"))
@@ -215,8 +215,10 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = scratch.keep(_shared_keys(texts, shards, window))
     pieces = scratch.keep(_pieces(texts, shared, shards, window).withColumn("key", F.xxhash64("piece")))
     distinct = scratch.keep(pieces.groupBy("anchor", "key", "piece").agg(F.min("rank").alias("rank")))
+    scratch.drop(shared)
     size = distinct.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
     judged = scratch.keep(_judged(distinct, size // TEXT_SHARD + 1, window))
+    scratch.drop(distinct)
     begin = F.col("start") + F.col("at")
     spans = (pieces.select("anchor", "key", "row_no", "rank", "start").join(judged, ["anchor", "key"])
              .where(F.col("low") < F.col("rank"))

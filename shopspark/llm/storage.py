@@ -27,7 +27,7 @@ class Scratch:
     def keep(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` once and return it as a table read from the folder."""
         path = self.path()
-        frame.write.parquet(path)
+        frame.write.option("compression", "zstd").parquet(path)
         kept = self.spark.read.schema(frame.schema).parquet(path)
         kept.stored_at = path
         return kept

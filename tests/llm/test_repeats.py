@@ -50,3 +50,10 @@ def test_removal_equals_brute_force(spark):
     found = [tuple(r) for r in without_repeats(docs).drop("kept").collect()]
     assert sorted(found, key=str) == removed(rows)
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_copies_without_any_other_repeat(spark):
+    rows = [(2, "one passage of more than fifty bytes that stands in two documents"), (1, None)]
+    rows.append((3, rows[0][1]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert sorted((tuple(r) for r in without_repeats(docs).drop("kept").collect()), key=str) == removed(rows)
