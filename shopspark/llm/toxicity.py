@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,10 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"\p{L}{2,}"
+#: Lengths of word beginnings, and how often one must occur in a text, at all and in a hundred words, to count as a mark.
+#: Languages that join words or inflect them write one insult in many ways, each of them rare.
+BEGINNINGS = (4, 5, 6)
+LEAST_TIMES = 2
+LEAST_PER_HUNDRED = 1
 #: At most so many toxic and as many unlabelled documents are learned from.
 SAMPLE = 10_000
-#: Words that the model may weigh, and the fewest toxic documents of the sample that must hold one.
+#: Marks that the model may weigh, and the fewest toxic documents of the sample that must hold one.
 WORDS = 256
 LEAST_SHARE = 0.02
 #: How many standard errors a word's share must be higher in toxic documents; less is chance, and would only add noise.
@@ -21,9 +26,21 @@ LEAST_GAP = 4
 STEPS = 400
 
 
-def words(text: str | None) -> set[str]:
-    """Distinct lower-case words of two letters or more; null has none."""
-    return set(re.findall(r"[^\W\d_]{2,}", (text or "").lower()))
+def marks(text: str | None, openings: set[str] | None = None) -> set[str]:
+    """Distinct lower-case words of two letters or more, and the beginnings (``xyz-``) that many words share; null has none.
+
+    With ``openings``, only beginnings that start with one of them are looked for.
+    """
+    times = Counter(re.findall(r"[^\W\d_]{2,}", (text or "").lower()))
+    starts: Counter = Counter()
+    for word, n in times.items():
+        if openings is not None and word[:BEGINNINGS[0]] not in openings:
+            continue
+        for length in BEGINNINGS:
+            if len(word) > length:
+                starts[word[:length]] += n
+    least = max(LEAST_TIMES, times.total() * LEAST_PER_HUNDRED / 100)
+    return times.keys() | {f"{start}-" for start, n in starts.items() if n >= least}
 
 
 def held_out(doc_id: Column) -> Column:
@@ -34,7 +51,7 @@ def held_out(doc_id: Column) -> Column:
 def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = STEPS) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic model by non-negative positive-unlabelled learning.
 
-    Rows are 0/1 word vectors. Unlabelled rows count as negative, less the
+    Rows are 0/1 vectors of marks. Unlabelled rows count as negative, less the
     share ``prior`` that toxic text has among them: the negative risk is
     E_u[l(-g)] - prior * E_p[l(-g)]. It can't be below zero for a true model;
     where a step would push it there the model overfits the toxic rows, and
@@ -61,13 +78,13 @@ def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = ST
 
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
           sample: int = SAMPLE) -> tuple[dict[str, float], float]:
-    """Word weights and bias, learned outside the held-out fifth.
+    """Weights of marks and the bias, learned outside the held-out fifth.
 
     Takes up to ``sample`` documents labelled 1 and as many of any label, in
     the order of a hash of their ids. The share of label 1 among labelled rows
-    is the class prior. Words are counted by Spark; the driver receives the
-    ``WORDS`` that mark toxic documents most clearly, and which sampled document
-    holds which of them. Without toxic examples every score is 0.
+    is the class prior. Marks are counted by Spark; the driver receives the
+    ``WORDS`` of them that tell toxic documents most clearly, and which sampled
+    document holds which. Without toxic examples every score is 0.
     """
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).alias("toxic")).where(~held_out(F.col("id")))
     shares = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
@@ -78,12 +95,17 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     toxic = known.where("toxic = 1").select("id").distinct().orderBy(order).limit(sample)
     others = ids.orderBy(order).limit(sample).distinct()
     chosen = toxic.select("id", F.lit(1).alias("part")).unionByName(others.select("id", F.lit(0).alias("part")))
-    body = F.lower(F.coalesce(F.col(text).cast("string"), F.lit("")))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([sorted(marks(t.as_py())) for t in batch.column(2)], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], ["key", "part", "words"])
+
+    body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     # Both parts are bounded by ``sample``, and equal texts count once.
     rows = (docs.select(F.col(doc_id).alias("id"), body.alias("text")).join(F.broadcast(chosen), "id")
             .groupBy(F.xxhash64("text").alias("key"), "part").agg(F.first("text").alias("text"))
-            .select("key", "part", F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("words"))
-            .persist())
+            .select("key", "part", "text").mapInArrow(mark, "key long, part int, words array<string>").persist())
     n_unlabelled, n_toxic = (rows.where(f"part = {p}").count() for p in (0, 1))
     counts = (rows.select("part", F.explode("words").alias("word")).groupBy("word")
               .agg(F.sum("part").alias("p"), F.sum(1 - F.col("part")).alias("u"))
@@ -111,10 +133,11 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
 def scores(docs: DataFrame, model: tuple[dict[str, float], float], text: str = "text") -> DataFrame:
     """``row`` (the input's columns as a struct) and ``score`` from 0 to 1 of every whole text; only the text counts."""
     weights, bias = model
+    openings = {mark[:BEGINNINGS[0]] for mark in weights if mark.endswith("-")}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [bias + sum(weights[w] for w in sorted(words(t.as_py()) & weights.keys())) for t in batch.column(1)]
+            sums = [bias + sum(weights[w] for w in sorted(marks(t.as_py(), openings) & weights.keys())) for t in batch.column(1)]
             found = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.float64())], ["row", "score"])
 
