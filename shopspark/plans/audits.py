@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopspark.operators import analytics as A
 from shopspark.operators import orders as Or
 from shopspark.operators import outbox as O
+from shopspark.operators import payments as P
 from shopspark.operators import quality as Q
 from shopspark.operators import traffic as Tr
 from shopspark.operators import views as V
@@ -159,3 +160,9 @@ def product_popularity(spark: SparkSession, data_dir: str, as_of=None, as_writte
 def product_popularity_as_written(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return product_popularity(spark, data_dir, as_of, as_written=True)
 
+
+def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments against the gateway's events; deliveries that can't be read are written to a table of their own."""
+    t = load_shop(spark, data_dir)
+    return publish(spark, "reconcile_payments", {"results": P.reconcile_payments(t.gateway_events, t.payments),
+                                                 "unparsable": P.unparsable_events(t.gateway_events)}, "results")

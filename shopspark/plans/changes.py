@@ -127,3 +127,9 @@ def cart_session_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_shop(spark, data_dir)
     return run_and_publish(spark, "cart_session_replay",
                            replay(t.api_requests, t.carts, t.cart_lines, t.wishlists, t.products))
+
+
+def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_shop(spark, data_dir)
+    return run_and_publish(spark, "merge_duplicate_accounts", Ac.merge_duplicate_accounts(
+        t.accounts, t.purchases, t.reviews, t.wishlists, t.carts, t.cart_lines))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopspark.operators import analytics as A
+from shopspark.operators import behaviour as B
 from shopspark.sources.tables import load_shop
 
 
@@ -92,3 +93,12 @@ def product_daily_sales(spark: SparkSession, data_dir: str, as_of=None, ids: Dat
 def product_review_stats(spark: SparkSession, data_dir: str, ids: DataFrame | None = None) -> DataFrame:
     t = load_shop(spark, data_dir)
     return A.product_review_stats(t.products, t.reviews, ids)
+
+
+def bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    t = load_shop(spark, data_dir)
+    return B.bought_together(t.purchases, t.purchase_lines, t.products, k)
+
+
+def visit_funnel(spark: SparkSession, data_dir: str, pause_minutes: int = 30) -> DataFrame:
+    return B.visit_funnel(load_shop(spark, data_dir).api_requests, pause_minutes)
