@@ -153,8 +153,8 @@ def _pieces(texts: DataFrame, shared: DataFrame, shards: int, window: int) -> Da
 
 
 def lowest_ranks(pieces: list[bytes], ranks: np.ndarray,
-                 window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each window of the pieces: its piece's number, its place there, and the lowest rank of a piece that holds it.
+                 window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each window of the pieces: its piece's number, its place there, the lowest rank of a piece that holds it, its group.
 
     One suffix array over all pieces puts equal windows side by side; the
     common prefixes of neighbours show where one group ends.
@@ -171,29 +171,72 @@ def lowest_ranks(pieces: list[bytes], ranks: np.ndarray,
     group = group[(np.cumsum(lengths) - lengths)[piece] + at]
     lowest = np.full(len(text), LAST)
     np.minimum.at(lowest, group, ranks[piece])
-    return piece, at, lowest[group]
+    return piece, at, lowest[group], group
 
 
-def _judged(distinct: DataFrame, shards: int, window: int) -> DataFrame:
-    """Runs of windows (``at``, ``n``) of each distinct piece with the lowest ``low`` rank that has them."""
+def _dealt(distinct: DataFrame, scratch: Scratch, shard_bytes: int) -> DataFrame:
+    """``distinct`` with the ``shard`` and ``part`` where pieces are compared, each of about ``shard_bytes``.
+
+    All pieces of an anchor meet in one shard, in part -1. An anchor with more
+    text than a shard holds has its pieces dealt over parts of its own, from 0 on.
+    """
+    held = distinct.groupBy("anchor").agg(F.sum(F.octet_length("piece")).alias("held"))
+    crowded = scratch.keep(held.where(F.col("held") > shard_bytes)
+                           .select("anchor", F.floor(F.col("held") / shard_bytes + 1).alias("parts")))
+    shards = (distinct.agg(F.sum(F.octet_length("piece"))).first()[0] or 0) // shard_bytes + 1
+    return distinct.join(crowded, "anchor", "left").select(
+        "anchor", "key", "piece", "rank",
+        F.when(F.col("parts").isNull(), F.pmod("anchor", F.lit(shards))).otherwise(F.col("anchor")).alias("shard"),
+        F.coalesce(F.pmod("key", "parts"), F.lit(-1)).cast("long").alias("part"))
+
+
+def _judged(distinct: DataFrame, scratch: Scratch, shard_bytes: int, window: int) -> DataFrame:
+    """Runs of windows (``at``, ``n``) of each distinct piece with a ``low`` rank that has them.
+
+    The lowest rank of a window is always among them. Parts of a crowded
+    anchor also tell each of their distinct windows once, with the pieces that
+    hold it; where another part has a lower rank, those windows get one more row.
+    """
     def judge(table: pa.Table) -> pa.Table:
         anchor, key, ranks = (table[c].to_numpy() for c in ("anchor", "key", "rank"))
         pieces = table["piece"].to_pylist()
+        crowded = table["part"][0].as_py() >= 0
         _, place, count = np.unique(anchor, return_inverse=True, return_counts=True)
-        alone = np.nonzero(count[place] == 1)[0]  # an anchor with one piece has nothing to compare
-        several = np.nonzero(count[place] > 1)[0]
-        piece, at, low = lowest_ranks([pieces[k] for k in several], ranks[several], window)
+        alone = np.nonzero((count[place] == 1) & (not crowded))[0]  # an anchor with one piece has nothing to compare
+        several = np.nonzero((count[place] > 1) | crowded)[0]
+        piece, at, low, group = lowest_ranks([pieces[k] for k in several], ranks[several], window)
         first = np.nonzero(np.diff(piece, prepend=-1) | np.diff(low, prepend=-1))[0]
         row = np.concatenate((alone, several[piece[first]]))
-        return pa.table({"anchor": anchor[row], "key": key[row], "at": np.concatenate((alone * 0, at[first])),
-                         "n": np.concatenate(([len(pieces[k]) - window + 1 for k in alone], np.diff(first, append=len(piece))))
-                         .astype(np.int64), "low": np.concatenate((ranks[alone], low[first]))})
-
-    return (distinct.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
-            .applyInArrow(judge, "anchor long, key long, at long, n long, low long"))
-
-
-def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+        found = [told.empty_table(), pa.table({
+            "anchor": anchor[row], "key": key[row], "at": np.concatenate((alone * 0, at[first])),
+            "n": np.concatenate(([len(pieces[k]) - window + 1 for k in alone], np.diff(first, append=len(piece))))
+            .astype(np.int64), "low": np.concatenate((ranks[alone], low[first]))})]
+        if crowded:
+            order = np.argsort(group, kind="stable")
+            cuts = np.nonzero(np.diff(group[order], prepend=-1))[0]
+            ends, one = np.append(cuts, len(order)).astype(np.int32), order[cuts]
+            found.append(pa.table({
+                "anchor": anchor[several[piece[one]]], "low": low[one],
+                "window": pa.array([pieces[several[p]][a:a + window] for p, a in zip(piece[one], at[one])], pa.binary()),
+                "keys": pa.ListArray.from_arrays(ends, key[several[piece[order]]]),
+                "places": pa.ListArray.from_arrays(ends, at[order])}))
+        return pa.concat_tables(found, promote_options="default")
+
+    told = pa.schema([*((c, pa.int64()) for c in ("anchor", "key", "at", "n", "low")), ("window", pa.binary()),
+                      ("keys", pa.list_(pa.int64())), ("places", pa.list_(pa.int64()))])
+    judged = scratch.keep(_dealt(distinct, scratch, shard_bytes).groupBy("shard", "part").applyInArrow(
+        judge, "anchor long, key long, at long, n long, low long, window binary, keys array<long>, places array<long>"))
+    windows = judged.where(F.col("window").isNotNull()).select("anchor", "window", "low", "keys", "places")
+    lowest = windows.groupBy("window").agg(F.min("low").alias("lowest"), F.max("low").alias("highest"))
+    lower = (windows.join(lowest.where("lowest < highest"), "window").where("lowest < low")
+             .select("anchor", "lowest", F.explode(F.arrays_zip("keys", "places")).alias("held"))
+             .select("anchor", F.col("held.keys").alias("key"), F.col("held.places").alias("at"),
+                     F.lit(1).cast("long").alias("n"), F.col("lowest").alias("low")))
+    return judged.where(F.col("window").isNull()).select("anchor", "key", "at", "n", "low").unionByName(lower)
+
+
+def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
+                    shard_bytes: int = TEXT_SHARD) -> DataFrame:
     """Every row with what remains of its UTF-8 text once passages of documents with smaller ids are removed.
 
     A byte goes if any ``window``-byte string that covers it also starts in a
@@ -202,7 +245,9 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     runs), ``kept`` (the remaining bytes) and ``kept_sha256``. Null texts are
     empty. Rows without an id come after all others; rows with equal ids
     remove nothing from each other. ``docs`` is read several times and must
-    yield the same rows in the same order, as a table scan does.
+    yield the same rows in the same order, as a table scan does. One task
+    compares about ``shard_bytes`` of text at a time, however many documents
+    share a passage.
     """
     scratch = Scratch(docs.sparkSession, "repeats")
     row_no = F.monotonically_increasing_id()
@@ -216,8 +261,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     pieces = scratch.keep(_pieces(texts, shared, shards, window).withColumn("key", F.xxhash64("piece")))
     distinct = scratch.keep(pieces.groupBy("anchor", "key", "piece").agg(F.min("rank").alias("rank")))
     scratch.drop(shared)
-    size = distinct.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    judged = scratch.keep(_judged(distinct, size // TEXT_SHARD + 1, window))
+    judged = _judged(distinct, scratch, shard_bytes, window)
     scratch.drop(distinct)
     begin = F.col("start") + F.col("at")
     spans = (pieces.select("anchor", "key", "row_no", "rank", "start").join(judged, ["anchor", "key"])

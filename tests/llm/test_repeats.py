@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 
-from shopspark.llm.repeats import without_repeats
+from pyspark.sql import functions as F
+
+from shopspark.llm.repeats import _dealt, without_repeats
+from shopspark.llm.storage import Scratch
 from shopspark.llm.suffixes import permuted_common_prefixes, suffix_array
 
 
@@ -57,3 +60,22 @@ def test_copies_without_any_other_repeat(spark):
     rows.append((3, rows[0][1]))
     docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
     assert sorted((tuple(r) for r in without_repeats(docs).drop("kept").collect()), key=str) == removed(rows)
+
+
+def test_a_passage_after_different_text_in_every_document(spark):
+    """Each document has its own piece at the passage's ends; comparing them in parts finds the same repeats."""
+    rng = random.Random(7)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(90))
+    rows = [(k, "".join(rng.choices("ijklmnop", k=30)) + passage + "".join(rng.choices("ijklmnop", k=30)))
+            for k in rng.sample(range(1000), 150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = [tuple(r) for r in without_repeats(docs, shard_bytes=1000).drop("kept").collect()]
+    assert sorted(found, key=str) == removed(rows)
+
+
+def test_pieces_of_one_anchor_are_compared_in_parts(spark):
+    pieces = spark.range(5000).select(F.lit(7).cast("long").alias("anchor"), F.xxhash64("id").alias("key"), F.col("id").alias("rank"),
+                                      F.lpad(F.col("id").cast("string"), 76, "-").cast("binary").alias("piece"))
+    parts = _dealt(pieces, Scratch(spark, "repeats"), 10_000).groupBy("shard", "part").agg(
+        F.sum(F.octet_length("piece")).alias("held"))
+    assert parts.agg(F.max("held")).first()[0] < 20_000
