@@ -21,12 +21,14 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "tt", "u", "var", "wbr"}
 #: Elements whose content is never text of the page.
 SILENT = {"script", "style", "head", "template", "noscript", "iframe", "object", "svg", "select", "textarea", "button",
-          "form", "title"}
+          "title"}
+#: Elements that can stand in a page's head; any other one, or text, ends it where its end tag is left out.
+HEAD_TAGS = {"head", "base", "link", "meta", "title", "noscript", "script", "style", "template"}
 #: Elements that a new element of the same group ends.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = {"ul", "ol", "dl", "table", "article", "section", "main", "div", "body", "aside", "nav", "footer", "header",
-           "blockquote", "figure"}
+           "blockquote", "figure", "form"}
 #: Words in class, id and role attributes that pages use for parts beside the article, and for the article.
 ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "links", "login", "menu", "meta",
@@ -62,6 +64,8 @@ class Tree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.silent == ["head"] and tag not in HEAD_TAGS:
+            self.silent.clear()
         if self.silent:
             if tag not in VOID:
                 self.silent.append(tag)
@@ -111,6 +115,8 @@ class Tree(HTMLParser):
             self.at = node.parent
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent.clear()
         if not self.silent:
             self.at.items.append(data)
             self.at.chars += len(data)
@@ -131,6 +137,11 @@ def nodes_of(html: str | None) -> list[Node]:
     return nodes
 
 
+def aside(node: Node, total: int) -> bool:
+    """Whether the element stands beside an article; a form does unless it is wrapped around half of the page's text."""
+    return node.tag in ASIDE_TAGS or node.tag == "form" and 2 * node.chars < total
+
+
 def features(nodes: list[Node]) -> np.ndarray:
     """Density of the subtree, attribute words, element, depth, and how the node compares with its siblings."""
     total = nodes[0].chars or 1
@@ -140,7 +151,7 @@ def features(nodes: list[Node]) -> np.ndarray:
         siblings = parent.children or [node]
         rows.append((
             node.chars / node.nodes, node.linked / (node.chars or 1), node.chars / total, node.nodes, node.depth,
-            len(node.words & ASIDE_WORDS), len(node.words & ARTICLE_WORDS), node.tag in ASIDE_TAGS,
+            len(node.words & ASIDE_WORDS), len(node.words & ARTICLE_WORDS), aside(node, total),
             node.tag in ARTICLE_TAGS, node.tag in TEXT_TAGS, len(siblings), node.chars / (parent.chars or 1),
             len(parent.words & ASIDE_WORDS), parent.tag in ASIDE_TAGS, parent.tag in ARTICLE_TAGS,
             sum(s.tag == node.tag for s in siblings[:64]) / min(len(siblings), 64)))
@@ -152,7 +163,7 @@ def marked(nodes: list[Node]) -> np.ndarray | None:
     said: dict[int, int] = {}
     for node in nodes:
         above = said[id(node.parent)] if node.parent else 0
-        beside = node.tag in ASIDE_TAGS or node.words & ASIDE_WORDS
+        beside = aside(node, nodes[0].chars) or node.words & ASIDE_WORDS
         said[id(node)] = int((above or node.tag in ARTICLE_TAGS) and not beside)
     values = np.array([said[id(n)] for n in nodes])
     return values if values.any() else None

@@ -130,6 +130,18 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert {r.row.doc_id: r.text for r in pieces.decode(found, model).collect()} == {k: t or "" for k, t in enumerate(texts)}
 
 
+def test_main_text_of_pages_with_an_open_head_or_in_one_form(spark):
+    article = f"<article><h1>Title</h1><p>{PROSE * 2}</article>"
+    bodies = [f"<html><head><title>t</title></head><body>{article}</body></html>",
+              f"<html><head><meta charset=utf-8><title>t</title><style>p {{}}</style><body>{article}</body></html>",
+              f"<head><title>t</title>{article}",
+              f"<html><head><title>t</title></head><body><form action=x><input type=hidden><select><option>one</select>{article}"
+              "<button>Send</button></form></body></html>"]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_id long, html string")
+    found = {r.row.page_id: r.text for r in main_text.main_text(pages, main_text.train(pages)).collect()}
+    assert found == dict.fromkeys(range(4), "Title\n" + " ".join((PROSE * 2).split()))
+
+
 def test_main_text_leaves_out_what_stands_beside_the_article(spark):
     page = (f"<html><body><nav><a href=x>Home</a></nav><div class=ad>Buy {PROSE}</div><article><h1>A &amp; B</h1><p>{PROSE * 2}"
             f"<p>Two\n <b>bold</b>  words</p></article><footer>f</footer></body></html>")
