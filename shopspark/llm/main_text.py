@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -145,6 +146,7 @@ def aside(node: Node, total: int) -> bool:
 def features(nodes: list[Node]) -> np.ndarray:
     """Density of the subtree, attribute words, element, depth, and how the node compares with its siblings."""
     total = nodes[0].chars or 1
+    alike = {id(node): Counter(c.tag for c in node.children or [node]) for node in nodes if node.children or not node.parent}
     rows = []
     for node in nodes:
         parent = node.parent or node
@@ -154,7 +156,7 @@ def features(nodes: list[Node]) -> np.ndarray:
             len(node.words & ASIDE_WORDS), len(node.words & ARTICLE_WORDS), aside(node, total),
             node.tag in ARTICLE_TAGS, node.tag in TEXT_TAGS, len(siblings), node.chars / (parent.chars or 1),
             len(parent.words & ASIDE_WORDS), parent.tag in ASIDE_TAGS, parent.tag in ARTICLE_TAGS,
-            sum(s.tag == node.tag for s in siblings[:64]) / min(len(siblings), 64)))
+            alike[id(parent)][node.tag] / len(siblings)))
     return np.array(rows, float)
 
 

@@ -130,6 +130,13 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert {r.row.doc_id: r.text for r in pieces.decode(found, model).collect()} == {k: t or "" for k, t in enumerate(texts)}
 
 
+def test_all_siblings_count_for_the_share_of_like_elements():
+    nodes = main_text.nodes_of("<div>" + "<p>a</p>" * 64 + "<h2>b</h2>" * 36 + "</div>")
+    shares = {node.tag: row[-1] for node, row in zip(nodes, main_text.features(nodes))}
+    assert shares["p"] == 0.64 and shares["h2"] == 0.36
+    assert main_text.features(main_text.nodes_of(""))[0, -1] == 1
+
+
 def test_main_text_of_pages_with_an_open_head_or_in_one_form(spark):
     article = f"<article><h1>Title</h1><p>{PROSE * 2}</article>"
     bodies = [f"<html><head><title>t</title></head><body>{article}</body></html>",
