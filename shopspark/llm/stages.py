@@ -24,9 +24,18 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: that with the smallest id."""
-    groups = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi")
+    """One document of each group of near-duplicates: that with the smallest id.
+
+    Exactly one row of a group stays, also where ids repeat or are null; a row
+    with an id goes before one without. ``docs`` is read twice and must yield
+    the same rows in the same order, as a table scan does.
+    """
+    numbered = docs.withColumn("row_no", F.monotonically_increasing_id())
+    groups = simhash.near_duplicates(numbered, "row_no").select(F.col("doc_id").alias("row_no"), "component_id")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "row_no")
+    kept = (numbered.select("doc_id", "row_no").join(groups, "row_no")
+            .groupBy("component_id").agg(F.min_by("row_no", first).alias("row_no")))
+    return numbered.join(kept, "row_no", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import datetime
 import numpy as np
 import sentencepiece
 
-from shopspark.llm import exact, main_text, mixing, neighbours, pieces, secrets, simhash, toxicity, warc
+from shopspark.llm import exact, main_text, mixing, neighbours, pieces, secrets, simhash, stages, toxicity, warc
 from shopspark.llm.storage import Scratch
 
 PROSE = "The river runs past the old mill and on to the sea, where boats wait for the tide to turn. "
@@ -130,6 +130,13 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     assert {r.row.doc_id: r.text for r in pieces.decode(found, model).collect()} == {k: t or "" for k, t in enumerate(texts)}
 
 
+def test_one_row_of_each_group_of_near_copies_stays_whatever_its_id(spark):
+    other = "Quite different words about ships, harbours and the long way home across a winter sea."
+    docs = documents(spark, [(None, PROSE, "a"), (None, PROSE, "b"), (7, other, "c"), (7, other, "d"), (None, other, "e")])
+    found = sorted((r.doc_id or 0, r.text) for r in stages.drop_near_copies(spark, docs, "").collect())
+    assert found == [(0, PROSE), (7, other)]
+
+
 def test_all_siblings_count_for_the_share_of_like_elements():
     nodes = main_text.nodes_of("<div>" + "<p>a</p>" * 64 + "<h2>b</h2>" * 36 + "</div>")
     shares = {node.tag: row[-1] for node, row in zip(nodes, main_text.features(nodes))}
