@@ -99,15 +99,18 @@ def neighbours(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "
     every_group = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     left = rows.select("id", "v", "row_no", part(blocks).alias("block"), every_group.alias("queries"))
-    right = asking.select("id", "v", "row_no", every_block.alias("block"), part(groups).alias("queries"))
+    # Both sides come from one table. Names of their own keep the optimiser from taking one side's columns for the other's.
+    right = asking.select(F.col("id").alias("asker_id"), F.col("v").alias("asker_v"), F.col("row_no").alias("asker"),
+                          every_block.alias("block"), part(groups).alias("queries"))
 
     def compare(data: pa.Table, queries: pa.Table) -> pa.Table:
         out = {"query_row": [], "query_id": [], "vec_id": [], "score": []}
         if data.num_rows and queries.num_rows:
-            a, b = (t.column("v").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1) for t in (data, queries))
-            ids, row_no, asker = data["id"].to_pandas(), data["row_no"].to_numpy(), queries["row_no"].to_numpy()
+            a, b = (t[c].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
+                    for t, c in ((data, "v"), (queries, "asker_v")))
+            ids, row_no, asker = data["id"].to_pandas(), data["row_no"].to_numpy(), queries["asker"].to_numpy()
             ids = ids.fillna(2**62).astype("int64").to_numpy()
-            query_ids = queries["id"].to_pylist()
+            query_ids = queries["asker_id"].to_pylist()
             for q, (at, scores) in enumerate(nearest(a, ids, row_no, b, asker, k)):
                 out["query_row"] += [asker[q]] * len(at)
                 out["query_id"] += [query_ids[q]] * len(at)

@@ -120,6 +120,15 @@ def test_neighbours_equal_brute_force(spark):
     assert len(found) == 30
 
 
+def test_each_column_of_neighbours_can_be_read_alone(spark):
+    data = np.random.default_rng(5).normal(size=(120, 8))
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = neighbours.neighbours(vectors, vectors.vec_id % 50 == 0)
+    assert found.count() == 15
+    assert [found.select(c).count() for c in found.columns] == [15] * 4
+    assert {r[0] for r in found.select("rank").collect()} == {1, 2, 3, 4, 5}
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     model = pieces.read_model()
     texts = [None, "", PROSE * 9, "a     b \n\n c" * 30, "日本語の長い文章は空白を含みません。" * 12, "ab" * 200]
