@@ -1,9 +1,9 @@
 """Distributed ordering helpers: whole-table ranks, pages and top-k.
 
-A whole-table rank never funnels all rows through one task: rows are range
-partitioned by the sort keys, numbered inside each partition, and shifted by
-the row counts of the partitions before them (one row per partition, so the
-offset table is tiny and safe to broadcast).
+A whole-table rank never funnels all rows through one task: a distributed sort
+leaves them in ranges, and their places there are shifted by the row counts of
+the ranges before (one row per partition, so the offset table is tiny and safe
+to broadcast).
 """
 
 from __future__ import annotations
@@ -17,21 +17,21 @@ from shopspark.session import checkpoint_shared
 def global_rank(df: DataFrame, order_cols: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1..n over the whole DataFrame in ``order_cols`` order.
 
-    ``order_cols`` must give a total order (end with a unique key).
+    ``order_cols`` must give a total order (end with a unique key). The sort's
+    range partitioning is the only shuffle: row ids of the sorted partitions
+    hold the partition in their upper and the place in it in their lower 33
+    bits, so a rank is that place plus the sizes of the partitions before.
     """
-    ranged = df.repartitionByRange(*order_cols).withColumn("_pid", F.spark_partition_id())
-    # Numbered once into the shared folder: the partition sizes and the final
-    # join then read the same rows instead of recomputing ``df`` twice.
-    numbered = checkpoint_shared(ranged.withColumn(
-        "_lrn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols))))
-    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_off"))
-    return (numbered.join(F.broadcast(offsets), "_pid")
-            .withColumn(rank_col, (F.col("_off") + F.col("_lrn")).cast("bigint"))
-            .drop("_pid", "_lrn", "_off"))
+    # Written once to the shared folder: sizes and ranks then read the same rows in the same partitions.
+    ordered = checkpoint_shared(df.orderBy(*order_cols).withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return (ordered.join(F.broadcast(offsets), part == F.col("_part"))
+            .withColumn(rank_col, (F.col("_off") + place).cast("bigint"))
+            .drop("_at", "_part", "_off"))
 
 
 def rank_small(df: DataFrame, order_cols: list[Column], rank_col: str = "rank") -> DataFrame:
