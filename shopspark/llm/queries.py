@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm import exact, main_text, mixing, neighbours, pieces, repeats, secrets, simhash, toxicity, warc
+from shopspark.llm import (byte_tokens, exact, main_text, mixing, neighbours, packing, pieces, repeats, secrets, simhash,
+                           toxicity, warc)
 from shopspark.llm.storage import Scratch
 from shopspark.sources.tables import table_path
 
@@ -86,3 +87,11 @@ def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats documents with smaller ids, and a digest of the rest."""
     return repeats.without_repeats(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training sequence of 1,024 tokens, and the place in it, of every document or piece of a longer one."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces_ = packing.token_pieces(docs, byte_tokens.read_vocabulary()).select(
+        "row.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(pieces_).select("row.*", "sequence_id", "offset")
