@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopspark.llm import filling
 from shopspark.llm.byte_tokens import ByteTokens
+from shopspark.llm.storage import Scratch
 from shopspark.operators.ordering import global_rank
 
 ROOM = 1024
@@ -79,7 +80,8 @@ def pack(pieces: DataFrame, length: str = "length", room: int = ROOM) -> DataFra
     """
     rows = pieces.select(F.struct(*[F.col(f"`{c}`") for c in pieces.columns]).alias("row"),
                          F.col(length).cast("long").alias("length"), F.monotonically_increasing_id().alias("row_no"))
-    ranked = global_rank(rows, [F.col("length"), F.col("row_no")], "place")
+    # A distributed sort reads its input twice, so the pieces are written first.
+    ranked = global_rank(Scratch(pieces.sparkSession, "packing").keep(rows), [F.col("length"), F.col("row_no")], "place")
     held = [0] * (room + 1)
     for size, n in ranked.groupBy("length").count().orderBy("length").limit(room + 2).collect():
         if size is None or not 0 < size <= room:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm import (byte_tokens, exact, main_text, mixing, neighbours, packing, pieces, repeats, secrets, simhash,
-                           toxicity, warc)
+from shopspark.llm import (alignment, byte_tokens, exact, main_text, mixing, neighbours, packing, pieces, repeats,
+                           secrets, simhash, toxicity, warc)
 from shopspark.llm.storage import Scratch
 from shopspark.sources.tables import table_path
 
@@ -95,3 +95,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces_ = packing.token_pieces(docs, byte_tokens.read_vocabulary()).select(
         "row.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(pieces_).select("row.*", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How byte-level tokens and SentencePiece pieces of every document line up, and how usual its links are."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = alignment.align(docs, byte_tokens.read_vocabulary(), pieces.read_model(),
+                            groups=lambda written: F.when(written == "", "").otherwise(F.sha2(written, 256)))
+    return found.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))
