@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from heapq import merge
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -13,7 +14,6 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from shopspark.llm.byte_tokens import ByteTokens
 from shopspark.llm.pieces import Pieces
@@ -26,28 +26,70 @@ PARTS = 128
 FAN = 1024
 ID_BITS = 24
 
+#: A text may be cut before every space that follows anything but white space: no token of either side reaches over it.
+WORDS = re.compile(r" *+(?:\S++|[^\S ]\s*+)++| ++")
+UNUSUAL = re.compile(r"\s ")
+#: Words that are encoded as one text.
+JOINED = 100
+
+
+class Words:
+    """The distinct words of texts that each follow a space, so that tokenizers take each word apart once."""
+
+    def __init__(self, texts: list[str]):
+        seen: dict[str, int] = {}
+        found = [[word[1:] for word in WORDS.findall(f" {text}")] if UNUSUAL.search(f" {text}") else text.split(" ") if text else []
+                 for text in texts]
+        self.at = np.array([seen.setdefault(word, len(seen)) for word in chain.from_iterable(found)], np.int64)
+        self.ends = np.cumsum([len(words) for words in found])
+        # Words that end in white space can't stand before another one, and are encoded alone.
+        alone = np.array([not word or word[-1].isspace() for word in seen], bool)
+        order = np.argsort(alone, kind="stable")
+        self.at = np.argsort(order)[self.at]
+        words = list(seen)
+        self.distinct = [f" {words[k]}" for k in order]
+        self.joined = len(words) - int(alone.sum())
+
+    def ids(self, encode: Callable[[list[str]], list[np.ndarray]], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids in a row, and how many each text has; ``lengths`` has the bytes of every token."""
+        joined = ["".join(self.distinct[k:min(k + JOINED, self.joined)]) for k in range(0, self.joined, JOINED)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *encode([*joined, *self.distinct[self.joined:]])])
+        ends = np.cumsum([len(word.encode()) for word in self.distinct])
+        upto = np.append(0, np.searchsorted(np.cumsum(lengths[ids]), ends) + 1)
+        taken = np.diff(upto)[self.at]
+        total = np.append(0, np.cumsum(taken))
+        return ids[np.repeat(upto[self.at] - total[:-1], taken) + np.arange(total[-1])], np.diff(total[self.ends], prepend=0)
+
 
 class Aligner:
     """Lines up byte-level tokens (A) and SentencePiece pieces (B) of the same texts."""
 
     def __init__(self, vocabulary: bytes, model: bytes):
-        self.a = ByteTokens(vocabulary)
-        self.b = SentencePieceProcessor(model_proto=model)
-        self.b_bytes = Pieces(model).bytes
-        self.lengths = [np.array([len(t) for t in table], np.int64) for table in (self.a.bytes, self.b_bytes)]
+        self.a, self.b = ByteTokens(vocabulary), Pieces(model)
+        self.lengths = self.a.lengths, np.array([len(t) for t in self.b.bytes], np.int64)
         # What each token writes: its id and a comma, or the mark that ends its side of a group.
-        self.written = [f"{k}{end}" for table, mark in ((self.a.bytes, "|"), (self.b_bytes, ";"))
+        self.written = [f"{k}{end}" for table, mark in ((self.a.bytes, "|"), (self.b.bytes, ";"))
                         for k in range(len(table)) for end in (",", mark)]
 
-    def ids(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Both tokenizers' ids of each text after a space; none where the text is empty or B's pieces are not its bytes."""
-        none = np.zeros(0, np.int64)
-        a, b = [], []
-        for text, pieces in zip(texts, self.b.encode(texts, num_threads=1)):
-            same = text and b"".join(map(self.b_bytes.__getitem__, pieces)) == f" {text}".encode()
-            a.append(self.a.encode(f" {text}", special=False).astype(np.int64) if same else none)
-            b.append(np.array(pieces, np.int64) if same else none)
-        return a, b
+    def ids(self, texts: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """For each tokenizer, all ids of the texts, each after a space, and how many are whose.
+
+        Empty texts and those that B's pieces do not spell byte by byte have none.
+        """
+        def spell(parts: list[str]) -> list[np.ndarray]:
+            found = self.b.processor.encode(parts, num_threads=1)
+            if b"".join(map(self.b.bytes.__getitem__, chain.from_iterable(found))) != "".join(parts).encode():
+                raise UnicodeError("the pieces are not the text")
+            return [np.array(ids, np.uint32) for ids in found]
+
+        words = Words(texts)
+        try:
+            b = words.ids(spell, self.lengths[1])
+        except UnicodeError:  # rare: find the texts at fault and do without them
+            if len(texts) == 1:
+                return self.ids([""])
+            return self.ids([text if self.ids([text])[0][1][0] else "" for text in texts])
+        return words.ids(lambda parts: self.a.encode(parts, special=False), self.lengths[0]), b
 
     def align(self, texts: list[str]) -> tuple[dict[str, np.ndarray], list[str], np.ndarray, np.ndarray]:
         """Numbers of each text, its groups as text, and all links: the text's number and the ids as ``b << 24 | a``.
@@ -56,9 +98,7 @@ class Aligner:
         between neighbouring token ends, whoever's they are, lies in one token
         of each side, and these two are linked.
         """
-        a_ids, b_ids = self.ids(texts)
-        n_a, n_b = (np.array([len(x) for x in ids], np.int64) for ids in (a_ids, b_ids))
-        a, b = (np.concatenate([np.zeros(0, np.int64), *ids]) for ids in (a_ids, b_ids))
+        (a, n_a), (b, n_b) = ((ids.astype(np.int64), sizes) for ids, sizes in self.ids(texts))
         end_a, end_b = (np.cumsum(lengths[ids]) for lengths, ids in zip(self.lengths, (a, b)))
         ends = np.zeros((2, int(end_a[-1]) + 1 if len(a) else 1), bool)
         ends[0, end_a] = ends[1, end_b] = True

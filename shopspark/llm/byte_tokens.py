@@ -34,9 +34,11 @@ class ByteTokens:
         ranks = {bytes(map(letters.get, token)): k for token, k in spec["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.bytes = [b""] * (max([*ranks.values(), *special.values()]) + 1)
-        for token, k in ranks.items():
+        for token, k in [*ranks.items(), *((name.encode(), k) for name, k in special.items())]:
             self.bytes[k] = token
+        self.lengths = np.array([len(token) for token in self.bytes], np.int64)
 
-    def encode(self, text: str, special: bool = True) -> np.ndarray:
-        """Unsigned 32-bit ids; without ``special``, the names of special tokens are plain text."""
-        return self.encoding.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+    def encode(self, texts: list[str], special: bool = True) -> list[np.ndarray]:
+        """Unsigned 32-bit ids of each text; without ``special``, the names of special tokens are plain text."""
+        allowed = "all" if special else set()
+        return [self.encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=()) for text in texts]

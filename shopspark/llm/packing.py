@@ -35,8 +35,8 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, text: str = "text", room: i
         tokens = ByteTokens(vocabulary)
         for batch in batches:
             owner, piece, start, length, ids = [], [], [], [], []
-            for k, body in enumerate(batch.column(1)):
-                found = np.append(tokens.encode(body.as_py()), np.uint32(end)).astype("<u4")
+            for k, found in enumerate(tokens.encode(batch.column(1).to_pylist())):
+                found = np.append(found, np.uint32(end)).astype("<u4")
                 first = (len(found) - 1) % room + 1
                 cuts = [0, *range(first, len(found) + 1, room)]
                 for at, (a, b) in enumerate(zip(cuts, cuts[1:])):

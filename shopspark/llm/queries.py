@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopspark.llm import (alignment, byte_tokens, exact, main_text, mixing, neighbours, packing, pieces, repeats,
-                           secrets, simhash, toxicity, warc)
+from shopspark.llm import (alignment, byte_tokens, exact, main_text, mixing, neighbours, packing, phrases, pieces,
+                           repeats, secrets, simhash, toxicity, warc)
 from shopspark.llm.storage import Scratch
 from shopspark.sources.tables import table_path
 
@@ -104,3 +104,8 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
                             groups=lambda written: F.when(written == "", "").otherwise(F.sha2(written, 256)))
     return found.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                         F.col("groups").alias("groups_sha256"))
+
+
+def firm_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most firmly."""
+    return phrases.collocations(_table(spark, data_dir, "documents").select("text", "lang"))

@@ -20,7 +20,7 @@ def test_ids_equal_the_library():
     for special in (True, False):
         library.encode_special_tokens = not special
         for text in TEXTS[1:]:
-            ids = own.encode(text, special).tolist()
+            ids = own.encode([text], special)[0].tolist()
             assert ids == library.encode(text, add_special_tokens=False).ids
             if not special:
                 assert b"".join(own.bytes[k] for k in ids) == text.encode()
@@ -71,7 +71,7 @@ def test_every_token_is_packed_once_and_without_gaps(spark):
         parts.sort()
         assert [a for a, _ in parts] == np.cumsum([0, *(n for _, n in parts)])[:-1].tolist() and sum(parts[-1]) <= 100
     own = byte_tokens.ByteTokens(vocabulary)
-    whole = {k: own.encode(t or "").tolist() + [2] for k, t in enumerate(TEXTS * 3)}
+    whole = {k: own.encode([t or ""])[0].tolist() + [2] for k, t in enumerate(TEXTS * 3)}
     for doc_id, ids in whole.items():
         parts = sorted((r.piece, r.start, r.length, r.ids) for r in rows if r.row.doc_id == doc_id)
         assert np.frombuffer(b"".join(p[3] for p in parts), "<u4").tolist() == ids
