@@ -15,12 +15,12 @@ from shopspark.llm.storage import Scratch
 
 LONGEST = 4
 LEAST = 30
-#: One document in so many proposes phrases: those that it and other sampled ones nearby hold twice.
+#: One document in so many is in the sample, which proposes the phrases that it holds so many times within a slice.
 SAMPLE = 8
 PROPOSED = 2
 #: Bits that remember which phrases are known. Fuller ones let more rare phrases be counted, and lose none.
 BITS = 1 << 26
-#: Bytes of text that are counted together before the shuffle.
+#: Bytes of text that are parsed and counted together.
 SLICE = 8 << 20
 #: A phrase within a longer one is dropped if that has this share, in hundredths, of its occurrences.
 WITHIN = 80
@@ -56,18 +56,35 @@ class Known:
         return Known(merged)
 
 
+def parsed(texts: DataFrame) -> DataFrame:
+    """``texts`` (text, lang) as numbers: rows of about ``SLICE`` bytes of text, for :class:`Text`."""
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies = [text.encode().translate(LETTERS) for text in batch.column(0).to_pylist()]
+            share = np.cumsum([len(body) for body in bodies]) // SLICE
+            cuts = [0, *(np.nonzero(np.diff(share))[0] + 1).tolist(), len(bodies)]
+            for a, b in zip(cuts, cuts[1:]):
+                found = [body.replace(STOP, b" \xff ").split() + [STOP] for body in bodies[a:b]]
+                seen = {STOP: 0}
+                at = np.array([seen.setdefault(word, len(seen)) for word in chain.from_iterable(found)], np.int32)
+                yield pa.RecordBatch.from_pydict({"langs": [batch.column(1)[a:b].to_pylist()], "sizes": [list(map(len, found))],
+                                                  "words": [b" ".join(seen)], "at": [at.tobytes()]}, schema=rows)
+
+    rows = pa.schema([("langs", pa.list_(pa.string())), ("sizes", pa.list_(pa.int32())), ("words", pa.binary()), ("at", pa.binary())])
+    return texts.mapInArrow(parse, "langs array<string>, sizes array<int>, words binary, at binary")
+
+
 class Text:
     """The words of some texts in a row, and a fingerprint of the phrase of every length that starts at each."""
 
-    def __init__(self, texts: list[str], langs: list[str]):
-        found = [text.encode().translate(LETTERS).replace(STOP, b" \xff ").split() + [STOP] for text in texts]
-        seen = {STOP: 0}
-        self.words = list(chain.from_iterable(found))
-        self.at = np.array([seen.setdefault(word, len(seen)) for word in self.words], np.int64)
-        self.langs, lang = np.unique(np.array(langs, object).astype(str), return_inverse=True) if langs else ([], [])
-        self.lang = np.repeat(lang, [len(words) for words in found]).astype(np.int64)
+    def __init__(self, langs: list[str], sizes: list[int], words: bytes, at: bytes):
+        self.words, self.at = words.split(b" "), np.frombuffer(at, np.int32)
+        self.langs = sorted(set(langs))
+        number = {lang: k for k, lang in enumerate(self.langs)}
+        self.lang = np.repeat(np.array([number[lang] for lang in langs], np.int32), sizes)
+        self.sampled = np.repeat(np.arange(len(sizes)) % SAMPLE == 0, sizes)
         of_lang = np.array([xxhash.xxh3_64_intdigest(k.encode(), 1) for k in self.langs], np.uint64)
-        one = np.array([xxhash.xxh3_64_intdigest(word) for word in seen], np.uint64)[self.at]
+        one = np.array([xxhash.xxh3_64_intdigest(word) for word in self.words], np.uint64)[self.at]
         self.prints, self.whole = [one ^ of_lang[self.lang]], [self.at > 0]
         for n in range(1, LONGEST):
             longer = self.prints[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + one[n:]
@@ -75,6 +92,10 @@ class Text:
             self.prints.append(longer ^ longer >> np.uint64(29))
             self.whole.append(self.whole[-1][:-1] & self.whole[0][n:])
 
+    def written(self, n: int, at: np.ndarray) -> list[str]:
+        """The phrases of ``n`` words that start at ``at``."""
+        return [b" ".join(map(self.words.__getitem__, ids)).decode() for ids in self.at[at[:, None] + np.arange(n)].tolist()]
+
     def phrases(self, n: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each distinct phrase of ``n`` words of those that start at ``at`` is first, and how often it is there."""
         _, first, group, times = np.unique(self.prints[n - 1][at], return_index=True, return_inverse=True, return_counts=True)
@@ -87,24 +108,21 @@ class Text:
                                                           np.ones(int(other.sum()), np.int64))
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Text]:
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Text]:
     for batch in batches:
-        texts, langs = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        share = np.cumsum([len(text) for text in texts]) // SLICE
-        cuts = [0, *(np.nonzero(np.diff(share))[0] + 1).tolist(), len(texts)]
-        for a, b in zip(cuts, cuts[1:]):
-            yield Text(texts[a:b], langs[a:b])
+        for k in range(batch.num_rows):
+            yield Text(*(column[k].as_py() for column in batch.columns))
 
 
 def proposals(texts: DataFrame) -> DataFrame:
-    """``print`` of phrases of any length that a sample of the documents repeats."""
+    """``print`` of phrases of any length that the sampled documents of a part of the corpus repeat."""
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text in _slices(batches):
+        for text in _texts(batches):
             for prints, whole in zip(text.prints, text.whole):
-                found, times = np.unique(prints[whole], return_counts=True)
+                found, times = np.unique(prints[whole & text.sampled[:len(whole)]], return_counts=True)
                 yield pa.RecordBatch.from_pydict({"print": found[times >= PROPOSED].view(np.int64)})
 
-    return texts.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0).mapInArrow(propose, "print long")
+    return texts.mapInArrow(propose, "print long")
 
 
 def counts(texts: DataFrame, before: Known | None, known: Known, least: int) -> DataFrame:
@@ -117,22 +135,26 @@ def counts(texts: DataFrame, before: Known | None, known: Known, least: int) ->
     first pass (``before`` is None) rows without either hold each language's number of words.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text in _slices(batches):
-            parts = np.ones(len(text.at) + 1, bool), np.full(len(text.at) + 1, before is not None)
+        for text in _texts(batches):
             if before is None:
                 words = np.bincount(text.lang[text.whole[0]], minlength=len(text.langs))
                 yield pa.RecordBatch.from_pydict({"lang": pa.array(text.langs, pa.string()), "phrase": pa.nulls(len(words), pa.string()),
                                                   "print": pa.nulls(len(words), pa.int64()), "n": words}, schema=counted)
-            for n in range(1, LONGEST + 1):
-                prints, whole = text.prints[n - 1], text.whole[n - 1]
-                now = known.has(prints) & whole
-                then = before.has(prints) & whole if before else np.zeros(len(now), bool)
-                at, times = text.phrases(n, np.nonzero(now & ~then)[0])
+            parts = np.ones(len(text.at) + 1, bool), np.full(len(text.at) + 1, before is not None)
+            for n, (prints, whole) in enumerate(zip(text.prints, text.whole), 1):
+                # Known phrases have known parts, so only those need a look; and what was known before still is.
+                inside = np.nonzero(whole & parts[0][:-1] & parts[0][1:])[0]
+                is_known = known.has(prints[inside])
+                now, then = np.zeros((2, len(whole)), bool)
+                now[at := inside[is_known]] = True
+                if before:
+                    then[at] = before.has(prints[at])
+                at, times = text.phrases(n, at[~then[at]])
                 yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([text.langs[k] for k in text.lang[at]], pa.string()),
-                    "phrase": pa.array([b" ".join(text.words[k:k + n]).decode() for k in at.tolist()], pa.string()),
+                    "lang": pa.array([text.langs[k] for k in text.lang[at]], pa.string()), "phrase": pa.array(text.written(n, at), pa.string()),
                     "print": pa.nulls(len(at), pa.int64()), "n": times}, schema=counted)
-                border = whole & ~now & parts[0][:-1] & parts[0][1:] & ~(parts[1][:-1] & parts[1][1:])
+                border = inside[~is_known]
+                border = border[~(parts[1][border] & parts[1][border + 1])]
                 found, times = np.unique(prints[border], return_counts=True)
                 yield pa.RecordBatch.from_pydict({"lang": pa.nulls(len(found), pa.string()), "phrase": pa.nulls(len(found), pa.string()),
                                                   "print": found.view(np.int64), "n": times}, schema=counted)
@@ -155,11 +177,13 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     texts = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
                         F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
     scratch = Scratch(docs.sparkSession, "phrases")
+    texts = scratch.keep(parsed(texts))
     before, known, passes = None, Known().with_(proposals(texts)), []
     while True:
         passes.append(scratch.keep(counts(texts, before, known, least)))
         missed = passes[-1].where(F.col("print").isNotNull())
         if missed.isEmpty():
+            scratch.drop(texts)
             break
         before, known = known, known.with_(missed)
     found = passes[0]
