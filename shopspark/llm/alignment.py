@@ -20,10 +20,10 @@ from shopspark.llm.pieces import Pieces
 from shopspark.llm.storage import Scratch
 
 #: Bytes of text whose links one run counts.
-RUN_BYTES = 12 << 20
+RUN_BYTES = 2 << 20
 #: Parts that the second tokenizer's ids are dealt over, and runs that are merged at once.
 PARTS = 128
-FAN = 1024
+FAN = 2048
 ID_BITS = 24
 
 #: A text may be cut before every space that follows anything but white space: no token of either side reaches over it.
@@ -113,12 +113,10 @@ class Aligner:
         order = np.empty(len(a) + len(b), np.int64)
         order[np.arange(len(a)) + upto_b[group_a]] = 2 * a + both[ends[0]]
         order[np.arange(len(b)) + upto_a[group_b + 1]] = 2 * (len(self.lengths[0]) + b) + both[ends[1]]
-        written = list(map(self.written.__getitem__, order.tolist()))
-        cuts = np.append(0, np.cumsum(n_a + n_b)).tolist()
+        written = ["".join(map(self.written.__getitem__, codes.tolist()))[:-1] for codes in np.split(order, np.cumsum(n_a + n_b)[:-1])]
         numbers = {"n_a": n_a, "n_b": n_b, "n_groups": np.bincount(owner[both], minlength=len(texts)),
                    "n_links": np.bincount(owner, minlength=len(texts))}
-        return (numbers, ["".join(written[x:y])[:-1] for x, y in zip(cuts, cuts[1:])], owner,
-                b[token_b] << ID_BITS | a[token_a])
+        return numbers, written, owner, b[token_b] << ID_BITS | a[token_a]
 
 
 def _arrays(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
