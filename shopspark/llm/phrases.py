@@ -21,7 +21,7 @@ PROPOSED = 2
 #: Bits that remember which phrases are known. Fuller ones let more rare phrases be counted, and lose none.
 BITS = 1 << 26
 #: Bytes of text that are parsed and counted together.
-SLICE = 8 << 20
+SLICE = 3 << 20
 #: A phrase within a longer one is dropped if that has this share, in hundredths, of its occurrences.
 WITHIN = 80
 STOP = b"\xff"  # in no UTF-8 text
