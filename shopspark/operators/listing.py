@@ -9,7 +9,6 @@ so plain comparisons on plain columns reach the Parquet scan as pushed filters.
 from __future__ import annotations
 
 import re
-import unicodedata
 from datetime import datetime
 from decimal import Decimal, InvalidOperation
 
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopspark.functions.text import fold, fold_literal
+from shopspark.functions.text import fold, fold_literal, fold_pattern
 from shopspark.functions.times import period_start, ts_lit, to_utc
 from shopspark.operators.ordering import global_rank, paginate, positive_int
 
@@ -69,10 +68,6 @@ def _typed(value: str, dtype: T.DataType):
     raise SpecError(f"cannot filter a {dtype.simpleString()} column")
 
 
-def _strip_accents(text: str) -> str:
-    return "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.combining(c))
-
-
 def _like_to_regex(pattern: str) -> str:
     out = []
     for ch in pattern:
@@ -125,7 +120,7 @@ def term_predicate(df: DataFrame, field: str, op: str, value: str) -> Column:
         return fn(needle)
     if op in ("regexp", "notRegexp"):
         target = key if text else col.cast("string")
-        pred = target.rlike("(?iu)" + _strip_accents(value))
+        pred = target.rlike("(?iu)" + (fold_pattern(value) if text else value))
         return pred if op == "regexp" else (col.isNotNull() & ~pred)
     if op in ("is", "not"):
         v = value.strip().lower()
