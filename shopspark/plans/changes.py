@@ -12,6 +12,7 @@ from shopspark.operators import carts as C
 from shopspark.operators import orders as Or
 from shopspark.operators import payments as P
 from shopspark.operators.commands import CommandResult
+from shopspark.operators.payment_replay import order_payment_replay as replay_payments
 from shopspark.session import new_run_dir
 from shopspark.sources.sinks import publish_snapshot, read_snapshot
 from shopspark.sources.tables import load_shop
@@ -129,6 +130,12 @@ def cart_session_replay(spark: SparkSession, data_dir: str) -> DataFrame:
                            replay(t.api_requests, t.carts, t.cart_lines, t.wishlists, t.products))
 
 
+def order_payment_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_shop(spark, data_dir)
+    return run_and_publish(spark, "order_payment_replay", replay_payments(
+        t.api_requests, t.gateway_events, t.accounts, t.purchases, t.payments))
+
+
 def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_shop(spark, data_dir)
     return run_and_publish(spark, "merge_duplicate_accounts", Ac.merge_duplicate_accounts(
