@@ -260,11 +260,13 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = scratch.keep(_shared_keys(texts, shards, window))
     pieces = scratch.keep(_pieces(texts, shared, shards, window).withColumn("key", F.xxhash64("piece")))
     distinct = scratch.keep(pieces.groupBy("anchor", "key", "piece").agg(F.min("rank").alias("rank")))
-    scratch.drop(shared)
+    # From here on, only where a piece stands is needed of each of its copies.
+    places = scratch.keep(pieces.select("anchor", "key", "row_no", "rank", "start"))
+    scratch.drop(shared, pieces)
     judged = _judged(distinct, scratch, shard_bytes, window)
     scratch.drop(distinct)
     begin = F.col("start") + F.col("at")
-    spans = (pieces.select("anchor", "key", "row_no", "rank", "start").join(judged, ["anchor", "key"])
+    spans = (places.join(judged, ["anchor", "key"])
              .where(F.col("low") < F.col("rank"))
              .groupBy("row_no").agg(F.collect_list(F.struct(begin.alias("a"), (begin + F.col("n") + window - 1).alias("b")))
                                     .alias("spans")))
