@@ -14,6 +14,8 @@ MOST_REPEATS = 3
 DIGIT = 10
 LEVELS = 3
 HASH_BITS = 63
+#: Documents with a larger share of their source's target than this are chosen one by one.
+LARGE = 0.02
 
 
 def word_count(text: Column) -> Column:
@@ -74,6 +76,38 @@ def _thresholds(docs: DataFrame, budgets: DataFrame) -> DataFrame:
     return reached.select("key", (F.col("at.bucket") - F.when(whole, 0).otherwise(1)).alias("threshold"))
 
 
+def _large_ones(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each ``key`` with large documents the hashes of those ``chosen``, and the sum ``taken`` of their sizes.
+
+    ``docs`` has only large documents. They are gone through in the order of
+    their hashes. One that fits the budget is taken while large documents have
+    not had their share of it, or while the others could not fill the rest.
+    If they can't in the end, the smallest large one left is taken where that comes nearer.
+    """
+    # Of a source with size S and target T at most S / T / LARGE rows are large, and S / T is at most the sum of all weights.
+    found = docs.groupBy("key", "hash").agg(F.sum("size").alias("size")).groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct("hash", "size"))).alias("docs"), F.sum("size").alias("large")).join(targets, "key")
+    others, budget = F.col("source_size") - F.col("large"), F.col("budget")
+    share = budget * F.col("large") / F.col("source_size")
+
+    def take(done: Column, doc: Column) -> Column:
+        left = budget - done["taken"]
+        fits = (doc["size"] <= left) & ((done["taken"] < share) | (left > others))
+        return F.when(fits, _taken(done["taken"] + doc["size"], F.concat(done["chosen"], F.array(doc["hash"])))).otherwise(done)
+
+    found = found.withColumn("at", F.aggregate("docs", _taken(F.lit(0), F.array().cast("array<bigint>")), take))
+    left = budget - F.col("at.taken")
+    spare = F.array_min(F.transform(F.filter("docs", lambda doc: ~F.array_contains(F.col("at.chosen"), doc["hash"])),
+                                    lambda doc: F.struct(doc["size"].alias("size"), doc["hash"].alias("hash"))))
+    nearer = F.coalesce((left > others) & (F.abs(spare["size"] - left) < left - others), F.lit(False))
+    return found.select("key", F.when(nearer, _taken(F.col("at.taken") + spare["size"], F.concat("at.chosen", F.array(spare["hash"]))))
+                        .otherwise(F.col("at")).alias("at")).select("key", "at.taken", "at.chosen")
+
+
+def _taken(size: Column, hashes: Column) -> Column:
+    return F.struct(size.cast("bigint").alias("taken"), hashes.alias("chosen"))
+
+
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
         weights: tuple[float, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
     """``docs`` with the number of times that the mix takes each row.
@@ -81,8 +115,10 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     Size is the number of words. A source takes all its documents as often as
     its target holds its size, and once more those whose hash lies under a
     threshold, chosen so that the source's sum comes nearest its target. A
-    larger target keeps all that a smaller one took. Whole documents are
-    taken, so a source may miss its target by half of one document. The hash
+    larger target keeps all that a smaller one took. Documents that are large
+    for the target are chosen one by one before that. Whole documents are
+    taken, so a source may miss its target by half of one that is not large, or
+    by more where it has too few of those. The hash
     covers id and text: reruns agree, and only rows that repeat in both
     share their fate. Null sources form one source; null texts have size 0.
 
@@ -100,12 +136,20 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     # A source's key stands for its name, with one for null.
     key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key")
     targets = scratch.keep(targets.select(key, "source_size", "target", F.col("all").cast("int").alias("all")))
-    budgets = targets.select("key", (F.col("target") - F.col("all") * F.col("source_size")).alias("budget"))
-    thresholds = _thresholds(sizes.select(key, "hash", "size").where("size > 0"), budgets.where("budget > 0"))
-    plan = scratch.keep(targets.join(thresholds, "key", "left"))
-    once_more = F.coalesce(F.col("hash") <= F.col("threshold"), F.lit(False)).cast("int")
+    targets = targets.withColumn("budget", F.col("target") - F.col("all") * F.col("source_size"))
+    budgets = targets.where("budget > 0").select("key", "source_size", "target", "budget")
+    is_large = F.col("size") > F.col("target") * LARGE
+    open_ = sizes.select(key, "hash", "size").where("size > 0").join(budgets, "key")
+    large = scratch.keep(_large_ones(open_.where(is_large).select("key", "hash", "size"), budgets))
+    rest = budgets.join(large, "key", "left").select("key", (F.col("budget") - F.coalesce("taken", F.lit(0))).alias("budget"))
+    rest = rest.where("budget > 0")
+    thresholds = _thresholds(open_.where(~is_large).select("key", "hash", "size"), rest)
+    # Where the others together do not reach the budget there is no threshold, and all of them are taken.
+    thresholds = rest.select("key").join(thresholds, "key", "left").fillna(2**63 - 1, ["threshold"])
+    plan = scratch.keep(targets.join(thresholds, "key", "left").join(large.select("key", "chosen"), "key", "left"))
+    once_more = F.when(is_large, F.array_contains("chosen", F.col("hash"))).otherwise(F.col("hash") <= F.col("threshold"))
     return (placed.withColumn("key", key).join(plan, "key")
-            .select("row", "size", "source_size", "target", (F.col("all") + once_more).alias("copies")))
+            .select("row", "size", "source_size", "target", (F.col("all") + F.coalesce(once_more, F.lit(False)).cast("int")).alias("copies")))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:

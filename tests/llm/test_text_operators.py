@@ -64,6 +64,18 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     assert mixing.mixed(docs).count() == sum(r[1] for r in first)
 
 
+def test_large_documents_do_not_keep_a_source_from_its_target(spark):
+    rng = random.Random(9)
+    rows = [(k, "w " * n, source) for k, (source, n) in enumerate(
+        [("a", rng.choice([3, 5, 8, 900])) for _ in range(300)] + [("b", n) for n in (4000, 2500, 700, *[40] * 60)] +
+        [(None, 5000), (None, 3), ("d", 20), ("e", 0)] + [("c", 30) for _ in range(900)])]
+    found = mixing.mix(documents(spark, [*rows, (None, None, None)])).collect()
+    assert len(found) == len(rows) + 1 and all(0 <= r.copies <= 3 for r in found)
+    for source in ("a", "b", "c"):
+        own = [r for r in found if r.row.source == source]
+        assert abs(sum(r.copies * r.size for r in own) - own[0].target) <= 0.011 * own[0].target
+
+
 def test_secrets_widely_copied_keys_are_examples(spark):
     key = "Zx9" + "k3J_" * 6  # made-up credentials
     rows = [(k, f"é key {key} end", f"owner{k}") for k in range(3)] + [
