@@ -24,6 +24,8 @@ BITS = 1 << 26
 SLICE = 3 << 20
 #: A phrase within a longer one is dropped if that has this share, in hundredths, of its occurrences.
 WITHIN = 80
+#: Parts of a language whose phrases are ranked apart first.
+PARTS = 64
 STOP = b"\xff"  # in no UTF-8 text
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + STOP * 10)
 
@@ -225,10 +227,13 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
               .select("lang", "a", "words", "length", F.explode(F.sequence(F.lit(1), size - F.col("length") + 1)).alias("start"))
               .groupBy("lang", joined(F.col("start"), F.col("length")).alias("phrase")).agg(F.max("a").alias("longer")))
     totals = found.where(F.col("phrase").isNull()).select("lang", F.col("n").alias("words"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    # The best of every part of a language come first, so that no task ranks all phrases of a large one.
+    order = (F.desc("score"), F.desc("a"), "phrase")
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
     return (scored.join(within, ["lang", "phrase"], "left")
             .where(F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * WITHIN))
             .select("lang", "phrase", "a", "at.l", "at.r", F.col("at.score").cast("long").alias("score"))
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("rank") <= best)
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= best)
             .join(totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("words").alias("n"), "score"))
