@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,8 +119,9 @@ def _shared_keys(texts: DataFrame, shards: int, window: int) -> DataFrame:
 def _packed(texts: DataFrame) -> DataFrame:
     """``texts`` with each text compressed, as it goes through a shuffle."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(1).compress
         for batch in batches:
-            small = pa.array([zlib.compress(t.as_py(), 1) for t in batch.column("text")], pa.binary())
+            small = pa.array([compress(t.as_py()) for t in batch.column("text")], pa.binary())
             yield batch.set_column(batch.schema.get_field_index("text"), "text", small)
 
     return texts.mapInArrow(pack, texts.schema)
@@ -134,8 +135,9 @@ def _pieces(texts: DataFrame, shared: DataFrame, shards: int, window: int) -> Da
         # Sorted, and never empty, so that a binary search always lands on an entry.
         wanted = np.unique(np.concatenate([*wanted, np.array([2**64 - 1], np.uint64)]))
         pieces, places_of = [], [np.zeros((4, 0), np.int64)]
+        unpack = zstandard.ZstdDecompressor().decompress
         for row_no, rank, text in zip(*(docs[c].to_pylist() for c in ("row_no", "rank", "text"))):
-            text = zlib.decompress(text)
+            text = unpack(text)
             hashes, keys, first, middle = anchors(text, window)
             places = _place(keys, shards)
             before, after = wanted[np.searchsorted(wanted, places)] == places
@@ -260,22 +262,21 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = scratch.keep(_shared_keys(texts, shards, window))
     pieces = scratch.keep(_pieces(texts, shared, shards, window).withColumn("key", F.xxhash64("piece")))
     distinct = scratch.keep(pieces.groupBy("anchor", "key", "piece").agg(F.min("rank").alias("rank")))
-    # From here on, only where a piece stands is needed of each of its copies.
-    places = scratch.keep(pieces.select("anchor", "key", "row_no", "rank", "start"))
-    scratch.drop(shared, pieces)
+    scratch.drop(shared)
     judged = _judged(distinct, scratch, shard_bytes, window)
     scratch.drop(distinct)
     begin = F.col("start") + F.col("at")
-    spans = (places.join(judged, ["anchor", "key"])
+    spans = (pieces.select("anchor", "key", "row_no", "rank", "start").join(judged, ["anchor", "key"])
              .where(F.col("low") < F.col("rank"))
              .groupBy("row_no").agg(F.collect_list(F.struct(begin.alias("a"), (begin + F.col("n") + window - 1).alias("b")))
                                     .alias("spans")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = {name: [] for name in ("n_bytes", "n_removed", "n_spans", "kept", "kept_sha256")}
             for body, found in zip(batch.column(1), batch.column(2)):
-                body = np.frombuffer(zlib.decompress(body.as_py()), np.uint8)
+                body = np.frombuffer(unpack(body.as_py()), np.uint8)
                 change = np.zeros(len(body) + 1, np.int64)
                 if found.is_valid:
                     np.add.at(change, found.values.field(0).to_numpy(), 1)

@@ -33,10 +33,14 @@ class Scratch:
         return kept
 
     def drop(self, *tables: DataFrame) -> None:
-        """Remove tables that :meth:`keep` of this object wrote."""
+        """Remove tables that :meth:`keep` of this object wrote, and have Spark clear the shuffle files of finished steps.
+
+        Spark clears those once the driver's JVM collects garbage, which it may not do for long while its own memory lasts.
+        """
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for table in tables:
             if table.stored_at in self._paths.values():
                 path = jvm.org.apache.hadoop.fs.Path(table.stored_at)
                 path.getFileSystem(conf).delete(path, True)
+        jvm.System.gc()
