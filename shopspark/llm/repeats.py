@@ -263,7 +263,6 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     pieces = scratch.keep(_pieces(texts, shared, shards, window).withColumn("key", F.xxhash64("piece")))
     scratch.drop(shared)
     distinct = scratch.keep(pieces.groupBy("anchor", "key", "piece").agg(F.min("rank").alias("rank")))
-    scratch.drop()  # nothing but finished shuffles
     judged = _judged(distinct, scratch, shard_bytes, window)
     scratch.drop(distinct)
     begin = F.col("start") + F.col("at")
