@@ -67,3 +67,25 @@ def visit_funnel(api_requests: DataFrame, pause_minutes: int = 30) -> DataFrame:
     visits = numbered.groupBy("client_id", "_visit").agg(F.min("_first").alias("_first"), *[F.max(n).alias(n) for n in names])
     return visits.groupBy(utc_date("_first").alias("day")).agg(
         F.count("*").alias("visits"), *[F.count_if(n).alias(n) for n in names])
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Buyers won in each month (UTC), and how many of them buy again in every month up to the last, for how much.
+
+    Orders are first summed per buyer and month, so a buyer with very many
+    orders is a few rows; months without a purchase are filled in from there.
+    """
+    month = F.trunc(utc_date("created_at"), "month")
+    active = (orders.filter(F.col("status").isin(*REALIZED)).groupBy("user_id", month.alias("_month"))
+              .agg(F.sum("total_amount").alias("_spent")))
+    first = F.min("_month").over(Window.partitionBy("user_id"))
+    bought = (active.withColumn("cohort_month", first).groupBy("cohort_month", "_month")
+              .agg(F.count("*").alias("buyers"), F.sum("_spent").alias("revenue")))
+    sizes = bought.filter("_month = cohort_month").select("cohort_month", F.col("buyers").alias("cohort_size"))
+    last = bought.agg(F.max("_month").alias("_last"))
+    grid = sizes.crossJoin(F.broadcast(last)).select(
+        "cohort_month", "cohort_size", F.posexplode(F.expr("sequence(cohort_month, _last, interval 1 month)")).alias("months_since", "_month"))
+    buyers = F.coalesce("buyers", F.lit(0))
+    return grid.join(bought, ["cohort_month", "_month"], "left").select(
+        "cohort_month", "months_since", "cohort_size", buyers.alias("buyers"), (buyers / F.col("cohort_size")).alias("share"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(24,2)").alias("revenue"))

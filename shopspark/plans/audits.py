@@ -166,3 +166,12 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_shop(spark, data_dir)
     return publish(spark, "reconcile_payments", {"results": P.reconcile_payments(t.gateway_events, t.payments),
                                                  "unparsable": P.unparsable_events(t.gateway_events)}, "results")
+
+
+def order_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money of every order; lines and payments without an order are written to tables of their own."""
+    t = load_shop(spark, data_dir)
+    return publish(spark, "order_balances", {
+        "results": P.order_balances(t.purchases, t.purchase_lines, t.payments),
+        "lines_without_order": P.without_order(t.purchase_lines, t.purchases),
+        "payments_without_order": P.without_order(t.payments, t.purchases)}, "results")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopspark.operators import analytics as A
 from shopspark.operators import behaviour as B
+from shopspark.operators.attribution import search_attribution as attribute_searches
+from shopspark.operators.forecast import demand_forecast as expected_demand
 from shopspark.sources.tables import load_shop
 
 
@@ -102,3 +104,17 @@ def bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 
 def visit_funnel(spark: SparkSession, data_dir: str, pause_minutes: int = 30) -> DataFrame:
     return B.visit_funnel(load_shop(spark, data_dir).api_requests, pause_minutes)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.customer_retention(load_shop(spark, data_dir).purchases)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, as_of="2026-12-01", horizon_days: int = 28) -> DataFrame:
+    t = load_shop(spark, data_dir)
+    return expected_demand(t.products, t.purchases, t.purchase_lines, as_of, horizon_days)
+
+
+def search_attribution(spark: SparkSession, data_dir: str, within_days: int = 7) -> DataFrame:
+    t = load_shop(spark, data_dir)
+    return attribute_searches(t.api_requests, t.products, within_days)
