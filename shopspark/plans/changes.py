@@ -123,6 +123,12 @@ def order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
                            Or.order_intake(t.api_requests, t.products, t.purchases, t.purchase_lines, t.accounts))
 
 
+def catalogue_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_shop(spark, data_dir)
+    return run_and_publish(spark, "catalogue_replay", Or.catalogue_replay(
+        t.api_requests, t.accounts, t.products, t.purchases, t.purchase_lines))
+
+
 def cart_session_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     from shopspark.operators.sessions import cart_session_replay as replay
     t = load_shop(spark, data_dir)
