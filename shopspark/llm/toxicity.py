@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -18,11 +19,6 @@ LEAST_TIMES = 2
 LEAST_PER_HUNDRED = 1
 #: At most so many toxic and as many unlabelled documents are learned from.
 SAMPLE = 10_000
-#: Marks that the model may weigh, and the fewest toxic documents of the sample that must hold one.
-WORDS = 256
-LEAST_SHARE = 0.02
-#: How many standard errors a word's share must be higher in toxic documents; less is chance, and would only add noise.
-LEAST_GAP = 4
 STEPS = 400
 
 
@@ -48,86 +44,118 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def fit(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = STEPS) -> tuple[np.ndarray, float]:
+def fit(held: list[np.ndarray], toxic: np.ndarray, size: int, prior: float, steps: int = STEPS) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic model by non-negative positive-unlabelled learning.
 
-    Rows are 0/1 vectors of marks. Unlabelled rows count as negative, less the
-    share ``prior`` that toxic text has among them: the negative risk is
-    E_u[l(-g)] - prior * E_p[l(-g)]. It can't be below zero for a true model;
-    where a step would push it there the model overfits the toxic rows, and
-    the step goes the other way. Adam with a small quadratic penalty.
+    ``held`` has the numbers of the marks that each text holds, out of
+    ``size``; texts that are not in ``toxic`` are unlabelled. These count as
+    negative, less the share ``prior`` that toxic text has among them: the
+    negative risk is E_u[l(-g)] - prior * E_p[l(-g)]. It can't be below zero
+    for a true model; where a step would push it there the model overfits the
+    toxic rows, and the step goes the other way. Adam with a small quadratic
+    penalty.
     """
-    x = np.vstack([toxic, unlabelled]).astype(np.float32)
-    n = len(toxic)
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    w, m, v = (np.zeros(x.shape[1], np.float32) for _ in range(3))
+    row = np.repeat(np.arange(len(held)), [len(marks) + 1 for marks in held])
+    mark = np.concatenate([np.append(marks, size) for marks in held]).astype(np.int64)  # the last one is the bias
+    share = np.where(toxic, 1 / toxic.sum(), 1 / (~toxic).sum())
+    w, m, v = (np.zeros(size + 1) for _ in range(3))
     w[-1] = np.log(prior / (1 - prior))
     for step in range(1, steps + 1):
-        g = np.clip(x @ w, -30, 30)
+        g = np.clip(np.bincount(row, w[mark], len(held)), -30, 30)
         p = 1 / (1 + np.exp(-g))
-        as_negative = np.log1p(np.exp(g))
-        negative_risk = as_negative[n:].mean() - prior * as_negative[:n].mean()
-        slope_up = -prior * (x[:n].T @ (1 - p[:n])) / n
-        slope_down = x[n:].T @ p[n:] / (len(x) - n) - prior * (x[:n].T @ p[:n]) / n
-        slope = slope_up + slope_down if negative_risk >= 0 else -slope_down
+        sign = np.where(toxic, -prior, 1.0)
+        overfits = (np.log1p(np.exp(g)) * share * sign).sum() < 0
+        down = p * share * sign
+        pull = -down if overfits else down - np.where(toxic, prior * (1 - p) * share, 0)
+        slope = np.bincount(mark, pull[row], size + 1)
         slope[:-1] += 1e-4 * w[:-1]
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope * slope
         w -= 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     return w[:-1], float(w[-1])
 
 
+def telling_marks(texts: DataFrame) -> list[str]:
+    """Marks that toxic texts hold more often than chance explains, in order; ``texts`` has ``text`` and ``toxic`` (0 or 1).
+
+    All texts count, and any mark can pass, however rare. The evidence is the
+    relative entropy between the toxic share of the texts with the mark and
+    that of all texts, times their number: a bound for the chance to find as
+    many toxic ones among them. About one mark of all passes by chance alone.
+    """
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(at, 1000) for at in range(0, whole.num_rows, 1000)):
+                times: Counter = Counter()
+                toxic: Counter = Counter()
+                for text, label in zip(batch.column(0), batch.column(1)):
+                    found = marks(text.as_py())
+                    times.update(found)
+                    if label.as_py():
+                        toxic.update(found)
+                words = list(times)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words, pa.string()), pa.array([toxic[w] for w in words], pa.int64()),
+                     pa.array([times[w] for w in words], pa.int64())], ["word", "p", "n"])
+
+    q = texts.agg(F.avg("toxic")).first()[0]
+    if not q or q == 1:
+        return []
+    counts = (texts.select("text", "toxic").mapInArrow(mark, "word string, p long, n long")
+              .groupBy("word").agg(F.sum("p").alias("p"), F.sum("n").alias("n")).persist())
+    share = F.col("p") / F.col("n")
+    rest = F.when(share < 1, (1 - share) * F.ln((1 - share) / (1 - q))).otherwise(0.0)
+    evidence = F.col("n") * (share * F.ln(share / q) + rest)
+    telling = (share > q) & (evidence >= math.log(max(counts.count(), 2)))
+    found = [r.word for r in counts.where(telling).select("word").orderBy("word").collect()]
+    counts.unpersist()
+    return found
+
+
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
           sample: int = SAMPLE) -> tuple[dict[str, float], float]:
     """Weights of marks and the bias, learned outside the held-out fifth.
 
-    Takes up to ``sample`` documents labelled 1 and as many of any label, in
-    the order of a hash of their ids. The share of label 1 among labelled rows
-    is the class prior. Marks are counted by Spark; the driver receives the
-    ``WORDS`` of them that tell toxic documents most clearly, and which sampled
-    document holds which. Without toxic examples every score is 0.
+    Spark counts the marks of all labelled documents, and those that tell
+    toxic text by more than chance are weighed. The weights are fitted on up
+    to ``sample`` documents labelled 1 and as many of any label, in the order
+    of a hash of their ids; the driver receives which of these holds which
+    mark. The share of label 1 among labelled rows is the class prior. An id
+    with several labels is toxic if one of them is 1. Without toxic examples
+    every score is 0.
     """
-    known = labels.select(F.col(doc_id).alias("id"), F.col(label).alias("toxic")).where(~held_out(F.col("id")))
-    shares = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
-    if not shares:
+    known = (labels.select(F.col(doc_id).alias("id"), F.col(label).alias("toxic")).where(~held_out(F.col("id")))
+             .groupBy("id").agg(F.max("toxic").alias("toxic")).where(F.col("id").isNotNull() & F.col("toxic").isNotNull()))
+    prior = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
+    if not prior:
         return {}, -30.0
+    body = F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")
+    bodies = docs.select(F.col(doc_id).alias("id"), body)
+    # Equal texts count once.
+    told = bodies.join(known, "id").groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
+    telling = telling_marks(told)
     order = F.xxhash64("id")
-    ids = docs.select(F.col(doc_id).alias("id")).where(F.col("id").isNotNull() & ~held_out(F.col("id")))
-    toxic = known.where("toxic = 1").select("id").distinct().orderBy(order).limit(sample)
-    others = ids.orderBy(order).limit(sample).distinct()
+    toxic = known.where("toxic = 1").select("id").orderBy(order).limit(sample)
+    others = (bodies.select("id").where(F.col("id").isNotNull() & ~held_out(F.col("id"))).orderBy(order).limit(sample)
+              .distinct())
     chosen = toxic.select("id", F.lit(1).alias("part")).unionByName(others.select("id", F.lit(0).alias("part")))
+    number = {mark: k for k, mark in enumerate(telling)}
+    openings = {mark[:BEGINNINGS[0]] for mark in telling if mark.endswith("-")}
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([sorted(marks(t.as_py())) for t in batch.column(2)], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], ["key", "part", "words"])
-
-    body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    # Both parts are bounded by ``sample``, and equal texts count once.
-    rows = (docs.select(F.col(doc_id).alias("id"), body.alias("text")).join(F.broadcast(chosen), "id")
-            .groupBy(F.xxhash64("text").alias("key"), "part").agg(F.first("text").alias("text"))
-            .select("key", "part", "text").mapInArrow(mark, "key long, part int, words array<string>").persist())
-    n_unlabelled, n_toxic = (rows.where(f"part = {p}").count() for p in (0, 1))
-    counts = (rows.select("part", F.explode("words").alias("word")).groupBy("word")
-              .agg(F.sum("part").alias("p"), F.sum(1 - F.col("part")).alias("u"))
-              .where(F.col("p") >= max(2, LEAST_SHARE * n_toxic)))
-    gap = F.col("p") / max(n_toxic, 1) - F.col("u") / max(n_unlabelled, 1)
-    share = (F.col("p") + F.col("u")) / max(n_toxic + n_unlabelled, 1)
-    error = F.greatest(F.sqrt(share * (1 - share) * (1 / max(n_toxic, 1) + 1 / max(n_unlabelled, 1))), F.lit(1e-9))
-    counts = counts.withColumn("gap", gap / error).where(F.col("gap") >= LEAST_GAP)
-    best = [r.word for r in counts.orderBy(F.desc("gap"), "word").limit(WORDS).collect()]
-    if not best or not n_unlabelled:
-        rows.unpersist()
+            found = [sorted(number[w] for w in marks(t.as_py(), openings) & number.keys()) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))],
+                                             ["key", "part", "marks"])
+
+    # Both parts are bounded by ``sample``.
+    rows = (bodies.join(F.broadcast(chosen), "id").groupBy(F.xxhash64("text").alias("key"), "part")
+            .agg(F.first("text").alias("text")).select("key", "part", "text")
+            .mapInArrow(find, "key long, part int, marks array<int>").orderBy("part", "key").collect()) if telling else []
+    part = np.array([r.part == 1 for r in rows], bool)
+    if part.all() or not part.any():
         return {}, -30.0
-    vocabulary = F.array(*map(F.lit, best))
-    held = rows.select("part", F.array_intersect("words", vocabulary).alias("words")).orderBy("part", "key").collect()
-    rows.unpersist()
-    at = {w: k for k, w in enumerate(best)}
-    x = np.zeros((len(held), len(best)), np.uint8)
-    for k, row in enumerate(held):
-        x[k, [at[w] for w in row.words]] = 1
-    part = np.array([r.part for r in held])
-    weights, bias = fit(x[part == 1], x[part == 0], min(max(shares, 1e-4), 0.5))
-    return dict(zip(best, map(float, weights))), bias
+    weights, bias = fit([np.array(r.marks, np.int64) for r in rows], part, len(telling), min(max(prior, 1e-4), 0.5))
+    return dict(zip(telling, map(float, weights))), bias
 
 
 def scores(docs: DataFrame, model: tuple[dict[str, float], float], text: str = "text") -> DataFrame:

@@ -187,3 +187,17 @@ def test_main_text_leaves_out_what_stands_beside_the_article(spark):
     found = {r.row.page_id: r.text for r in main_text.main_text(pages, main_text.train(pages)).collect()}
     assert found[0] == f"A & B\n{(PROSE * 2).strip()}\nTwo bold words"
     assert found[20] == f"T\n{PROSE.strip()}" and found[21] == ""
+
+
+def test_rare_insults_are_learned_from_all_labelled_rows(spark):
+    rng = random.Random(4)  # made-up words stand for insults; each marks one toxic text in a hundred
+    words = [f"w{chr(97 + a)}{chr(97 + b)}" for a in range(12) for b in range(12)]
+    insults = [f"zz{chr(97 + k % 26)}{chr(97 + k // 26)}q" for k in range(100)]
+    rows = [(k, " ".join(rng.choices(words, k=20) + [insults[k // 4 % 100]] * (k % 4 == 0)), "s") for k in range(8000)]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(8000)] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    found = toxicity.scores(docs, toxicity.train(docs, labels, sample=2000)).collect()
+    missed = sum((r.score >= 0.5) != (r.row.doc_id % 4 == 0) for r in found)
+    assert missed <= 80
+    assert toxicity.train(docs, labels.where("toxic = 0")) == ({}, -30.0)
+    assert toxicity.train(docs.limit(0), labels) == ({}, -30.0)
