@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopspark.llm.storage import Scratch
+
 #: Lengths of word beginnings, and how often one must occur in a text, at all and in a hundred words, to count as a mark.
 #: Languages that join words or inflect them write one insult in many ways, each of them rare.
 BEGINNINGS = (4, 5, 6)
@@ -74,8 +76,10 @@ def fit(held: list[np.ndarray], toxic: np.ndarray, size: int, prior: float, step
     return w[:-1], float(w[-1])
 
 
-def telling_marks(texts: DataFrame) -> list[str]:
-    """Marks that toxic texts hold more often than chance explains, in order; ``texts`` has ``text`` and ``toxic`` (0 or 1).
+def telling_marks(texts: DataFrame, q: float | None) -> list[str]:
+    """Marks that toxic texts hold more often than chance explains, in order.
+
+    ``texts`` has ``text`` and ``toxic`` (0 or 1), which is 1 for a share ``q``.
 
     All texts count, and any mark can pass, however rare. The evidence is the
     relative entropy between the toxic share of the texts with the mark and
@@ -97,7 +101,6 @@ def telling_marks(texts: DataFrame) -> list[str]:
                     [pa.array(words, pa.string()), pa.array([toxic[w] for w in words], pa.int64()),
                      pa.array([times[w] for w in words], pa.int64())], ["word", "p", "n"])
 
-    q = texts.agg(F.avg("toxic")).first()[0]
     if not q or q == 1:
         return []
     counts = (texts.select("text", "toxic").mapInArrow(mark, "word string, p long, n long")
@@ -130,9 +133,13 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         return {}, -30.0
     body = F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")
     bodies = docs.select(F.col(doc_id).alias("id"), body)
-    # Equal texts count once.
-    told = bodies.join(known, "id").groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
-    telling = telling_marks(told)
+    # Equal texts count once. One id for each is found by hash, so that no text is shuffled for it; the stored ids
+    # have a known size, by which Spark chooses how to fetch their texts.
+    scratch = Scratch(docs.sparkSession, "toxicity")
+    told = scratch.keep(bodies.select("id", F.xxhash64("text").alias("key")).join(known, "id")
+                        .groupBy("key").agg(F.min("id").alias("id"), F.max("toxic").alias("toxic")).select("id", "toxic"))
+    telling = telling_marks(bodies.join(told, "id"), told.agg(F.avg("toxic")).first()[0])
+    scratch.drop(told)
     order = F.xxhash64("id")
     toxic = known.where("toxic = 1").select("id").orderBy(order).limit(sample)
     others = (bodies.select("id").where(F.col("id").isNotNull() & ~held_out(F.col("id"))).orderBy(order).limit(sample)
