@@ -62,7 +62,7 @@ def live_product_analytics(spark: SparkSession, data_dir: str, as_of=None, ids:
     t = load_shop(spark, data_dir)
     _settle(L.run_product_analytics(L.stream_table(spark, data_dir, "purchase_lines"), t.purchases, wd, as_of, ids,
                                     trigger, wait=trigger is None), trigger)
-    return L.product_analytics_view(spark, wd, t.products, t.reviews)
+    return L.product_analytics_view(spark, wd, t.products, t.reviews, as_of)
 
 
 def payment_event_stream(spark: SparkSession, data_dir: str, workdir: str | None = None,

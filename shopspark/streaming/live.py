@@ -16,15 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopspark.functions.rules import LOW_STOCK_THRESHOLD, REALIZED
+from shopspark.functions.rules import LOW_STOCK_THRESHOLD
 from shopspark.functions.times import to_utc, ts_lit, utc_date
 from shopspark.operators import analytics as A
 from shopspark.operators import payments as P
 from shopspark.operators import search as Se
 from shopspark.sources.tables import SCHEMAS, table_path
+from shopspark.streaming.dashboard import dashboard, order_changes, refresh
+from shopspark.streaming.versions import Versions, latest_batch
 
 DASHBOARD_REFRESH = "30 seconds"
 PRODUCT_REFRESH = "10 seconds"
+#: Batches of changed sales figures after which they are written together.
+MERGE_BATCHES = 20
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
@@ -105,88 +109,32 @@ def search_counts(api_requests: DataFrame) -> DataFrame:
 def run_search_counts(api_requests: DataFrame, workdir: str, trigger: str | None = None, wait: bool = True):
     """Keep the running counts of every term; each batch writes the full table under its batch id."""
     counts = search_counts(api_requests)
+    versions = Versions(api_requests.sparkSession, workdir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{workdir}/counts/batch={batch_id}")
+        versions.write("counts", batch_id, batch)
+        versions.retire("counts", batch_id)
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", f"{workdir}/checkpoint"))
     return _run(writer, trigger, wait)
 
 
-def latest_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The output of the newest batch under ``folder`` (folders named batch=<id>)."""
-    all_batches = spark.read.parquet(folder)
-    newest = all_batches.agg(F.max("batch").alias("_b"))
-    return all_batches.join(F.broadcast(newest), F.col("batch") == F.col("_b")).drop("batch", "_b")
-
-
 # ---------------------------------------------------------------------------
 # Live dashboard
 # ---------------------------------------------------------------------------
 
-def latest_orders(orders: DataFrame) -> DataFrame:
-    """Per order id, its row with the latest updated_at (update mode emits changed orders)."""
-    cols = [c for c in orders.columns]
-    return (orders.groupBy("id")
-            .agg(F.max_by(F.struct(*cols), F.col("updated_at")).alias("_row"))
-            .select("_row.*"))
-
-
-def dashboard(order_state: DataFrame, lines: DataFrame, products: DataFrame, accounts: DataFrame,
-              k: int = 5) -> DataFrame:
-    """The dashboard row over the latest order states."""
-    figures = order_state.agg(
-        F.coalesce(F.sum(F.when(F.col("status").isin(*REALIZED), F.col("total_amount"))), F.lit(0))
-        .cast("decimal(20,2)").alias("total_revenue"),
-        F.count_distinct("id").alias("total_orders"))
-    users = accounts.agg(F.count(F.lit(1)).alias("total_users"))
-    recent = order_state.orderBy(F.col("created_at").desc(), F.col("id").desc()).limit(k).agg(
-        F.sort_array(F.collect_list(F.struct(
-            F.struct((-F.unix_micros("created_at")).alias("a"), (-F.col("id")).alias("b")).alias("_k"),
-            F.col("id").alias("order_id"), "user_id", "total_amount", "status", "created_at")))
-        .alias("_recent"))
-    recent = recent.select(F.transform("_recent", lambda s: F.struct(
-        s["order_id"].alias("order_id"), s["user_id"].alias("user_id"), s["total_amount"].alias("total_amount"),
-        s["status"].alias("status"), s["created_at"].alias("created_at"))).alias("recent_orders"))
-    top = A.top_selling_products(products, lines, order_state, k, active_only=False)
-    top_list = top.agg(F.sort_array(F.collect_list(F.struct("rank", "product_id", "name", "total_sold")))
-                       .alias("_top"))
-    top_list = top_list.select(F.transform("_top", lambda s: F.struct(
-        s["product_id"].alias("product_id"), s["name"].alias("name"), s["total_sold"].alias("total_sold")))
-        .alias("top_products"))
-    return figures.crossJoin(users).crossJoin(recent).crossJoin(top_list).select(
-        "total_revenue", "total_orders", "total_users", "recent_orders", "top_products")
-
-
-def run_dashboard(order_changes: DataFrame, lines: DataFrame, products: DataFrame, accounts: DataFrame,
+def run_dashboard(orders: DataFrame, lines: DataFrame, products: DataFrame, accounts: DataFrame,
                   workdir: str, trigger: str | None = None, wait: bool = True):
-    """Refresh the dashboard from order changes; each batch writes the current order states and one dashboard row.
+    """Refresh the dashboard from arriving order rows; each batch updates running totals and writes one row."""
+    versions = Versions(orders.sparkSession, workdir)
 
-    The streaming aggregation keeps the latest row per order and emits, per
-    batch, the orders it changed. The batch replaces those orders in the state
-    table of the previous batch id and writes the result under its own id, so
-    a batch reads one compacted table, never the whole change history, and a
-    replayed batch id rewrites the same folders from the same input.
-    """
-    spark = order_changes.sparkSession
-    states = latest_orders(order_changes)
+    def write(changes: DataFrame, batch_id: int) -> None:
+        refresh(changes, lines, products, accounts, versions, batch_id)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*order_changes.columns)
-        if batch_id > 0:
-            previous = spark.read.parquet(f"{workdir}/state/batch={batch_id - 1}")
-            current = previous.join(changed.select("id"), "id", "left_anti").unionByName(changed)
-        else:
-            current = changed
-        current.write.mode("overwrite").parquet(f"{workdir}/state/batch={batch_id}")
-        current = spark.read.parquet(f"{workdir}/state/batch={batch_id}")
-        dashboard(current, lines, products, accounts).write.mode("overwrite").parquet(
-            f"{workdir}/dashboard/batch={batch_id}")
-
-    writer = (states.writeStream.outputMode("update").foreachBatch(write)
+    writer = (order_changes(orders).writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", f"{workdir}/checkpoint"))
-    return _run(writer, trigger or None, wait)
+    return _run(writer, trigger, wait)
 
 
 # ---------------------------------------------------------------------------
@@ -195,32 +143,62 @@ def run_dashboard(order_changes: DataFrame, lines: DataFrame, products: DataFram
 
 def product_sales_stream(sale_lines: DataFrame, orders: DataFrame, as_of=None, days: int = 30,
                          ids: DataFrame | None = None) -> DataFrame:
-    """Running (product_id, date, sold, revenue) from a stream of order lines; each line id counts once."""
-    lines = sale_lines.dropDuplicates(["id"])
-    o = A.realized(orders).filter(F.col("created_at") >= ts_lit(to_utc(as_of) - timedelta(days=days))).select(
-        F.col("id").alias("_oid"), F.col("created_at").alias("_oat"))
-    joined = lines.join(o, lines["order_id"] == o["_oid"])
+    """Running (product_id, date, sold, revenue) from a stream of order lines; each line id counts once.
+
+    Only lines of realised orders of the last ``days`` before ``as_of`` enter
+    the state. Their event time is the order's creation, or ``as_of`` where
+    that is earlier, so no line of the period is ever late. Restarting the
+    feed from its checkpoint with a later ``as_of``, by whole days, moves the
+    watermark, and what lies before the new period leaves the state.
+    """
+    now = to_utc(as_of)
+    sold = A.realized(orders).filter(F.col("created_at") >= ts_lit(now - timedelta(days=days))).select(
+        F.col("id").alias("order_id"), utc_date("created_at").alias("date"),
+        F.least("created_at", ts_lit(now)).alias("sold_at"))
+    lines = sale_lines.select("id", "order_id", "product_id", "quantity", "price").join(sold, "order_id")
     if ids is not None:
-        joined = joined.join(ids.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-    return (joined.groupBy("product_id", utc_date("_oat").alias("date"))
+        lines = lines.join(ids.select(F.col("id").alias("product_id")).distinct(), "product_id", "left_semi")
+    once = lines.withWatermark("sold_at", f"{days + 1} days").dropDuplicates(["id", "sold_at"])
+    return (once.groupBy("product_id", "date", F.window("sold_at", "1 day"))
             .agg(F.sum("quantity").cast("bigint").alias("sold"),
                  F.sum(F.col("price") * F.col("quantity")).cast("decimal(20,2)").alias("revenue")))
 
 
+def newest_sales(sales: DataFrame) -> DataFrame:
+    """The last written figures of each product and day."""
+    return (sales.groupBy("product_id", "date").agg(F.max_by(F.struct("sold", "revenue"), "batch").alias("last"))
+            .select("product_id", "date", "last.sold", "last.revenue"))
+
+
 def run_product_analytics(sale_lines: DataFrame, orders: DataFrame, workdir: str, as_of=None,
                           ids: DataFrame | None = None, trigger: str | None = None, wait: bool = True):
-    sales = product_sales_stream(sale_lines, orders, as_of, 30, ids)
+    """Keep sales by product and day; each batch writes only the figures it changed.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{workdir}/sales/batch={batch_id}")
-
-    writer = (sales.writeStream.outputMode("complete").foreachBatch(write)
+    The changes of batch n are version 2n + 1. Every ``MERGE_BATCHES`` batches, version 2n holds all figures before
+    batch n, and once that batch is over, the versions before it go.
+    """
+    spark = sale_lines.sparkSession
+    versions = Versions(spark, workdir)
+    sales = product_sales_stream(sale_lines, orders, as_of, 30, ids).drop("window")
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        versions.write("sales", 2 * batch_id + 1, changed)
+        if batch_id and batch_id % MERGE_BATCHES == 0:
+            earlier = spark.read.parquet(f"{workdir}/sales").where(F.col("batch") < 2 * batch_id)
+            versions.write("sales", 2 * batch_id, newest_sales(earlier))
+        elif batch_id > 1 and batch_id % MERGE_BATCHES == 1:
+            versions.retire("sales", 2 * (batch_id - 1), 1)
+
+    writer = (sales.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", f"{workdir}/checkpoint"))
     return _run(writer, trigger, wait)
 
 
-def product_analytics_view(spark: SparkSession, workdir: str, products: DataFrame, reviews: DataFrame) -> DataFrame:
-    sales = latest_batch(spark, f"{workdir}/sales")
+def product_analytics_view(spark: SparkSession, workdir: str, products: DataFrame, reviews: DataFrame, as_of=None,
+                           days: int = 30) -> DataFrame:
+    """The feed's sales of the last ``days`` before ``as_of`` with each product's review figures."""
+    since = (to_utc(as_of) - timedelta(days=days)).date()
+    sales = newest_sales(spark.read.parquet(f"{workdir}/sales")).where(F.col("date") >= F.lit(since))
     stats = A.product_review_stats(products, reviews).select("product_id", "total_reviews", "avg_rating")
     return sales.join(stats, "product_id", "left").select("product_id", "date", "sold", "revenue",
                                                           "total_reviews", "avg_rating")

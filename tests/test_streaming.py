@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from shopspark.operators import payments as P
 from shopspark.operators import search as Se
 from shopspark.sources.tables import load_shop
 from shopspark.streaming import live as L
+from conftest import table, ts
 
 
 def split_into(src: str, folder: str, order: str, parts: int, first: int, upto: int, prefix: str = "part") -> None:
@@ -108,8 +110,54 @@ def test_change_feed_payloads(spark, sf_dir, dirs):
     assert events.filter("entity = 'order'").count() == t.purchases.count()
     sample = events.filter("entity = 'order'").orderBy("entity_id").first()
     order = t.purchases.filter(f"id = {sample.entity_id}").first()
-    from decimal import Decimal
     body = json.loads(sample.payload, parse_float=Decimal)
     assert set(body) == set(t.purchases.columns)
     assert body["total_amount"] == order.total_amount
     assert body["created_at"].endswith("Z") and body["created_at"][:19] == order.created_at.isoformat()[:19]
+
+
+def test_dashboard_subtracts_former_states(spark, dirs):
+    """Made-up orders that are sold, cancelled, repeated and dated back, in one file per batch and with a restart."""
+    source, work = dirs
+    products = table(spark, "products", [{"id": 1, "name": "a"}, {"id": 2, "name": "b"}])
+    lines = table(spark, "purchase_lines", [{"id": i, "order_id": i, "product_id": 1 + i % 2, "quantity": i,
+                                             "price": Decimal(1)} for i in range(1, 9)])
+    accounts = table(spark, "accounts", [{"id": 1}])
+
+    def order(i, status, day, created=None):
+        return {"id": i, "user_id": 1, "status": status, "total_amount": Decimal(i),
+                "created_at": created or ts(f"2026-01-{i + 9} 00:00:00"), "updated_at": ts(f"2026-02-{day:02d} 00:00:00")}
+
+    first = [order(i, "delivered", 1) for i in range(1, 8)]
+    second = [order(7, "cancelled", 3), order(6, "delivered", 1), order(8, "pending", 3)]
+    third = [order(8, "completed", 4, ts("2025-01-01 00:00:00")), order(7, "delivered", 2), order(1, None, 5)]
+    for rows in (first, second, third):
+        table(spark, "purchases", rows).coalesce(1).write.mode("append").parquet(source)
+        L.run_dashboard(L.stream_folder(spark, source, "purchases"), lines, products, accounts, work)
+    final = {o["id"]: o for o in sorted(first + second + third, key=lambda o: o["updated_at"])}
+    assert final[7]["status"] == "cancelled"
+    want = L.dashboard(table(spark, "purchases", list(final.values())), lines, products, accounts).collect()
+    assert L.latest_batch(spark, f"{work}/dashboard").collect() == want
+    assert [r.order_id for r in want[0].recent_orders] == [7, 6, 5, 4, 3]
+
+
+def test_product_feed_forgets_old_periods(spark, dirs, monkeypatch):
+    """Made-up lines of two periods: the figures stay right, and the first period leaves the state."""
+    monkeypatch.setattr(L, "MERGE_BATCHES", 2)
+    source, work = dirs
+    orders = table(spark, "purchases", [
+        {"id": i, "status": "delivered", "created_at": ts(f"2026-{'01' if i < 50 else '06'}-{1 + i % 20:02d} 10:00:00")}
+        for i in range(100)])
+    held = []
+    for part, as_of in ((range(0, 40), "2026-01-25"), (range(20, 50), "2026-01-25"), (range(50, 90), "2026-06-25"),
+                        (range(60, 100), "2026-06-25")):
+        table(spark, "purchase_lines", [{"id": i, "order_id": i, "product_id": i % 3, "quantity": 1, "price": Decimal(2)}
+                                        for i in part]).coalesce(1).write.mode("append").parquet(source)
+        query = L.run_product_analytics(L.stream_folder(spark, source, "purchase_lines"), orders, work, as_of)
+        held.append(max(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]))
+    assert held[1] == 50 and held[3] == 50
+    lines = table(spark, "purchase_lines", [{"id": i, "order_id": i, "product_id": i % 3, "quantity": 1,
+                                             "price": Decimal(2)} for i in range(100)])
+    live = L.product_analytics_view(spark, work, table(spark, "products", []), table(spark, "reviews", []), "2026-06-25")
+    want = A.product_daily_sales(lines, orders, "2026-06-25")
+    assert _rows(live.select(*want.columns)) == _rows(want)
