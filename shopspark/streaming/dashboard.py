@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,40 +10,38 @@ from shopspark.operators import analytics as A
 from shopspark.operators.ordering import top_k
 from shopspark.streaming.versions import Versions
 
-ORDER = "struct<user_id:bigint,total_amount:decimal(10,2),status:string,created_us:bigint>"
+ORDER = "struct<updated_us:bigint,user_id:bigint,total_amount:decimal(10,2),status:string,created_at:timestamp>"
 LOG = f"id long, before {ORDER}, now {ORDER}"
 TOTALS = "revenue decimal(38,2), orders long"
 UNITS = "product_id long, total_sold long, lines long"
 NEWEST = "order_id long, user_id long, total_amount decimal(10,2), status string, created_at timestamp"
-#: Up to so many changed orders, their ids are pushed into the scan of the order lines.
+#: If a batch has at most so many rows, their order ids are pushed into the scans of lines and former states.
 PUSHED_IDS = 1000
 EARLIEST = -(2**62)
 
 
-def order_changes(orders: DataFrame) -> DataFrame:
-    """``id``, ``before`` and ``now`` of every order that a micro-batch changes (``before`` is null for new ones).
+def present_states(log: DataFrame) -> DataFrame:
+    """The last state of every order in a log of changes, in the log's own columns."""
+    return log.groupBy("id").agg(F.max_by("now", "batch").alias("now")).select(
+        "id", F.lit(None).cast(ORDER).alias("before"), "now")
 
-    An order's state is its row with the latest ``updated_at``; rows without
-    one are the oldest, and of equal times the later batch wins. The state
-    store keeps that row per order, so a batch touches only its own orders.
-    Repeated rows change nothing.
-    """
-    packed = orders.where("id is not null").select(
-        "id", F.coalesce(F.unix_micros("updated_at"), F.lit(EARLIEST)).alias("stamp"),
-        F.to_json(F.struct("user_id", "total_amount", "status", F.unix_micros("created_at").alias("created_us")))
-        .alias("now"))
 
-    def replace(key: tuple, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        stamp, now = max(row for part in parts for row in zip(part["stamp"], part["now"]))
-        held, before = state.get if state.exists else (None, None)
-        if before is None or stamp >= held:
-            state.update((int(stamp), now))
-            if now != before:
-                yield pd.DataFrame({"id": [key[0]], "before": [before], "now": [now]})
+def order_changes(arrived: DataFrame, log: DataFrame) -> DataFrame:
+    """``id``, ``before`` and ``now`` of every order that ``arrived`` changes; ``before`` is null for new ones.
 
-    changed = packed.groupBy("id").applyInPandasWithState(
-        replace, "id long, before string, now string", "stamp long, now string", "update", "NoTimeout")
-    return changed.select("id", F.from_json("before", ORDER).alias("before"), F.from_json("now", ORDER).alias("now"))
+    An order's state is its row with the latest ``updated_at``. Rows without
+    one are the oldest, and of equal times the later batch wins. Repeated
+    rows change nothing.
+    """
+    state = F.struct(F.coalesce(F.unix_micros("updated_at"), F.lit(EARLIEST)).alias("updated_us"), "user_id",
+                     "total_amount", "status", "created_at")
+    latest = arrived.where("id is not null").select("id", state.alias("now")).groupBy("id").agg(
+        F.max_by("now", "now.updated_us").alias("now"))
+    former = present_states(log).select("id", F.col("now").alias("before"))
+    return latest.join(former, "id", "left").where(
+        F.col("before").isNull() | (F.col("now.updated_us") > F.col("before.updated_us"))
+        | ((F.col("now.updated_us") == F.col("before.updated_us")) & ~F.col("now").eqNullSafe(F.col("before")))
+    ).select("id", "before", "now")
 
 
 def _counts(order: str) -> Column:
@@ -60,19 +55,31 @@ def _newest(orders: DataFrame, k: int) -> DataFrame:
 
 def _present(changes: DataFrame) -> DataFrame:
     return changes.select(F.col("id").alias("order_id"), "now.user_id", "now.total_amount", "now.status",
-                          F.timestamp_micros("now.created_us").alias("created_at"))
+                          "now.created_at")
 
 
-def refresh(changes: DataFrame, lines: DataFrame, products: DataFrame, accounts: DataFrame, versions: Versions,
+def refresh(arrived: DataFrame, lines: DataFrame, products: DataFrame, accounts: DataFrame, versions: Versions,
             batch_id: int, k: int = 5) -> None:
-    """Write the totals and the dashboard row after one batch of :func:`order_changes`.
+    """Write the totals and the dashboard row after one batch of order rows.
 
-    Reads the batch's changes, their order lines, and the former totals: one
-    row, one row per product sold, and the ``k`` newest orders. The log of
-    changes is read only when an order's creation time moves back, since an
-    order outside the former list may then belong to the newest.
+    Reads the batch, the former states and the lines of its orders, and the
+    former totals: one row, one row per product sold, and the ``k`` newest
+    orders. All former states are read only when an order's creation time
+    moves back, since an order outside the former list may then be among the
+    newest.
     """
-    changes = versions.write("orders", batch_id, changes)
+    def log() -> DataFrame:
+        if batch_id == 0:
+            return versions.spark.createDataFrame([], f"{LOG}, batch int")
+        return versions.spark.read.schema(f"{LOG}, batch int").parquet(f"{versions.root}/orders").where(
+            F.col("batch") < 2 * batch_id)
+
+    former = log()
+    few = [row.id for row in arrived.select("id").take(PUSHED_IDS + 1)]
+    if len(few) <= PUSHED_IDS:
+        former = former.where(F.col("id").isin(few))
+        lines = lines.where(F.col("order_id").isin(few))
+    changes = versions.append("orders", batch_id, order_changes(arrived, former), present_states)
 
     def amount(order: str) -> Column:
         return F.when(_counts(order), F.col(f"{order}.total_amount")).otherwise(0)
@@ -85,9 +92,6 @@ def refresh(changes: DataFrame, lines: DataFrame, products: DataFrame, accounts:
 
     turned = changes.where(_counts("now") != _counts("before")).select(
         F.col("id").alias("order_id"), F.when(_counts("now"), 1).otherwise(-1).alias("sign"))
-    few = [row.order_id for row in turned.select("order_id").take(PUSHED_IDS + 1)]
-    if len(few) <= PUSHED_IDS:
-        lines = lines.where(F.col("order_id").isin(few))
     moved = lines.select("order_id", "product_id", "quantity").join(turned, "order_id").select(
         "product_id", (F.col("quantity") * F.col("sign")).cast("long").alias("total_sold"),
         F.col("sign").cast("long").alias("lines"))
@@ -95,14 +99,14 @@ def refresh(changes: DataFrame, lines: DataFrame, products: DataFrame, accounts:
                            .groupBy("product_id").agg(F.sum("total_sold").alias("total_sold"),
                                                       F.sum("lines").alias("lines")).where("lines > 0"))
 
-    now, before = F.col("now.created_us"), F.col("before.created_us")
+    now, before = F.col("now.created_at"), F.col("before.created_at")
     if changes.where((now < before) | (now.isNull() & before.isNotNull())).isEmpty():
-        former = versions.before("newest", batch_id, NEWEST)
-        candidates = former.join(changes.select(F.col("id").alias("order_id")), "order_id", "left_anti").unionByName(
+        listed = versions.before("newest", batch_id, NEWEST)
+        candidates = listed.join(changes.select(F.col("id").alias("order_id")), "order_id", "left_anti").unionByName(
             _present(changes))
     else:
-        log = versions.spark.read.schema(f"{LOG}, batch int").parquet(f"{versions.root}/orders")
-        candidates = _present(log.where(F.col("batch") <= batch_id).groupBy("id").agg(F.max_by("now", "batch").alias("now")))
+        written = log().unionByName(changes.withColumn("batch", F.lit(2 * batch_id + 1)))
+        candidates = _present(present_states(written))
     newest = versions.write("newest", batch_id, _newest(candidates, k))
 
     figures = totals.select(F.col("revenue").cast("decimal(20,2)").alias("total_revenue"),

@@ -22,13 +22,11 @@ from shopspark.operators import analytics as A
 from shopspark.operators import payments as P
 from shopspark.operators import search as Se
 from shopspark.sources.tables import SCHEMAS, table_path
-from shopspark.streaming.dashboard import dashboard, order_changes, refresh
+from shopspark.streaming.dashboard import dashboard, refresh
 from shopspark.streaming.versions import Versions, latest_batch
 
 DASHBOARD_REFRESH = "30 seconds"
 PRODUCT_REFRESH = "10 seconds"
-#: Batches of changed sales figures after which they are written together.
-MERGE_BATCHES = 20
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
@@ -129,11 +127,10 @@ def run_dashboard(orders: DataFrame, lines: DataFrame, products: DataFrame, acco
     """Refresh the dashboard from arriving order rows; each batch updates running totals and writes one row."""
     versions = Versions(orders.sparkSession, workdir)
 
-    def write(changes: DataFrame, batch_id: int) -> None:
-        refresh(changes, lines, products, accounts, versions, batch_id)
+    def write(arrived: DataFrame, batch_id: int) -> None:
+        refresh(arrived, lines, products, accounts, versions, batch_id)
 
-    writer = (order_changes(orders).writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", f"{workdir}/checkpoint"))
+    writer = orders.writeStream.foreachBatch(write).option("checkpointLocation", f"{workdir}/checkpoint")
     return _run(writer, trigger, wait)
 
 
@@ -172,22 +169,12 @@ def newest_sales(sales: DataFrame) -> DataFrame:
 
 def run_product_analytics(sale_lines: DataFrame, orders: DataFrame, workdir: str, as_of=None,
                           ids: DataFrame | None = None, trigger: str | None = None, wait: bool = True):
-    """Keep sales by product and day; each batch writes only the figures it changed.
-
-    The changes of batch n are version 2n + 1. Every ``MERGE_BATCHES`` batches, version 2n holds all figures before
-    batch n, and once that batch is over, the versions before it go.
-    """
-    spark = sale_lines.sparkSession
-    versions = Versions(spark, workdir)
+    """Keep sales by product and day; each batch writes only the figures it changed."""
+    versions = Versions(sale_lines.sparkSession, workdir)
     sales = product_sales_stream(sale_lines, orders, as_of, 30, ids).drop("window")
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        versions.write("sales", 2 * batch_id + 1, changed)
-        if batch_id and batch_id % MERGE_BATCHES == 0:
-            earlier = spark.read.parquet(f"{workdir}/sales").where(F.col("batch") < 2 * batch_id)
-            versions.write("sales", 2 * batch_id, newest_sales(earlier))
-        elif batch_id > 1 and batch_id % MERGE_BATCHES == 1:
-            versions.retire("sales", 2 * (batch_id - 1), 1)
+        versions.append("sales", batch_id, changed, newest_sales)
 
     writer = (sales.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", f"{workdir}/checkpoint"))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Newest versions that stay, so that readers can finish while the next batch is written.
 KEPT = 3
+#: Batches of a log of changes after which what they left is written together.
+MERGE_BATCHES = 20
 
 
 class Versions:
@@ -35,6 +39,21 @@ class Versions:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch={batch_id - 1}")
 
+    def append(self, name: str, batch_id: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Add one batch to a log of changes and return it as stored.
+
+        The changes of batch n are version 2n + 1. Every ``MERGE_BATCHES``
+        batches, version 2n holds ``merge`` of all earlier versions, and once
+        that batch is over, they go.
+        """
+        stored = self.write(name, 2 * batch_id + 1, changes)
+        if batch_id and batch_id % MERGE_BATCHES == 0:
+            earlier = self.spark.read.parquet(f"{self.root}/{name}").where(F.col("batch") < 2 * batch_id)
+            self.write(name, 2 * batch_id, merge(earlier))
+        elif batch_id > 1 and batch_id % MERGE_BATCHES == 1:
+            self.retire(name, 2 * (batch_id - 1), 1)
+        return stored
+
     def retire(self, name: str, batch_id: int, kept: int = KEPT) -> None:
         """Remove this object's versions of a table except the ``kept`` newest up to ``batch_id``."""
         jvm = self.spark.sparkContext._jvm

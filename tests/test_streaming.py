@@ -14,6 +14,7 @@ from shopspark.operators import payments as P
 from shopspark.operators import search as Se
 from shopspark.sources.tables import load_shop
 from shopspark.streaming import live as L
+from shopspark.streaming import versions
 from conftest import table, ts
 
 
@@ -116,8 +117,9 @@ def test_change_feed_payloads(spark, sf_dir, dirs):
     assert body["created_at"].endswith("Z") and body["created_at"][:19] == order.created_at.isoformat()[:19]
 
 
-def test_dashboard_subtracts_former_states(spark, dirs):
+def test_dashboard_subtracts_former_states(spark, dirs, monkeypatch):
     """Made-up orders that are sold, cancelled, repeated and dated back, in one file per batch and with a restart."""
+    monkeypatch.setattr(versions, "MERGE_BATCHES", 2)
     source, work = dirs
     products = table(spark, "products", [{"id": 1, "name": "a"}, {"id": 2, "name": "b"}])
     lines = table(spark, "purchase_lines", [{"id": i, "order_id": i, "product_id": 1 + i % 2, "quantity": i,
@@ -143,7 +145,7 @@ def test_dashboard_subtracts_former_states(spark, dirs):
 
 def test_product_feed_forgets_old_periods(spark, dirs, monkeypatch):
     """Made-up lines of two periods: the figures stay right, and the first period leaves the state."""
-    monkeypatch.setattr(L, "MERGE_BATCHES", 2)
+    monkeypatch.setattr(versions, "MERGE_BATCHES", 2)
     source, work = dirs
     orders = table(spark, "purchases", [
         {"id": i, "status": "delivered", "created_at": ts(f"2026-{'01' if i < 50 else '06'}-{1 + i % 20:02d} 10:00:00")}
