@@ -36,7 +36,7 @@ def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def found_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds credentials; sources are the owners whose use tells live ones from examples."""
     found = secrets.secret_digest(_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
-    return found.select("row.doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans")
+    return found.select("row.doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "span_owners", "n_live")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

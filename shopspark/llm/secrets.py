@@ -86,9 +86,11 @@ def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", rep
 
 
 def secret_digest(docs: DataFrame, **options) -> DataFrame:
-    """One row per text: ``row``, counts of each base kind, the base spans' SHA-256 and all spans as text.
+    """One row per text: ``row``, counts of each base kind, the base spans' SHA-256, all spans as text, and their use.
 
-    Spans read ``kind:start:end``, by start and then in the order of ``KINDS``, joined by commas.
+    Spans read ``kind:start:end``, by start and then in the order of ``KINDS``, joined by commas. In the same order,
+    ``span_owners`` says how many owners use each span's value in the whole corpus, and ``n_live`` counts the spans
+    whose value too few owners use to be a copied example.
     """
     rows, spans = find_secrets(docs, **options)
     names = F.array(*map(F.lit, KINDS))
@@ -97,8 +99,9 @@ def secret_digest(docs: DataFrame, **options) -> DataFrame:
         return F.array_join(F.transform(items, lambda s: F.concat_ws(
             ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["stop"].cast("string"))), ",")
 
-    listed = spans.groupBy("row_no").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "stop"))).alias("all"))
-    found = F.coalesce("all", F.array().cast("array<struct<start:bigint,kind:int,stop:bigint>>"))
+    listed = spans.groupBy("row_no").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "stop", "owners", "live")))
+                                         .alias("all"))
+    found = F.coalesce("all", F.array().cast("array<struct<start:bigint,kind:int,stop:bigint,owners:bigint,live:boolean>>"))
     base = F.filter("all", lambda s: s["kind"] < len(BASE))
 
     def count(kind: int) -> Column:
@@ -106,4 +109,6 @@ def secret_digest(docs: DataFrame, **options) -> DataFrame:
 
     return (rows.join(listed, "row_no", "left").withColumn("all", found)
             .select("row", *[count(k) for k in range(len(BASE))],
-                    F.sha2(written(base), 256).alias("base_sha256"), written(F.col("all")).alias("spans")))
+                    F.sha2(written(base), 256).alias("base_sha256"), written(F.col("all")).alias("spans"),
+                    F.array_join(F.transform("all", lambda s: s["owners"].cast("string")), ",").alias("span_owners"),
+                    F.size(F.filter("all", lambda s: s["live"])).cast("long").alias("n_live")))

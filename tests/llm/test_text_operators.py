@@ -85,6 +85,16 @@ def test_secrets_widely_copied_keys_are_examples(spark):
     assert (found[6].n_assign, found[6].spans) == (1, "assign:0:20") and found[7].spans == ""
 
 
+def test_secrets_of_one_owner_are_live(spark):
+    """Made-up passwords: one that three owners copied, one that a single owner uses in two documents."""
+    rows = [(k, "password=changeme1", f"owner{k}") for k in range(3)] + [
+        (k, "token: s3cr3tAbc, password=changeme1", "owner0") for k in (3, 4)]
+    found = {r.row.doc_id: r for r in secrets.secret_digest(documents(spark, rows)).collect()}
+    assert (found[1].spans, found[1].span_owners, found[1].n_live) == ("assign:0:18", "3", 0)
+    assert (found[4].n_assign, found[4].span_owners, found[4].n_live) == (2, "1,3", 1)
+    assert secrets.secret_digest(documents(spark, rows).limit(0)).count() == 0
+
+
 def test_toxicity_learns_from_positives_and_unlabelled_text(spark):
     rng = random.Random(3)  # made-up words stand for insults
     words = [f"w{chr(97 + a)}{chr(97 + b)}" for a in range(12) for b in range(12)]
