@@ -22,6 +22,8 @@ PROPOSED = 2
 BITS = 1 << 26
 #: Bytes of text that are parsed and counted together.
 SLICE = 3 << 20
+#: Rows of parsed text that are stored, and so read, at once.
+STORED_ROWS = 4
 #: A phrase within a longer one is dropped if that has this share, in hundredths, of its occurrences.
 WITHIN = 80
 #: Parts of a language whose phrases are ranked apart first.
@@ -179,7 +181,7 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     texts = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
                         F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"))
     scratch = Scratch(docs.sparkSession, "phrases")
-    texts = scratch.keep(parsed(texts))
+    texts = scratch.keep(parsed(texts), rows_at_once=STORED_ROWS)
     before, known, passes = None, Known().with_(proposals(texts)), []
     while True:
         passes.append(scratch.keep(counts(texts, before, known, least)))

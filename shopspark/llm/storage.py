@@ -24,10 +24,17 @@ class Scratch:
         self._paths[len(self._paths)] = path = f"{self.root}/{len(self._paths)}"
         return path
 
-    def keep(self, frame: DataFrame) -> DataFrame:
-        """Compute ``frame`` once and return it as a table read from the folder."""
+    def keep(self, frame: DataFrame, rows_at_once: int | None = None) -> DataFrame:
+        """Compute ``frame`` once and return it as a table read from the folder.
+
+        Tasks hold a whole row group in memory, which by default has 100 rows
+        at least. ``rows_at_once`` bounds it for tables whose rows are megabytes.
+        """
         path = self.path()
-        frame.write.option("compression", "zstd").parquet(path)
+        writer = frame.write.option("compression", "zstd")
+        if rows_at_once:
+            writer = writer.option("parquet.block.row.count.limit", rows_at_once)
+        writer.parquet(path)
         kept = self.spark.read.schema(frame.schema).parquet(path)
         kept.stored_at = path
         return kept

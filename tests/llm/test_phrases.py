@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+
 from shopspark.llm import phrases
+from shopspark.llm.storage import Scratch
 
 
 def by_counting_all(rows, least, best=2000):
@@ -62,6 +65,14 @@ def test_border_finds_what_the_sample_missed(spark, monkeypatch):
     assert len(passes) == 5  # one for each length, and the last finds nothing new
 
 
+def test_parsed_text_is_stored_in_small_row_groups(spark):
+    kept = Scratch(spark, "rows").keep(spark.range(10).coalesce(1), rows_at_once=phrases.STORED_ROWS)
+    (path,) = kept.inputFiles()
+    stored = pq.ParquetFile(path.removeprefix("file://")).metadata
+    assert [stored.row_group(k).num_rows for k in range(stored.num_row_groups)] == [4, 4, 2]
+    assert sorted(row.id for row in kept.collect()) == list(range(10))
+
+
 def test_known_phrases_may_only_be_too_many(spark):
     prints = spark.range(5000).selectExpr("xxhash64(id) as print")
     known = phrases.Known().with_(prints.where("print % 2 = 0"))
