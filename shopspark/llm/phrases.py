@@ -152,7 +152,8 @@ def counts(texts: DataFrame, before: Known | None, known: Known, least: int) ->
                 now, then = np.zeros((2, len(whole)), bool)
                 now[at := inside[is_known]] = True
                 if before:
-                    then[at] = before.has(prints[at])
+                    # It was counted before only if its parts were known then; else the set held it by chance.
+                    then[at] = parts[1][at] & parts[1][at + 1] & before.has(prints[at])
                 at, times = text.phrases(n, at[~then[at]])
                 yield pa.RecordBatch.from_pydict({
                     "lang": pa.array([text.langs[k] for k in text.lang[at]], pa.string()), "phrase": pa.array(text.written(n, at), pa.string()),

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from shopspark.llm import phrases
@@ -65,6 +66,16 @@ def test_border_finds_what_the_sample_missed(spark, monkeypatch):
     assert len(passes) == 5  # one for each length, and the last finds nothing new
 
 
+def test_phrase_that_the_set_holds_by_chance_is_counted(spark, monkeypatch):
+    rows = texts(5)
+    said = phrases.Text(["two"], [7], b"\xff to be or not", np.array([1, 2, 3, 4, 1, 2, 0], np.int32).tobytes())
+    # "to be" and "to be or" seem known from the start, but not their words.
+    chance = spark.createDataFrame([(int(said.prints[n][0].view(np.int64)),) for n in (1, 2)], "print long")
+    monkeypatch.setattr(phrases, "proposals", lambda _: chance)
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert sorted(map(tuple, phrases.collocations(docs).collect())) == by_counting_all(rows, 30)
+
+
 def test_parsed_text_is_stored_in_small_row_groups(spark):
     kept = Scratch(spark, "rows").keep(spark.range(10).coalesce(1), rows_at_once=phrases.STORED_ROWS)
     (path,) = kept.inputFiles()
