@@ -35,6 +35,7 @@ from shopspark.sources import requests as R
 
 _NUM = r"^\s*-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 _GRAM = 3
+_STRETCH = 64
 _NO_CATEGORY = -(2 ** 62)
 BRAND_FACET_SIZE = 20
 
@@ -65,9 +66,15 @@ def search_requests(api_requests: DataFrame) -> DataFrame:
 
 
 def _grams(text: Column, n: Column) -> Column:
-    """Distinct substrings of length ``n`` of ``text`` (the whole text when it is shorter)."""
-    size = F.greatest(F.length(text) - n + 1, F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), size), lambda i: F.substring(text, i, n)))
+    """All substrings of length ``n`` of ``text``, repeats included (the whole text when it is shorter).
+
+    A long text is cut into stretches first, since finding a place in a text takes longer the further on it is.
+    """
+    def starts(part: Column, step: int) -> Column:
+        return F.sequence(F.lit(1), F.greatest(F.length(part) - n + 1, F.lit(1)), F.lit(step))
+
+    stretches = F.transform(starts(text, _STRETCH), lambda i: F.substring(text, i, n + (_STRETCH - 1)))
+    return F.flatten(F.transform(stretches, lambda part: F.transform(starts(part, 1), lambda i: F.substring(part, i, n))))
 
 
 def text_matches(texts: DataFrame, products: DataFrame) -> DataFrame:
@@ -75,24 +82,27 @@ def text_matches(texts: DataFrame, products: DataFrame) -> DataFrame:
     brand contains it."""
     q = texts.filter(F.length("fq") > 0).select("fq").distinct().withColumn(
         "n", F.least(F.length("fq"), F.lit(_GRAM)))
-    q_grams = q.select("fq", "n", F.explode(_grams(F.col("fq"), F.col("n"))).alias("gram"))
+    q_grams = q.select("fq", "n", F.explode(_grams(F.col("fq"), F.col("n"))).alias("gram")).distinct()
     need = q_grams.groupBy("fq").agg(F.count(F.lit(1)).alias("_need"))
     wanted = q_grams.select("n", "gram").distinct()
     sizes = sorted(r[0] for r in q.select("n").distinct().collect())
+    if not sizes:
+        return texts.sparkSession.createDataFrame([], "fq string, id long")
     active = products.filter(F.col("is_active"))
     docs = None
     for field in ("name", "description", "brand"):
         part = active.select(F.col("id"), F.lit(field).alias("field"), fold(F.col(field)).alias("text")).filter(
             F.col("text").isNotNull())
         docs = part if docs is None else docs.unionByName(part)
+    # Stored, since every size of grams and the last test read the folded texts again.
+    docs = checkpoint_shared(docs)
     doc_grams = None
     for n in sizes:
         part = docs.select("id", "field", F.lit(n).alias("n"),
                            F.explode(_grams(F.col("text"), F.lit(n))).alias("gram"))
         doc_grams = part if doc_grams is None else doc_grams.unionByName(part)
-    if doc_grams is None:
-        return texts.sparkSession.createDataFrame([], "fq string, id long")
-    relevant = doc_grams.join(wanted, ["n", "gram"], "left_semi")
+    # Repeats go only now, when few grams are left: within an array, each would be compared with all others.
+    relevant = doc_grams.join(wanted, ["n", "gram"], "left_semi").distinct()
     hits = (relevant.join(q_grams, ["n", "gram"]).groupBy("fq", "id", "field")
             .agg(F.count(F.lit(1)).alias("_have")).join(need, "fq").filter(F.col("_have") == F.col("_need")))
     confirmed = hits.join(docs, ["id", "field"]).filter(F.instr(F.col("text"), F.col("fq")) > 0)

@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from shopspark.operators import outbox
+from shopspark.operators.search_replay import _grams
+
+
+def test_grams_of_long_and_short_texts(spark):
+    texts = ["", "ab", "abc", "ab" * 500, *("x" * 60 + "qué tal"[:k] for k in range(8))]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    for text, grams in rows.select("text", _grams(F.col("text"), F.lit(3))).collect():
+        assert grams == [text[k:k + 3] for k in range(max(len(text) - 2, 1))]
 
 
 def test_alerts_meet_all_admins_without_reading_them_per_product(spark):
