@@ -35,7 +35,8 @@ from shopspark.sources import requests as R
 
 _NUM = r"^\s*-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*\z"
 _GRAM = 3
-_STRETCH = 64
+#: Grams or words of search texts that joins send to every task at most, to spare a shuffle of all products' texts.
+_SENT_KEYS = 500_000
 _NO_CATEGORY = -(2 ** 62)
 BRAND_FACET_SIZE = 20
 
@@ -66,15 +67,16 @@ def search_requests(api_requests: DataFrame) -> DataFrame:
 
 
 def _grams(text: Column, n: Column) -> Column:
-    """All substrings of length ``n`` of ``text``, repeats included (the whole text when it is shorter).
+    """All substrings of length ``n`` of ``text``, repeats included (the whole text when it is shorter)."""
+    # Looking ahead at each letter reads a text once; cutting by place would count from the start every time.
+    every = F.regexp_extract_all(text, F.concat(F.lit("(?s)(?=(.{"), n.cast("string"), F.lit("})).")), F.lit(1))
+    return F.when(F.length(text) < n, F.array(text)).otherwise(every)
 
-    A long text is cut into stretches first, since finding a place in a text takes longer the further on it is.
-    """
-    def starts(part: Column, step: int) -> Column:
-        return F.sequence(F.lit(1), F.greatest(F.length(part) - n + 1, F.lit(1)), F.lit(step))
 
-    stretches = F.transform(starts(text, _STRETCH), lambda i: F.substring(text, i, n + (_STRETCH - 1)))
-    return F.flatten(F.transform(stretches, lambda part: F.transform(starts(part, 1), lambda i: F.substring(part, i, n))))
+def _looked_up(keys: DataFrame) -> DataFrame:
+    """``keys`` stored for joins that keep the rows holding one; few of them go to every task, many are shuffled."""
+    keys = checkpoint_shared(keys)
+    return F.broadcast(keys) if keys.count() <= _SENT_KEYS else keys
 
 
 def text_matches(texts: DataFrame, products: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def text_matches(texts: DataFrame, products: DataFrame) -> DataFrame:
         "n", F.least(F.length("fq"), F.lit(_GRAM)))
     q_grams = q.select("fq", "n", F.explode(_grams(F.col("fq"), F.col("n"))).alias("gram")).distinct()
     need = q_grams.groupBy("fq").agg(F.count(F.lit(1)).alias("_need"))
-    wanted = q_grams.select("n", "gram").distinct()
+    wanted = _looked_up(q_grams.select("n", "gram").distinct())
     sizes = sorted(r[0] for r in q.select("n").distinct().collect())
     if not sizes:
         return texts.sparkSession.createDataFrame([], "fq string, id long")
@@ -119,8 +121,9 @@ def relevance_scores(texts: DataFrame, products: DataFrame) -> DataFrame:
     doc_tokens = products.select("id", "is_active", F.explode(F.filter(
         F.regexp_extract_all(F.lower(doc_text), F.lit(f"({_TOKEN})"), 1),
         lambda t: F.length(t) >= _MIN_TOKEN)).alias("token"))
-    tf = (doc_tokens.join(q_tokens.select("token").distinct(), "token", "left_semi")
-          .groupBy("id", "is_active", "token").agg(F.count(F.lit(1)).alias("tf")))
+    # Stored, since the document frequencies and the scores both read it.
+    tf = checkpoint_shared(doc_tokens.join(_looked_up(q_tokens.select("token").distinct()), "token", "left_semi")
+                           .groupBy("id", "is_active", "token").agg(F.count(F.lit(1)).alias("tf")))
     n_docs = products.agg(F.count(F.lit(1)).alias("_n"))
     dfreq = tf.groupBy("token").agg(F.count(F.lit(1)).alias("_df")).crossJoin(F.broadcast(n_docs))
     return (tf.filter("is_active").join(dfreq, "token").join(q_tokens, "token")
@@ -225,15 +228,16 @@ def search_request_replay(api_requests: DataFrame, products: DataFrame, categori
     value = _sort_value()
     ranked = rank_within(rows.withColumn("_v", value).withColumn("_null", F.col("_v").isNull()), ["spec_id"],
                          [F.col("_null").asc(), F.col("_v").asc(), F.col("id").asc()], "rank")
-    totals = rows.groupBy("spec_id").agg(F.count(F.lit(1)).alias("total_items"))
     first = _before_page()
-    page = (ranked.filter((F.col("rank") > first) & (F.col("rank") <= first + F.col("limit")))
-            .groupBy("spec_id").agg(F.sort_array(F.collect_list(F.struct(
-                "rank", F.col("id").alias("product_id"), "name", "price", "category_name", "avg_rating",
-                "review_count", "total_sold"))).alias("products")))
+    on_page = (F.col("rank") > first) & (F.col("rank") <= first + F.col("limit"))
+    pages = ranked.groupBy("spec_id").agg(
+        F.max("rank").alias("total_items"),
+        F.sort_array(F.collect_list(F.when(on_page, F.struct(
+            "rank", F.col("id").alias("product_id"), "name", "price", "category_name", "avg_rating", "review_count",
+            "total_sold")))).alias("products"))
     facets = _facets(matched, categories)
     answers = checkpoint_shared(
-        specs.select("spec_id", "match_id").join(totals, "spec_id", "left").join(page, "spec_id", "left")
+        specs.select("spec_id", "match_id").join(pages, "spec_id", "left")
         .join(facets, "match_id", "left").drop("match_id"))
     zero = F.lit(0).cast("decimal(10,2)")
     out = reqs.join(answers, "spec_id", "left")

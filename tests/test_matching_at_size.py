@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shopspark.operators import outbox
+from shopspark.operators import outbox, search_replay
 from shopspark.operators.search_replay import _grams
+from conftest import table
 
 
 def test_grams_of_long_and_short_texts(spark):
@@ -15,6 +16,25 @@ def test_grams_of_long_and_short_texts(spark):
         assert grams == [text[k:k + 3] for k in range(max(len(text) - 2, 1))]
 
 
+def test_only_grams_of_search_texts_are_shuffled(spark, monkeypatch):
+    searched = ["", "x", "te", "tea", "green tea", "\U0001F375 g", "a+b", "line\nbreak", "absent"]
+    texts = spark.createDataFrame([(text,) for text in searched], "fq string")
+    names = ["green tea", "a \U0001F375 green pot", "te", "box", "a+b line\nbreak", "", "steam green"]
+    products = table(spark, "products", [{"id": k, "name": name, "is_active": True} for k, name in enumerate(names)])
+    want = {(text, k) for text in searched if text for k, name in enumerate(names) if text in name}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for most, sent in ((100, True), (0, False)):
+            monkeypatch.setattr(search_replay, "_SENT_KEYS", most)
+            found = search_replay.text_matches(texts, products)
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert ("BroadcastHashJoin" in plan) == sent
+            assert {(row.fq, row.id) for row in found.collect()} == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_alerts_meet_all_admins_without_reading_them_per_product(spark):
     products = spark.createDataFrame([(k, f"p{k}", k, True) for k in range(20)], "id long, name string, stock int, is_active boolean")
     accounts = spark.createDataFrame([(k, f"a{k}@example.org", "admin" if k < 3 else "user", None) for k in range(9)],
