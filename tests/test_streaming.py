@@ -174,3 +174,19 @@ def test_feed_takes_many_files_in_one_batch(spark, sf_dir, dirs):
     assert [name for name in os.listdir(f"{work}/checkpoint/commits") if name.isdigit()] == ["0"]
     low = spark.read.parquet(f"{sf_dir}/products.parquet").where("stock <= 10").count()
     assert spark.read.parquet(f"{work}/sink").count() == low
+
+
+def test_truncated_delivery_is_settled_once_it_arrives_whole(spark, dirs):
+    """Made-up deliveries: the first is cut off, its repetition is whole, and a third one must change nothing."""
+    source, work = dirs
+    payments = table(spark, "payments", [{"id": 1, "order_id": 7, "transaction_id": "pi_1", "status": "pending"}])
+    orders = table(spark, "purchases", [{"id": 7, "status": "pending", "payment_status": "pending"}])
+    whole = '{"type": "payment_intent.succeeded", "data": {"object": {"id": "pi_1"}}}'
+    for seq, payload in enumerate((whole[:40], whole, whole), 1):
+        table(spark, "gateway_events", [{"seq": seq, "event_id": "evt_1", "payload": payload,
+                                         "received_at": ts(f"2026-01-0{seq} 00:00:00")}]).coalesce(1).write.mode("append").parquet(source)
+        L.run_payment_settlement(L.stream_folder(spark, source, "gateway_events"), payments, orders, work)
+    row = L.settlement_view(spark, work, payments, orders).first()
+    assert (row.payment_status, row.processed_at.day, row.order_status) == ("completed", 2, "processing")
+    assert spark.read.parquet(f"{work}/transitions").count() == 1
+    assert spark.read.parquet(f"{work}/seen").where("event_id = 'evt_1'").count() == 1
