@@ -68,13 +68,7 @@ def refresh(arrived: DataFrame, lines: DataFrame, products: DataFrame, accounts:
     moves back, since an order outside the former list may then be among the
     newest.
     """
-    def log() -> DataFrame:
-        if batch_id == 0:
-            return versions.spark.createDataFrame([], f"{LOG}, batch int")
-        return versions.spark.read.schema(f"{LOG}, batch int").parquet(f"{versions.root}/orders").where(
-            F.col("batch") < 2 * batch_id)
-
-    former = log()
+    former = versions.log("orders", batch_id, LOG)
     few = [row.id for row in arrived.select("id").take(PUSHED_IDS + 1)]
     if len(few) <= PUSHED_IDS:
         former = former.where(F.col("id").isin(few))
@@ -105,7 +99,7 @@ def refresh(arrived: DataFrame, lines: DataFrame, products: DataFrame, accounts:
         candidates = listed.join(changes.select(F.col("id").alias("order_id")), "order_id", "left_anti").unionByName(
             _present(changes))
     else:
-        written = log().unionByName(changes.withColumn("batch", F.lit(2 * batch_id + 1)))
+        written = versions.log("orders", batch_id, LOG).unionByName(changes.withColumn("batch", F.lit(2 * batch_id + 1)))
         candidates = _present(present_states(written))
     newest = versions.write("newest", batch_id, _newest(candidates, k))
 

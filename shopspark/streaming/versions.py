@@ -39,6 +39,13 @@ class Versions:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch={batch_id - 1}")
 
+    def log(self, name: str, batch_id: int, schema: str) -> DataFrame:
+        """What :meth:`append` wrote before ``batch_id``, with the number ``batch`` of its version."""
+        if batch_id == 0:
+            return self.spark.createDataFrame([], f"{schema}, batch int")
+        return self.spark.read.schema(f"{schema}, batch int").parquet(f"{self.root}/{name}").where(
+            F.col("batch") < 2 * batch_id)
+
     def append(self, name: str, batch_id: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Add one batch to a log of changes and return it as stored.
 

@@ -166,6 +166,24 @@ def test_product_feed_forgets_old_periods(spark, dirs, monkeypatch):
     assert _rows(live.select(*want.columns)) == _rows(want)
 
 
+def test_product_feed_keeps_only_line_ids_in_state(spark, dirs):
+    """Made-up lines, one file per batch: figures add up over batches and a restart, without batches that hold no data."""
+    source, work = dirs
+    orders = table(spark, "purchases", [{"id": i, "status": "completed", "created_at": ts(f"2026-12-{10 + i % 3} 10:00:00")}
+                                        for i in range(12)])
+    products = [1, 2, None]
+    lines = [{"id": i, "order_id": i, "product_id": products[i % 3 - i // 9], "quantity": None if i == 4 else i, "price": Decimal(2)}
+             for i in range(12)]
+    for part in (lines[:5], lines[3:9], lines[8:]):
+        table(spark, "purchase_lines", part).coalesce(1).write.mode("append").parquet(source)
+        query = L.run_product_analytics(L.stream_folder(spark, source, "purchase_lines", max_files=1), orders, work)
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["dedupe"]
+    assert sorted(name for name in os.listdir(f"{work}/checkpoint/commits") if name.isdigit()) == ["0", "1", "2"]
+    live = L.product_analytics_view(spark, work, table(spark, "products", []), table(spark, "reviews", []))
+    want = A.product_daily_sales(table(spark, "purchase_lines", lines), orders)
+    assert _rows(live.select(*want.columns)) == _rows(want)
+
+
 def test_feed_takes_many_files_in_one_batch(spark, sf_dir, dirs):
     source, work = dirs
     os.makedirs(f"{source}/products.parquet")
