@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,35 +61,63 @@ class Known:
         return Known(merged)
 
 
+def _joined(letters: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Words that follow each other without gaps in ``letters``, by where they end."""
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(letters)])
+
+
 def parsed(texts: DataFrame) -> DataFrame:
     """``texts`` (text, lang) as numbers: rows of about ``SLICE`` bytes of text, for :class:`Text`."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies = [text.encode().translate(LETTERS) for text in batch.column(0).to_pylist()]
-            share = np.cumsum([len(body) for body in bodies]) // SLICE
-            cuts = [0, *(np.nonzero(np.diff(share))[0] + 1).tolist(), len(bodies)]
+            share = np.cumsum(pc.binary_length(batch.column(0)).to_numpy(), dtype=np.int64) // SLICE
+            cuts = [0, *(np.nonzero(np.diff(share))[0] + 1).tolist(), batch.num_rows]
             for a, b in zip(cuts, cuts[1:]):
-                found = [body.replace(STOP, b" \xff ").split() + [STOP] for body in bodies[a:b]]
-                seen = {STOP: 0}
-                at = np.array([seen.setdefault(word, len(seen)) for word in chain.from_iterable(found)], np.int32)
-                yield pa.RecordBatch.from_pydict({"langs": [batch.column(1)[a:b].to_pylist()], "sizes": [list(map(len, found))],
-                                                  "words": [b" ".join(seen)], "at": [at.tobytes()]}, schema=rows)
+                bodies = (text.encode().translate(LETTERS) for text in batch.column(0)[a:b].to_pylist())
+                # A stop comes first, so that it has the number 0, and one ends every text.
+                apart = [b"\xff ", *(body.replace(STOP, b" \xff ") + b" \xff " for body in bodies)]
+                letters = np.frombuffer(b"".join(apart), np.uint8)
+                space = letters == ord(" ")
+                last = np.nonzero(space[1:] & ~space[:-1])[0]
+                words = _joined(letters[~space], np.cumsum(~space, dtype=np.int32)[last]).dictionary_encode()
+                distinct = pa.ListArray.from_arrays(pa.array([0, len(words.dictionary)], pa.int32()), words.dictionary)
+                sizes = np.diff(np.searchsorted(last, np.cumsum(list(map(len, apart)))))
+                yield pa.RecordBatch.from_pydict({
+                    "langs": [batch.column(1)[a:b].to_pylist()], "sizes": [sizes], "words": pc.binary_join(distinct, b" "),
+                    "at": [words.indices.to_numpy()[1:].tobytes()]}, schema=rows)
+                pa.default_memory_pool().release_unused()  # as in _texts
 
     rows = pa.schema([("langs", pa.list_(pa.string())), ("sizes", pa.list_(pa.int32())), ("words", pa.binary()), ("at", pa.binary())])
     return texts.mapInArrow(parse, "langs array<string>, sizes array<int>, words binary, at binary")
 
 
+def _word_prints(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A fingerprint of every word: a polynomial of its bytes, mixed. ``letters`` holds the words without gaps."""
+    powers = np.full(int(sizes.max()), 0x9E3779B97F4A7C15, np.uint64).cumprod(dtype=np.uint64)
+    place = np.arange(len(letters)) - np.repeat(starts, sizes)
+    prints = np.add.reduceat((letters.astype(np.uint64) + np.uint64(1)) * powers[place], starts)
+    for shift in (32, 29):
+        prints = (prints ^ prints >> np.uint64(shift)) * np.uint64(0xD6E8FEB86659FD93)
+    return prints ^ prints >> np.uint64(32)
+
+
 class Text:
     """The words of some texts in a row, and a fingerprint of the phrase of every length that starts at each."""
 
     def __init__(self, langs: list[str], sizes: list[int], words: bytes, at: bytes):
-        self.words, self.at = words.split(b" "), np.frombuffer(at, np.int32)
+        self.at = np.frombuffer(at, np.int32)
+        letters = np.frombuffer(words, np.uint8)
+        gaps = np.nonzero(letters == ord(" "))[0]
+        ends = np.append(gaps, len(letters)) - np.arange(len(gaps) + 1)
+        starts = np.append(0, ends[:-1])
+        letters = np.delete(letters, gaps)
+        self.words = _joined(letters, ends)
         self.langs = sorted(set(langs))
         number = {lang: k for k, lang in enumerate(self.langs)}
         self.lang = np.repeat(np.array([number[lang] for lang in langs], np.int32), sizes)
         self.sampled = np.repeat(np.arange(len(sizes)) % SAMPLE == 0, sizes)
         of_lang = np.array([xxhash.xxh3_64_intdigest(k.encode(), 1) for k in self.langs], np.uint64)
-        one = np.array([xxhash.xxh3_64_intdigest(word) for word in self.words], np.uint64)[self.at]
+        one = _word_prints(letters, starts, ends - starts)[self.at]
         self.prints, self.whole = [one ^ of_lang[self.lang]], [self.at > 0]
         for n in range(1, LONGEST):
             longer = self.prints[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + one[n:]
@@ -96,9 +125,10 @@ class Text:
             self.prints.append(longer ^ longer >> np.uint64(29))
             self.whole.append(self.whole[-1][:-1] & self.whole[0][n:])
 
-    def written(self, n: int, at: np.ndarray) -> list[str]:
+    def written(self, n: int, at: np.ndarray) -> pa.Array:
         """The phrases of ``n`` words that start at ``at``."""
-        return [b" ".join(map(self.words.__getitem__, ids)).decode() for ids in self.at[at[:, None] + np.arange(n)].tolist()]
+        words = [self.words.take(pa.array(self.at[at + k])) for k in range(n)]
+        return pc.binary_join_element_wise(*words, b" ").cast(pa.string())
 
     def phrases(self, n: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each distinct phrase of ``n`` words of those that start at ``at`` is first, and how often it is there."""
@@ -116,6 +146,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Text]:
     for batch in batches:
         for k in range(batch.num_rows):
             yield Text(*(column[k].as_py() for column in batch.columns))
+            pa.default_memory_pool().release_unused()  # Spark keeps the process, and so what it holds, for later tasks
 
 
 def proposals(texts: DataFrame) -> DataFrame:
@@ -138,35 +169,37 @@ def counts(texts: DataFrame, before: Known | None, known: Known, least: int) ->
     only make a count too high. Counts below ``least`` are left out. In the
     first pass (``before`` is None) rows without either hold each language's number of words.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text in _texts(batches):
-            if before is None:
-                words = np.bincount(text.lang[text.whole[0]], minlength=len(text.langs))
-                yield pa.RecordBatch.from_pydict({"lang": pa.array(text.langs, pa.string()), "phrase": pa.nulls(len(words), pa.string()),
-                                                  "print": pa.nulls(len(words), pa.int64()), "n": words}, schema=counted)
-            parts = np.ones(len(text.at) + 1, bool), np.full(len(text.at) + 1, before is not None)
-            for n, (prints, whole) in enumerate(zip(text.prints, text.whole), 1):
-                # Known phrases have known parts, so only those need a look; and what was known before still is.
-                inside = np.nonzero(whole & parts[0][:-1] & parts[0][1:])[0]
-                is_known = known.has(prints[inside])
-                now, then = np.zeros((2, len(whole)), bool)
-                now[at := inside[is_known]] = True
-                if before:
-                    # It was counted before only if its parts were known then; else the set held it by chance.
-                    then[at] = parts[1][at] & parts[1][at + 1] & before.has(prints[at])
-                at, times = text.phrases(n, at[~then[at]])
-                yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([text.langs[k] for k in text.lang[at]], pa.string()), "phrase": pa.array(text.written(n, at), pa.string()),
-                    "print": pa.nulls(len(at), pa.int64()), "n": times}, schema=counted)
-                border = inside[~is_known]
-                border = border[~(parts[1][border] & parts[1][border + 1])]
-                found, times = np.unique(prints[border], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"lang": pa.nulls(len(found), pa.string()), "phrase": pa.nulls(len(found), pa.string()),
-                                                  "print": found.view(np.int64), "n": times}, schema=counted)
-                parts = now, then
+    def count(text: Text) -> Iterator[pa.RecordBatch]:
+        if before is None:
+            words = np.bincount(text.lang[text.whole[0]], minlength=len(text.langs))
+            yield pa.RecordBatch.from_pydict({"lang": pa.array(text.langs, pa.string()), "phrase": pa.nulls(len(words), pa.string()),
+                                              "print": pa.nulls(len(words), pa.int64()), "n": words}, schema=counted)
+        parts = np.ones(len(text.at) + 1, bool), np.full(len(text.at) + 1, before is not None)
+        for n, (prints, whole) in enumerate(zip(text.prints, text.whole), 1):
+            # Known phrases have known parts, so only those need a look; and what was known before still is.
+            inside = np.nonzero(whole & parts[0][:-1] & parts[0][1:])[0]
+            is_known = known.has(prints[inside])
+            now, then = np.zeros((2, len(whole)), bool)
+            now[at := inside[is_known]] = True
+            if before:
+                # It was counted before only if its parts were known then; else the set held it by chance.
+                then[at] = parts[1][at] & parts[1][at + 1] & before.has(prints[at])
+            at, times = text.phrases(n, at[~then[at]])
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array(text.langs, pa.string()).take(pa.array(text.lang[at])), "phrase": text.written(n, at),
+                "print": pa.nulls(len(at), pa.int64()), "n": times}, schema=counted)
+            border = inside[~is_known]
+            border = border[~(parts[1][border] & parts[1][border + 1])]
+            found, times = np.unique(prints[border], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"lang": pa.nulls(len(found), pa.string()), "phrase": pa.nulls(len(found), pa.string()),
+                                              "print": found.view(np.int64), "n": times}, schema=counted)
+            parts = now, then
+
+    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return chain.from_iterable(map(count, _texts(batches)))  # lets go of a text before the next is read
 
     counted = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("print", pa.int64()), ("n", pa.int64())])
-    found = texts.mapInArrow(count, "lang string, phrase string, print long, n long").groupBy("lang", "phrase", "print")
+    found = texts.mapInArrow(count_all, "lang string, phrase string, print long, n long").groupBy("lang", "phrase", "print")
     return found.agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase").isNull() & F.col("print").isNull()))
 
 

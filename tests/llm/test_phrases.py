@@ -92,5 +92,19 @@ def test_known_phrases_may_only_be_too_many(spark):
     assert found[both % 2 == 0].all() and found[both % 2 != 0].mean() < 0.01
 
 
+def test_words_are_numbered_as_they_come_and_written_back(spark):
+    """Made-up texts, some without words and with bytes that look like blanks."""
+    docs = ["Red  red,\tGREEN\x1c ", "", " .", "\x00 é\x85 red", None]
+    rows = phrases.parsed(spark.createDataFrame([(d or "", "en") for d in docs], "text string, lang string").coalesce(1)).collect()
+    (row,) = rows
+    assert bytes(row.words).split(b" ") == [b"\xff", b"red", b"green\x1c", b"\x00", "é\x85".encode()]
+    assert row.sizes == [5, 1, 2, 4, 1]
+    assert np.frombuffer(row["at"], np.int32).tolist() == [1, 1, 0, 2, 0, 0, 0, 0, 3, 4, 1, 0, 0]
+    text = phrases.Text(row.langs, row.sizes, bytes(row.words), bytes(row["at"]))
+    assert text.written(2, np.array([0, 8, 9])).to_pylist() == ["red red", "\x00 é\x85", "é\x85 red"]
+    alike = {int(text.prints[0][k]) for k in (0, 1, 10)}
+    assert len(alike) == 1 and len(set(text.prints[0].tolist())) == 5
+
+
 def test_phrases_of_an_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
