@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,53 +20,71 @@ ANCHOR = 24
 #: Documents that exchange keys as one part, and bytes that one shard holds.
 PART_DOCS = 512
 KEY_SHARD, TEXT_SHARD = 32 << 20, 1 << 17
+#: Bytes of text that arrays handle at once; their numbers should fit the processor's cache.
+BUNCH = 1 << 16
 LAST = 2**63 - 1
-BYTE_HASHES = np.random.default_rng(1).integers(0, 2**64, 256, np.uint64)
-
-
-def anchors(text: bytes, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each stretch of windows with a common anchor: the anchor's hash, two keys, first windows and the end, middles.
-
-    A window's anchor is the one of its ``ANCHOR``-byte strings with the
-    smallest hash, the first of equals. It depends on nothing but the window,
-    so equal windows in any documents have equal anchors. At least half of a
-    window's other bytes stand on one side of its anchor. The keys are hashes
-    of the anchor with that many bytes before and after it: stretches with an
-    equal window have the first in common if the window starts before the
-    stretch's middle, the second if later, and both if right there.
+FACTOR, LOWER_HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(2**32 - 1)
+
+
+def bunches(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The texts in runs of at least ``BUNCH`` bytes: arrays handle many short texts faster at once than one by one."""
+    bunch, held = [], 0
+    for text in texts:
+        bunch.append(text)
+        held += len(text)
+        if held >= BUNCH:
+            yield bunch
+            bunch, held = [], 0
+    if bunch:
+        yield bunch
+
+
+def anchors(texts: list[bytes], window: int = WINDOW) -> tuple[np.ndarray, ...]:
+    """Each stretch of windows with a common anchor: its text's number, the anchor's hash, two keys, first window, end, middle.
+
+    A window's anchor is the one of its ``ANCHOR``-byte strings whose hash has
+    the smallest upper half, the first of equals. It depends on nothing but
+    the window, so equal windows in any documents have equal anchors. At least
+    half of a window's other bytes stand on one side of its anchor. The keys
+    are hashes of the anchor with that many bytes before and after it:
+    stretches with an equal window have the first in common if the window
+    starts before the stretch's middle, the second if later, and both if right
+    there.
     """
-    if len(text) < window:
-        return np.zeros(0, np.int64), np.zeros((2, 0), np.uint64), np.zeros(1, np.int64), np.zeros(0, np.int64)
-
-    def joined(hashes: np.ndarray, step: int) -> np.ndarray:
-        """Hashes of longer strings, each from those that start at its place and ``step`` further on."""
-        return hashes[:-step] * np.uint64(pow(0x9E3779B97F4A7C15, step, 2**64)) + hashes[step:]
+    joined = b"".join(texts)
+    if len(joined) < window:
+        none = np.zeros(0, np.int64)
+        return none, none, np.zeros((2, 0), np.uint64), none, none, none
 
     def stirred(hashes: np.ndarray) -> np.ndarray:
-        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return hashes ^ (hashes >> np.uint64(29))
-
-    hashes = BYTE_HASHES[np.frombuffer(text, np.uint8)]
-    width = 1
-    while width < ANCHOR:
-        step = min(width, ANCHOR - width)
-        hashes = joined(hashes, step)
-        width += step
-    hashes = stirred(hashes)
-    low, at, width = hashes, np.arange(len(hashes)), 1
-    while width < window - ANCHOR + 1:  # the smallest of ``width`` hashes from each place on, and where it is
+        return (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+    # The eight bytes from each place on as one number; three of them make an anchor.
+    eight = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,)).copy()
+    eight ^= eight >> np.uint64(32)
+    hashes = stirred((eight[:-16] * FACTOR + eight[8:-8]) * FACTOR + eight[16:])
+    # With its place in the lower half, the smallest number of a window tells where its anchor is.
+    low, width = hashes & ~LOWER_HALF | np.arange(len(hashes), dtype=np.uint64), 1
+    while width < window - ANCHOR + 1:  # the smallest of ``width`` numbers from each place on
         step = min(width, window - ANCHOR + 1 - width)
-        later = low[step:] < low[:-step]
-        low, at = (np.where(later, x[step:], x[:-step]) for x in (low, at))
+        low = np.minimum(low[:-step], low[step:])
         width += step
-    windows = len(at)
-    first = np.concatenate(([0], np.nonzero(np.diff(at))[0] + 1))
-    at = at[first]
+    ends = np.cumsum([len(text) for text in texts])
+    starts = np.append(0, ends[:-1])
+    new = np.append(True, low[1:] != low[:-1])
+    new[starts[starts < len(new)]] = True
+    first = np.flatnonzero(new)
+    number = np.searchsorted(ends, first, "right")
+    end = np.minimum(np.append(first[1:], len(low)), ends[number] - window + 1)
+    inside = first < end  # other windows reach into the next text
+    first, end, number = first[inside], end[inside], number[inside]
+    at = (low[first] & LOWER_HALF).view(np.int64)
     side = (window - ANCHOR) // 2
-    longer = joined(hashes, side)
-    # Near an end of the text no window reaches that far to this side, so any key will do.
-    keys = stirred(longer[np.stack([np.maximum(at - side, 0), np.minimum(at, len(longer) - 1)])])
-    return hashes[at].view(np.int64), keys, np.append(first, windows), at - side
+    # Near an end of its text no window reaches that far to this side, so any key will do.
+    longer = np.stack([np.maximum(at - side, 0), np.minimum(at, len(hashes) - side - 1)])
+    keys = stirred(hashes[longer] * FACTOR + hashes[longer + side])
+    start = starts[number]
+    return number, hashes[at].view(np.int64), keys, first - start, end - start, at - side - start
 
 
 def _place(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -88,18 +106,27 @@ def _shared_keys(texts: DataFrame, shards: int, window: int) -> DataFrame:
         for batch in batches:
             parts = batch.column(0).to_numpy()
             for part in np.unique(parts):
-                own = [np.unique(_place(anchors(batch.column(1)[int(k)].as_py(), window)[1], shards))
-                       for k in np.nonzero(parts == part)[0]]
-                places, times = np.unique(np.concatenate(own), return_counts=True)
+                places, holders, seen = [], [], 0
+                for texts in bunches(batch.column(1)[int(k)].as_py() for k in np.nonzero(parts == part)[0]):
+                    number, _, keys, *_ = anchors(texts, window)
+                    places.append(_place(keys, shards).ravel())
+                    holders.append(np.tile(number + seen, 2))
+                    seen += len(texts)
+                places, holders = np.concatenate(places), np.concatenate(holders)
                 if not len(places):
                     continue
+                order = np.argsort(places)
+                places, holders = places[order], holders[order]
+                once = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+                several = np.minimum.reduceat(holders, once) < np.maximum.reduceat(holders, once)
+                places = places[once]
                 shard, keys = places >> np.uint64(32), places.astype(np.uint32)
                 cuts = [0, *(np.nonzero(np.diff(shard))[0] + 1), len(places)]
                 runs = list(zip(cuts, cuts[1:]))
                 yield pa.RecordBatch.from_pydict({
                     "shard": [int(shard[a]) for a, _ in runs], "part": [int(part)] * len(runs),
                     "keys": [keys[a:b].tobytes() for a, b in runs],
-                    "several": [np.packbits(times[a:b] > 1).tobytes() for a, b in runs]}, schema=sent)
+                    "several": [np.packbits(several[a:b]).tobytes() for a, b in runs]}, schema=sent)
 
     def meet(table: pa.Table) -> pa.Table:
         lists = [np.frombuffer(k, np.uint32) for k in table["keys"].to_pylist()]
@@ -136,16 +163,18 @@ def _pieces(texts: DataFrame, shared: DataFrame, shards: int, window: int) -> Da
         wanted = np.unique(np.concatenate([*wanted, np.array([2**64 - 1], np.uint64)]))
         pieces, places_of = [], [np.zeros((4, 0), np.int64)]
         unpack = zstandard.ZstdDecompressor().decompress
-        for row_no, rank, text in zip(*(docs[c].to_pylist() for c in ("row_no", "rank", "text"))):
-            text = unpack(text)
-            hashes, keys, first, middle = anchors(text, window)
+        row_no, rank, seen = docs["row_no"].to_numpy(), docs["rank"].to_numpy(), 0
+        for texts in bunches(unpack(text.as_py()) for text in docs["text"]):
+            number, hashes, keys, first, end, middle = anchors(texts, window)
             places = _place(keys, shards)
             before, after = wanted[np.searchsorted(wanted, places)] == places
-            begin = np.where(before, first[:-1], np.maximum(first[:-1], middle))
-            end = np.where(after, first[1:], np.minimum(first[1:], middle))
-            kept = np.nonzero((before | after) & (begin < end))[0]
-            pieces += [text[a:b] for a, b in zip(begin[kept].tolist(), (end[kept] + window - 1).tolist())]
-            places_of.append(np.stack([hashes[kept], np.full(len(kept), row_no), np.full(len(kept), rank), begin[kept]]))
+            begin = np.where(before, first, np.maximum(first, middle))
+            end = np.where(after, end, np.minimum(end, middle))
+            kept = np.flatnonzero((before | after) & (begin < end))
+            number, begin, end = number[kept], begin[kept], end[kept] + window - 1
+            pieces += [texts[k][a:b] for k, a, b in zip(number.tolist(), begin.tolist(), end.tolist())]
+            places_of.append(np.stack([hashes[kept], row_no[number + seen], rank[number + seen], begin]))
+            seen += len(texts)
         anchor, row_no, rank, start = np.concatenate(places_of, axis=1)
         return pa.table({"anchor": anchor, "piece": pa.array(pieces, pa.binary()), "row_no": row_no, "rank": rank,
                          "start": start})
@@ -161,8 +190,8 @@ def lowest_ranks(pieces: list[bytes], ranks: np.ndarray,
     One suffix array over all pieces puts equal windows side by side; the
     common prefixes of neighbours show where one group ends.
     """
-    text = [*(np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64) + 1).tolist(), 0]
-    order = suffix_array(text, 257)
+    text = np.append(np.frombuffer(b"".join(pieces), np.uint8).astype(np.int64) + 1, 0)
+    order = suffix_array(text, 257, window)
     new_group = permuted_common_prefixes(text, order, window)[order] < window
     group = np.empty(len(text), np.int64)
     group[order] = np.cumsum(new_group) - 1

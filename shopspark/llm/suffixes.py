@@ -1,4 +1,4 @@
-"""Suffix arrays by induced sorting, and the common prefixes of neighbouring suffixes."""
+"""Suffix arrays by doubling the sorted length, and the common prefixes of neighbouring suffixes."""
 
 from __future__ import annotations
 
@@ -7,63 +7,54 @@ from collections.abc import Sequence
 import numpy as np
 
 
-def suffix_array(text: Sequence[int], letters: int) -> list[int]:
+def _words(text: np.ndarray, letters: int) -> tuple[np.ndarray, int]:
+    """The letters from each place on as one number that sorts like them, zeros after the end, and how many it holds."""
+    bits = max(letters - 1, 1).bit_length()
+    words, width, most = text, 1, 63 // bits
+    while width < most:
+        step = min(width, most - width)
+        later = np.zeros_like(words)
+        later[:-step] = words[step:]
+        words = words << bits * step | later & (1 << bits * step) - 1
+        width += step
+    return words, width
+
+
+def suffix_array(text: Sequence[int], letters: int, depth: int | None = None) -> list[int]:
     """Starts of all suffixes in sorted order. ``text`` holds 0 to ``letters`` - 1 and ends with its only 0.
 
-    A suffix is small if it sorts before its right neighbour, else large. The
-    small ones whose left neighbour is large are sorted by the stretch up to
-    the next of their kind and, where stretches repeat, by recursion on the
-    text of their ranks. They induce the order of all others in two linear
-    passes.
+    Suffixes are first sorted by as many letters as one number holds. Each
+    round then doubles that length for those that are still equal: what
+    follows is the beginning of a later suffix, whose rank is known. With
+    ``depth``, suffixes that share so many letters may stand in any order.
     """
+    text = np.asarray(text, np.int64)
     n = len(text)
-    if n == 1:
-        return [0]
-    steps = np.diff(np.asarray(text))
-    change = np.nonzero(steps)[0]
-    small = np.append(steps[change[np.searchsorted(change, np.arange(n - 1))]] > 0, True)
-    leftmost = (np.nonzero(small[1:] & ~small[:-1])[0] + 1).tolist()
-    # Strings compare fastest. A stretch that another one continues sorts after it, hence the high last letter.
-    whole, high = ("".join(map(chr, text)), chr(letters)) if letters < 0x110000 else (tuple(text), (letters,))
-    stretches = [whole[a:b + 1] + high for a, b in zip(leftmost, [*leftmost[1:], n - 1])]
-    names = {stretch: name for name, stretch in enumerate(sorted(set(stretches)))}
-    ranks = [names[stretch] for stretch in stretches]
-    order = suffix_array(ranks, len(names)) if len(names) < len(ranks) else np.argsort(ranks).tolist()
-
-    found = [0] * n
-    ends = np.bincount(np.asarray(text), minlength=letters).cumsum().tolist()
-    left = [0, *text[:-1]]
-    after_small = np.append(False, small[:-1]).tobytes()
-    after_large = np.append(False, ~small[:-1]).tobytes()
-    tail = ends[:]
-    for k in reversed(order):
-        i = leftmost[k]
-        tail[text[i]] -= 1
-        found[tail[text[i]]] = i
-    head = [0, *ends[:-1]]
-    for i in found:  # also meets what this loop puts further on
-        if after_large[i]:
-            letter = left[i]
-            found[head[letter]] = i - 1
-            head[letter] += 1
-    for i in reversed(found):
-        if after_small[i]:
-            letter = left[i]
-            ends[letter] -= 1
-            found[ends[letter]] = i - 1
-    return found
+    keys, width = _words(text, letters)
+    order, rank, slots = np.arange(n), np.zeros(n, np.int64), np.arange(n)
+    while True:
+        by_key = np.argsort(keys)
+        starts, keys = order[slots][by_key], keys[by_key]
+        new = np.append(True, keys[1:] != keys[:-1])
+        order[slots] = starts
+        rank[starts] = np.maximum.accumulate(np.where(new, slots, 0))
+        slots = slots[~(new & np.append(new[1:], True))]  # places in the order that equal suffixes share
+        if not len(slots) or (depth is not None and width >= depth):
+            return order.tolist()
+        keys = rank[order[slots]] * n + rank[order[slots] + width]
+        width *= 2
 
 
 def permuted_common_prefixes(text: Sequence[int], suffixes: list[int], most: int) -> np.ndarray:
     """For each suffix, in text order, how much of it the suffix sorted before it shares, up to ``most``."""
-    n = len(text)
-    order = np.asarray(suffixes)
-    before = np.empty(n, np.int64)
-    before[order[1:]] = order[:-1]
-    before[order[0]] = n  # a stretch of -1 that shares nothing
-    letters = np.concatenate((np.asarray(text, np.int32), np.full(most + 1, -1, np.int32)))
-    shared, going = np.zeros(n, np.int32), np.arange(n)
-    for length in range(most):
-        going = going[letters[going + length] == letters[before[going] + length]]
-        shared[going] = length + 1
+    text, order = np.asarray(text, np.int64), np.asarray(suffixes)
+    words, width = _words(text, int(text.max()) + 1)
+    shared = np.zeros(len(text), np.int32)
+    # By its size, the difference of two words tells how many of their last letters it covers.
+    sizes = 1 << int(text.max()).bit_length() * np.arange(width)
+    going, before = order[1:], order[:-1]
+    for length in range(0, most, width):
+        apart = words[going + length] ^ words[before + length]
+        shared[going] = np.minimum(length + width - np.searchsorted(sizes, apart, "right"), most)
+        going, before = going[apart == 0], before[apart == 0]
     return shared

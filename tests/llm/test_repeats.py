@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shopspark.llm.repeats import _dealt, without_repeats
+from shopspark.llm.repeats import _dealt, anchors, without_repeats
 from shopspark.llm.storage import Scratch
 from shopspark.llm.suffixes import permuted_common_prefixes, suffix_array
 
@@ -23,6 +23,27 @@ def test_suffix_arrays_equal_sorted_suffixes():
             assert shared[b] == next(k for k in range(6) if k == 5 or text[a + k] != text[b + k])
 
 
+def test_suffixes_are_sorted_as_far_as_asked():
+    rng = random.Random(8)
+    for _ in range(200):
+        text = [rng.randint(1, 2) for _ in range(rng.randint(0, 300))] + [0]
+        order = suffix_array(text, 257, 50)
+        assert sorted(order) == list(range(len(text)))
+        assert [text[k:k + 50] for k in order] == sorted(text[k:k + 50] for k in range(len(text)))
+
+
+def test_stretches_of_many_texts_equal_those_of_each():
+    """No stretch reaches into the next text, however short the texts are."""
+    rng = random.Random(9)
+    texts = [bytes(rng.choices(b"ab", k=rng.choice([0, 1, 30, 49, 50, 51, 75, 400]))) for _ in range(200)] + [b"a" * 300]
+    number, hashes, _, first, end, middle = anchors(texts)
+    together = list(zip(number.tolist(), hashes.tolist(), first.tolist(), end.tolist(), middle.tolist()))
+    alone = [(k, *(column.tolist() for column in anchors([text]))) for k, text in enumerate(texts)]
+    assert together == [(k, *stretch) for k, _, hashes, _, *places in alone for stretch in zip(hashes, *places)]
+    for k, text in enumerate(texts):  # every window is in one stretch
+        assert [w for n, _, a, b, _ in together if n == k for w in range(a, b)] == list(range(len(text) - 49))
+
+
 def removed(rows: list[tuple], window: int = 50) -> list[tuple]:
     texts = [(2**63 - 1 if i is None else i, i, (t or "").encode()) for i, t in rows]
     low: dict[bytes, int] = {}
